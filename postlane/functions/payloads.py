@@ -5,7 +5,7 @@ try_parse_json, variant access), so decoding runs inside the JVM in the same
 stage as the scan, with no Python in the hot path.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postlane.functions.text import unescape_apostrophes
@@ -18,6 +18,7 @@ REJECT_REASONS = ["null_payload", "malformed", "duplicate_field", "unknown_field
 NUMERIC_FIELDS = ["tweetId", "createdAt", "userId", "friendsCount"]
 TEXT_FIELDS = ["tweetUserName", "countryName"]
 KEY_FIELDS = ["tweetId", "createdAt"]
+DECODED_COLUMNS = [f.lower() for f in POST_FIELDS] + ["reason"]
 
 # A JSON string literal (possessive, so long strings cannot overflow the stack).
 _STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
@@ -43,7 +44,7 @@ def _count_char(text: Column, ch: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
-def json_shape(txt: Column) -> dict:
+def json_shape(txt: Column, keys: Column = None, tree: Column = None) -> dict:
     """Structural facts about a JSON text, all null-safe.
 
     well_formed: exactly one JSON value with only white space around it (an
@@ -52,8 +53,8 @@ def json_shape(txt: Column) -> dict:
       repeats kept; null for anything that is not an object.
     tree: the parsed value as a VARIANT (null when a name repeats exactly).
     """
-    keys = F.json_object_keys(txt)
-    tree = F.try_parse_json(txt)
+    keys = F.json_object_keys(txt) if keys is None else keys
+    tree = F.try_parse_json(txt) if tree is None else tree
     exact_dup = F.coalesce(F.size(F.array_distinct(keys)) < F.size(keys), F.lit(False))
     single_value = F.json_array_length(F.concat(F.lit("["), txt, F.lit("]"))) == 1
     skeleton = F.regexp_replace(txt, _STRING_LITERAL, "")
@@ -68,78 +69,86 @@ def _field_entry(entries: Column, lower_name: str) -> Column:
     return F.get(F.filter(entries, lambda e: F.lower(e["key"]) == F.lit(lower_name)), 0)["value"]
 
 
-def _numeric_ok(v: Column) -> Column:
-    kind = F.schema_of_variant(v)
+def _numeric_ok(v: Column, kind: Column) -> Column:
     s = F.try_variant_get(v, "$", "string")
     digits = s.rlike(r"^-?[0-9]+$")
     return (v.isNull() | kind.isin("BIGINT", "VOID")
             | ((kind == "STRING") & digits & s.try_cast("bigint").isNotNull()))
 
 
-def _numeric_value(v: Column) -> Column:
-    kind = F.schema_of_variant(v)
+def _numeric_value(v: Column, kind: Column) -> Column:
     return (F.when(kind == "BIGINT", F.try_variant_get(v, "$", "bigint"))
             .when(kind == "STRING", F.try_variant_get(v, "$", "string").try_cast("bigint")))
 
 
-def _text_ok(v: Column) -> Column:
-    return v.isNull() | F.schema_of_variant(v).isin("STRING", "VOID")
+def _text_ok(v: Column, kind: Column) -> Column:
+    return v.isNull() | kind.isin("STRING", "VOID")
 
 
-def _missing(v: Column) -> Column:
-    return v.isNull() | (F.schema_of_variant(v) == "VOID")
+def _missing(v: Column, kind: Column) -> Column:
+    return v.isNull() | (kind == "VOID")
 
 
-def decode_post_payload(value: Column) -> Column:
-    """Decode a topic payload against the master schema.
+def decode_post_columns(df: DataFrame, value: str = "value") -> DataFrame:
+    """Decode the payload column ``value`` against the master schema.
 
-    Returns a struct of the six master columns plus ``reason``.  A payload is
-    valid when it is one JSON object whose field names, ignoring case, are
-    distinct and among the six post fields; tweetId and createdAt are present
-    and non-null; numeric fields are null, JSON integers or quoted integers
-    within 64 bits; text fields are null or strings.  Absent fields are null.
-    Ids stay exact above 2^53.  The user name has its doubled apostrophes
-    undone.  Invalid payloads carry null columns and the first failing reason:
-    null_payload, malformed, duplicate_field, unknown_field, missing_key or
-    bad_value.
+    Adds the six master columns and ``reason``.  A payload is valid when it is
+    one JSON object whose field names, ignoring case, are distinct and among
+    the six post fields; tweetId and createdAt are present and non-null;
+    numeric fields are null, JSON integers or quoted integers within 64 bits;
+    text fields are null or strings.  Absent fields are null.  Ids stay exact
+    above 2^53.  The user name has its doubled apostrophes undone.  Invalid
+    payloads carry null columns and the first failing reason: null_payload,
+    malformed, duplicate_field, unknown_field, missing_key or bad_value.
+
+    The work is staged over a few projections so that the parsed tree and each
+    field's value are computed once per row and the generated code stays
+    small.
     """
-    txt = payload_text(value)
-    shape = json_shape(txt)
-    keys, tree = shape["keys"], shape["tree"]
-    lower_keys = F.transform(keys, lambda k: F.lower(k))
     known = F.array(*[F.lit(f.lower()) for f in POST_FIELDS])
-    dup = F.size(F.array_distinct(lower_keys)) < F.size(lower_keys)
-    unknown = F.size(F.array_except(lower_keys, known)) > 0
-    entries = F.map_entries(F.try_variant_get(tree, "$", "map<string,variant>"))
-    fields = {f: _field_entry(entries, f.lower()) for f in POST_FIELDS}
-    missing = _missing(fields["tweetId"]) | _missing(fields["createdAt"])
-    values_ok = None
+    d = df.withColumn("_txt", payload_text(F.col(value)))
+    shape = json_shape(F.col("_txt"))
+    d = d.withColumns({"_keys": shape["keys"], "_tree": shape["tree"]})
+    shape = json_shape(F.col("_txt"), keys=F.col("_keys"), tree=F.col("_tree"))
+    d = d.withColumns({
+        "_wf": shape["well_formed"],
+        "_lkeys": F.transform("_keys", lambda k: F.lower(k)),
+        "_entries": F.map_entries(F.try_variant_get("_tree", "$", "map<string,variant>")),
+    })
+    d = d.withColumns({f"_v{i}": _field_entry(F.col("_entries"), f.lower()) for i, f in enumerate(POST_FIELDS)})
+    d = d.withColumns({f"_k{i}": F.schema_of_variant(f"_v{i}") for i in range(len(POST_FIELDS))})
+    v = {f: F.col(f"_v{i}") for i, f in enumerate(POST_FIELDS)}
+    k = {f: F.col(f"_k{i}") for i, f in enumerate(POST_FIELDS)}
+    missing = _missing(v["tweetId"], k["tweetId"]) | _missing(v["createdAt"], k["createdAt"])
+    values_ok = F.lit(True)
     for f in NUMERIC_FIELDS:
-        ok = _numeric_ok(fields[f])
-        values_ok = ok if values_ok is None else values_ok & ok
+        values_ok = values_ok & _numeric_ok(v[f], k[f])
     for f in TEXT_FIELDS:
-        values_ok = values_ok & _text_ok(fields[f])
+        values_ok = values_ok & _text_ok(v[f], k[f])
+    txt = F.col("_txt")
     reason = (F.when(txt.isNull() | (txt == ""), F.lit("null_payload"))
-              .when(~shape["well_formed"] | keys.isNull(), F.lit("malformed"))
-              .when(dup, F.lit("duplicate_field"))
-              .when(unknown, F.lit("unknown_field"))
+              .when(~F.col("_wf") | F.col("_keys").isNull(), F.lit("malformed"))
+              .when(F.size(F.array_distinct("_lkeys")) < F.size("_lkeys"), F.lit("duplicate_field"))
+              .when(F.size(F.array_except("_lkeys", known)) > 0, F.lit("unknown_field"))
               .when(missing, F.lit("missing_key"))
               .when(~values_ok, F.lit("bad_value")))
-    valid = reason.isNull()
+    d = d.withColumn("reason", reason)
 
     def keep(c):
-        return F.when(valid, c)
-
-    return F.struct(
-        keep(_numeric_value(fields["tweetId"])).alias("tweetid"),
-        keep(_numeric_value(fields["createdAt"])).alias("createdat"),
-        keep(_numeric_value(fields["userId"])).alias("userid"),
-        keep(unescape_apostrophes(F.try_variant_get(fields["tweetUserName"], "$", "string"))).alias(
-            "tweetusername"),
-        keep(F.try_variant_get(fields["countryName"], "$", "string")).alias("countryname"),
-        keep(_numeric_value(fields["friendsCount"])).alias("friendscount"),
-        reason.alias("reason"),
-    )
+        return F.when(F.col("reason").isNull(), c)
+
+    d = d.withColumns({
+        "tweetid": keep(_numeric_value(v["tweetId"], k["tweetId"])),
+        "createdat": keep(_numeric_value(v["createdAt"], k["createdAt"])),
+        "userid": keep(_numeric_value(v["userId"], k["userId"])),
+        "tweetusername": keep(unescape_apostrophes(F.try_variant_get(v["tweetUserName"], "$", "string"))),
+        "countryname": keep(F.try_variant_get(v["countryName"], "$", "string")),
+        "friendscount": keep(_numeric_value(v["friendsCount"], k["friendsCount"])),
+    })
+    scratch = ["_txt", "_keys", "_tree", "_wf", "_lkeys", "_entries"] + [
+        f"_{p}{i}" for p in "vk" for i in range(len(POST_FIELDS))]
+    return d.drop(*scratch).select(*[c for c in d.columns if c not in scratch and c not in DECODED_COLUMNS],
+                                   *DECODED_COLUMNS)
 
 
 def wire_user_name(value: Column) -> Column:

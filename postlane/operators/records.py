@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from postlane.functions.payloads import decode_post_payload, encode_post, payload_text
+from postlane.functions.payloads import decode_post_columns, encode_post, payload_text
 from postlane.functions.text import epoch_millis, escape_apostrophes, message_key
 from postlane.operators.upsert import ORDER, latest_with_order, write_order
 from postlane.schemas import FRIEND_THRESHOLD, MASTER_COLUMNS, POST_FIELDS, VIEW_COLUMNS
@@ -38,11 +38,10 @@ def master_to_posts(master: DataFrame) -> DataFrame:
     return master.select(*[F.col(c).alias(f) for c, f in zip(MASTER_COLUMNS, POST_FIELDS)])
 
 
-def decode_messages(messages: DataFrame, *keep: str) -> DataFrame:
+def decode_messages(messages: DataFrame, *keep) -> DataFrame:
     """Topic records with their payload decoded into master columns and a reason."""
-    return (messages
-            .withColumn("_decoded", decode_post_payload(F.col("value")))
-            .select(*keep, "_decoded.*"))
+    kept = messages.select(*keep, F.col("value").alias("_payload"))
+    return decode_post_columns(kept, "_payload").drop("_payload")
 
 
 def valid_writes(messages: DataFrame) -> DataFrame:
@@ -71,17 +70,21 @@ def friend_threshold_rows(rows: DataFrame, threshold: int = FRIEND_THRESHOLD,
                     F.col(friends).alias(VIEW_COLUMNS[2])))
 
 
-def view_writes(messages: DataFrame, threshold: int = FRIEND_THRESHOLD) -> DataFrame:
-    """Friend-count view writes carried by topic records, latest per key.
+def view_write_rows(messages: DataFrame, threshold: int = FRIEND_THRESHOLD) -> DataFrame:
+    """Friend-count view writes carried by topic records, with their write order.
 
     Valid payloads above the threshold become (userid, createdat,
     friendscount) writes ordered by (timestamp, partition, offset); payloads at
     or below it write nothing.  A view key never has a null user id.
     """
-    writes = (valid_writes(messages)
-              .where(F.col("userid").isNotNull() & (F.col("friendscount") > F.lit(threshold)))
-              .select(*VIEW_COLUMNS, write_order(1, "timestamp", "partition", "offset").alias(ORDER)))
-    return latest_with_order(writes, ["userid", "createdat"])
+    return (valid_writes(messages)
+            .where(F.col("userid").isNotNull() & (F.col("friendscount") > F.lit(threshold)))
+            .select(*VIEW_COLUMNS, write_order(1, "timestamp", "partition", "offset").alias(ORDER)))
+
+
+def view_writes(messages: DataFrame, threshold: int = FRIEND_THRESHOLD) -> DataFrame:
+    """The latest view write per (userid, createdat)."""
+    return latest_with_order(view_write_rows(messages, threshold), ["userid", "createdat"])
 
 
 def master_writes(messages: DataFrame) -> DataFrame:

@@ -35,6 +35,7 @@ class KeyedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = list(key)
+        self._gen = None
 
     # -- provisioning -----------------------------------------------------
     @classmethod
@@ -72,11 +73,14 @@ class KeyedTable:
         marker = self.spark.createDataFrame([(gen,)], "gen int")
         marker.coalesce(1).write.mode(mode).json(f"{self.root}/_gens/g{gen:06d}")
 
-    def generation(self) -> int:
-        """Newest complete generation."""
-        gens = (self.spark.read.schema("gen int").option("recursiveFileLookup", "true")
-                .json(f"{self.root}/_gens").agg(F.max("gen")).first()[0])
-        return int(gens)
+    def generation(self, refresh: bool = False) -> int:
+        """Newest complete generation (remembered by this handle, which is the
+        table's only writer while a job runs)."""
+        if self._gen is None or refresh:
+            gens = (self.spark.read.schema("gen int").option("recursiveFileLookup", "true")
+                    .json(f"{self.root}/_gens").agg(F.max("gen")).first()[0])
+            self._gen = int(gens)
+        return self._gen
 
     # -- writes -----------------------------------------------------------
     def _conform(self, rows: DataFrame) -> DataFrame:
@@ -95,10 +99,11 @@ class KeyedTable:
 
     def replace(self, rows: DataFrame, tier: int = 0) -> int:
         """Make ``rows`` (one per key) the whole table as a new generation."""
-        gen = self.generation() + 1
+        gen = self.generation(refresh=True) + 1
         resolved = rows.withColumn(ORDER, write_order(tier))
         self._conform(resolved).write.mode("overwrite").parquet(self._data_dir(gen, BASE_LABEL))
         self._mark(gen)
+        self._gen = gen
         return gen
 
     def compact(self) -> int:

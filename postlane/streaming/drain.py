@@ -1,0 +1,76 @@
+"""Draining a topic in capped batches with committed offsets.
+
+A consumer that takes at most ``cap`` messages per poll, applies each batch
+before the next and commits its offsets after each batch.  Batches are offset
+ranges: every partition contributes at most ``cap // partitions`` consecutive
+offsets, so no batch exceeds the cap (gaps in offsets only make batches
+smaller), and each range is a pushed-down filter on the topic scan.  Progress
+is a small JSON file per committed batch; a restart resumes after the last one,
+and a batch that was applied but not committed is applied again under the
+same label, which replaces its earlier output.
+"""
+
+from typing import Callable, Optional
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_PROGRESS = "seq bigint, partition int, next_offset bigint"
+
+
+def committed_offsets(spark: SparkSession, progress_dir: str):
+    """(last committed batch sequence, {partition: next offset}) or (-1, {})."""
+    try:
+        rows = spark.read.schema(_PROGRESS).option("recursiveFileLookup", "true").json(progress_dir)
+        last = rows.agg(F.max("seq")).first()[0]
+    except Exception as err:  # no progress written yet
+        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
+            raise
+        return -1, {}
+    if last is None:
+        return -1, {}
+    done = rows.where(F.col("seq") == F.lit(last)).collect()
+    return int(last), {r["partition"]: r["next_offset"] for r in done}
+
+
+def _commit(spark: SparkSession, progress_dir: str, seq: int, offsets: dict) -> None:
+    rows = [(seq, p, o) for p, o in sorted(offsets.items())]
+    spark.createDataFrame(rows, _PROGRESS).coalesce(1).write.mode("overwrite").json(
+        f"{progress_dir}/seq={seq:012d}")
+
+
+def drain_topic(spark: SparkSession, records: DataFrame, progress_dir: str,
+                apply_batch: Callable[[DataFrame, int], None], cap: int = 100,
+                after_write: Optional[Callable[[int], None]] = None) -> int:
+    """Apply ``records`` (one topic) batch by batch from the committed offsets.
+
+    ``apply_batch(batch, seq)`` must be idempotent per ``seq``.  Returns the
+    number of batches applied in this call.
+    """
+    last_seq, committed = committed_offsets(spark, progress_dir)
+    bounds = (records.groupBy("partition")
+              .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect())
+    if not bounds:
+        return 0
+    per = max(1, cap // len(bounds))
+    start = {r["partition"]: max(r["lo"], committed.get(r["partition"], r["lo"])) for r in bounds}
+    end = {r["partition"]: r["hi"] + 1 for r in bounds}
+    offsets = dict(committed)
+    offsets.update({p: start[p] for p in start if p not in offsets})
+    applied = 0
+    seq = last_seq
+    while any(offsets.get(p, start[p]) < end[p] for p in end):
+        seq += 1
+        ranges = {p: (offsets[p], min(offsets[p] + per, end[p])) for p in end if offsets[p] < end[p]}
+        cond = None
+        for p, (lo, hi) in ranges.items():
+            c = (F.col("partition") == F.lit(p)) & (F.col("offset") >= F.lit(lo)) & (F.col("offset") < F.lit(hi))
+            cond = c if cond is None else cond | c
+        apply_batch(records.where(cond), seq)
+        if after_write is not None:
+            after_write(seq)
+        for p, (_, hi) in ranges.items():
+            offsets[p] = hi
+        _commit(spark, progress_dir, seq, offsets)
+        applied += 1
+    return applied

@@ -1,14 +1,14 @@
 """Topic -> realtime friend-count view, in micro-batches.
 
-Each micro-batch keeps the valid payloads above the threshold, reduces them to
-the latest write per (userid, createdat) and upserts them as one write set
-named after the batch.  Payloads at or below the threshold write nothing, so
+Each micro-batch keeps the valid payloads above the threshold and upserts them,
+with their write order, as one write set named after the batch; the view
+resolves the latest write per (userid, createdat) on read.  Payloads at or below the threshold write nothing, so
 they never delete or lower a view row.
 """
 
 from pyspark.sql import DataFrame
 
-from postlane.operators.records import view_writes
+from postlane.operators.records import view_write_rows
 from postlane.schemas import FRIEND_THRESHOLD
 from postlane.sinks.keyed_table import KeyedTable
 from postlane.streaming.runner import BatchHook
@@ -18,7 +18,7 @@ def realtime_view_handler(view: KeyedTable, stream_name: str, threshold: int = F
                           after_write: BatchHook = None):
     """foreachBatch handler upserting friend-count rows into ``view``."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        view.write(view_writes(batch, threshold), f"{stream_name}-{batch_id:012d}")
+        view.write(view_write_rows(batch, threshold), f"{stream_name}-{batch_id:012d}")
         if after_write is not None:
             after_write(batch_id)
     return handle
