@@ -20,6 +20,33 @@ MASTER_TABLE = "material"
 PRIOR_LOAD = "prior-load"
 
 
+# Reference SQL (DuckDB dialect) over the landed tables registered as views
+# under their table names.  Each *_SQL text returns the rows of the job of the
+# same name; the tests run it and compare.
+
+FRIEND_THRESHOLD_ROWS_SQL = """
+    SELECT userid, createdat, friendscount FROM material WHERE friendscount > 500
+"""
+
+LATEST_FRIENDCOUNT_PER_USER_SQL = """
+    SELECT userid, createdat, friendscount FROM (
+      SELECT userid, createdat, friendscount,
+             row_number() OVER (PARTITION BY userid ORDER BY createdat DESC, friendscount DESC) AS rn
+      FROM material WHERE userid IS NOT NULL AND friendscount IS NOT NULL
+    ) WHERE rn = 1
+"""
+
+CREATE_MASTER_IF_ABSENT_SQL = """
+    SELECT DISTINCT tweetid, createdat, userid, tweetusername, countryname, friendscount FROM material
+"""
+
+MASTER_BY_CREATED_DAY_SQL = """
+    SELECT tweetid, createdat, userid, tweetusername, countryname, friendscount,
+           DATE '1970-01-01' + CAST(floor(createdat / 86400000) AS INTEGER) AS created_day
+    FROM material
+"""
+
+
 def provision_master(spark: SparkSession, work: str) -> KeyedTable:
     """Create namespace folder and keyed master table if absent."""
     return KeyedTable.create_if_absent(spark, f"{work}/{MASTER_NAMESPACE}/{MASTER_TABLE}", MASTER,

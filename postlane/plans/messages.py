@@ -15,6 +15,31 @@ _SCALAR_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "STR
                  "DATE", "TIMESTAMP")
 
 
+# Reference SQL (DuckDB dialect) over the landed tables registered as views
+# under their table names.  Each *_SQL text returns the rows of the job of the
+# same name; the tests run it and compare.
+
+TOPIC_PARTITION_PROGRESS_SQL = """
+    SELECT topic, "partition", CAST(count(*) AS BIGINT) AS messages, min("offset") AS first_offset,
+           max("offset") AS last_offset, max("offset") + 1 AS next_offset, max("timestamp") AS last_timestamp
+    FROM topic_messages
+    GROUP BY topic, "partition"
+"""
+
+DUPLICATE_DELIVERY_REPORT_SQL = """
+    SELECT decode(value) AS payload, CAST(count(*) AS BIGINT) AS copies,
+           CAST(count(DISTINCT "partition") AS BIGINT) AS partitions
+    FROM topic_messages
+    WHERE topic = 'tweet_spark' AND value IS NOT NULL AND octet_length(value) > 0
+    GROUP BY value
+    HAVING count(*) >= 2
+"""
+
+MESSAGE_PAYLOAD_TEXT_SQL = """
+    SELECT decode(value) AS value FROM topic_messages WHERE topic = 'tweet_spark'
+"""
+
+
 def message_payload_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payloads of the posts topic as UTF-8 text, keys dropped, repeats kept."""
     return topic_messages(spark, source_dir).select(payload_text(F.col("value")).alias("value"))

@@ -15,6 +15,114 @@ from postlane.sources.tables import active_boxes, active_terms, read_table
 REPORT_BOX = "europe_west"
 
 
+# Reference SQL (DuckDB dialect) over the landed tables registered as views
+# under their table names.  Each *_SQL text returns the rows of the job of the
+# same name; the tests run it and compare.
+
+# Active tracked terms, normalised: blanks trimmed, lower case, one leading # or @ dropped.
+ACTIVE_TERMS_SQL = """
+    SELECT DISTINCT regexp_replace(lower(regexp_replace(term, '^\\s+|\\s+$', '', 'g')), '^[#@]', '') AS term
+    FROM track_terms
+    WHERE active AND term IS NOT NULL
+      AND regexp_replace(lower(regexp_replace(term, '^\\s+|\\s+$', '', 'g')), '^[#@]', '') <> ''
+"""
+
+# Point-in-box and place-box overlap, both null-safe; wrap-around when west > east.
+BOX_MATCH_SQL = """
+    CASE
+      WHEN b.south > b.north THEN NULL
+      WHEN s.geo IS NOT NULL THEN
+        CASE WHEN s.geo.lat BETWEEN b.south AND b.north
+              AND (CASE WHEN b.west <= b.east THEN s.geo.lon BETWEEN b.west AND b.east
+                        ELSE s.geo.lon >= b.west OR s.geo.lon <= b.east END)
+             THEN 'point' END
+      WHEN s.place IS NOT NULL AND s.place.box.south <= b.north AND s.place.box.north >= b.south
+        AND (CASE WHEN s.place.box.west <= s.place.box.east THEN
+                   (CASE WHEN b.west <= b.east THEN s.place.box.west <= b.east AND b.west <= s.place.box.east
+                         ELSE s.place.box.east >= b.west OR s.place.box.west <= b.east END)
+                  ELSE (CASE WHEN b.west <= b.east THEN b.east >= s.place.box.west OR b.west <= s.place.box.east
+                             ELSE TRUE END) END)
+        THEN 'place'
+    END
+"""
+
+TEXT_TOKENS_SQL = "regexp_split_to_array(lower(s.text), '[^\\p{L}\\p{N}_]+')"
+
+FILTER_TRACKED_TERMS_SQL = f"""
+    SELECT s.id, s.received_at, s.text,
+           list_sort(list_distinct(list_intersect({TEXT_TOKENS_SQL}, (SELECT list(term) FROM ({ACTIVE_TERMS_SQL}))))) AS terms
+    FROM statuses s
+    WHERE len(list_intersect({TEXT_TOKENS_SQL}, (SELECT list(term) FROM ({ACTIVE_TERMS_SQL})))) > 0
+"""
+
+FILTER_IN_BOX_SQL = f"""
+    SELECT * FROM (
+      SELECT s.id, s.received_at, {BOX_MATCH_SQL} AS via
+      FROM statuses s, (SELECT * FROM geo_boxes WHERE name = 'europe_west') b
+    ) WHERE via IS NOT NULL
+"""
+
+FILTER_TERMS_OR_BOX_SQL = f"""
+    SELECT * FROM (
+      SELECT s.id, s.received_at,
+             coalesce(len(list_intersect({TEXT_TOKENS_SQL}, (SELECT list(term) FROM ({ACTIVE_TERMS_SQL})))) > 0, FALSE) AS by_term,
+             EXISTS (SELECT 1 FROM geo_boxes b WHERE b.active AND ({BOX_MATCH_SQL}) IS NOT NULL) AS by_box
+      FROM statuses s
+    ) WHERE by_term OR by_box
+"""
+
+TERM_MATCH_COUNTS_SQL = f"""
+    WITH terms AS ({ACTIVE_TERMS_SQL}),
+    hits AS (
+      SELECT s.id, unnest(list_distinct(list_intersect({TEXT_TOKENS_SQL}, (SELECT list(term) FROM terms)))) AS term
+      FROM statuses s
+    )
+    SELECT t.term, CAST(count(h.id) AS BIGINT) AS deliveries, CAST(count(DISTINCT h.id) AS BIGINT) AS statuses
+    FROM terms t LEFT JOIN hits h ON h.term = t.term
+    GROUP BY t.term
+"""
+
+BOX_MATCH_COUNTS_SQL = f"""
+    SELECT b.box_id, b.name,
+           CAST(count(CASE WHEN ({BOX_MATCH_SQL}) IS NOT NULL THEN 1 END) AS BIGINT) AS deliveries,
+           CAST(count(DISTINCT CASE WHEN ({BOX_MATCH_SQL}) IS NOT NULL THEN s.id END) AS BIGINT) AS statuses
+    FROM geo_boxes b, statuses s
+    WHERE b.active
+    GROUP BY b.box_id, b.name
+"""
+
+INGEST_FUNNEL_COUNTS_SQL = f"""
+    WITH flagged AS ({FILTER_TERMS_OR_BOX_SQL.replace("SELECT s.id, s.received_at,", "SELECT s.id, s.received_at, s.place IS NULL AS no_place,")}),
+    all_rows AS (SELECT count(*) AS n FROM statuses)
+    SELECT CAST((SELECT n FROM all_rows) AS BIGINT) AS received,
+           CAST(count(*) AS BIGINT) AS matched,
+           CAST(count(*) FILTER (WHERE no_place) AS BIGINT) AS missing_place,
+           CAST(count(*) FILTER (WHERE NOT no_place) AS BIGINT) AS published,
+           CAST(count(DISTINCT id) FILTER (WHERE NOT no_place) AS BIGINT) AS published_statuses
+    FROM flagged
+"""
+
+FLATTEN_STATUSES_SQL = """
+    SELECT id AS tweetId, epoch_us(created_at) // 1000 AS createdAt, "user".id AS userId,
+           "user".name AS tweetUserName, place.country AS countryName, "user".friends_count AS friendsCount
+    FROM statuses
+"""
+
+ESCAPE_USER_NAMES_SQL = """
+    SELECT id, "user".name AS name, replace("user".name, '''', '''''') AS escaped FROM statuses
+"""
+
+CREATED_EPOCH_MILLIS_SQL = """
+    SELECT id, created_at, epoch_us(created_at) // 1000 AS created_ms FROM statuses
+"""
+
+PLACE_ACCEPT_REJECT_SQL = """
+    SELECT id, received_at, place IS NOT NULL AS accepted,
+           CASE WHEN place IS NULL THEN 'missing_place' END AS reason
+    FROM statuses
+"""
+
+
 def _statuses(spark, source_dir):
     return read_table(spark, source_dir, "statuses")
 

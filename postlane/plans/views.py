@@ -18,6 +18,40 @@ from postlane.streaming.runner import REALTIME_TRIGGER, run_until_drained, start
 PREVIEW_ROWS = 20
 
 
+# Reference SQL (DuckDB dialect) over the landed tables registered as views
+# under their table names.  Each *_SQL text returns the rows of the job of the
+# same name; the tests run it and compare.
+
+# Where master rows share (userid, createdat) the view keeps the greatest count.
+BATCH_VIEW_REBUILD_SQL = """
+    SELECT userid, createdat, max(friendscount) AS friendscount
+    FROM material
+    WHERE friendscount > 500 AND userid IS NOT NULL
+    GROUP BY userid, createdat
+"""
+
+PREVIEW_VIEW_ROWS_SQL = BATCH_VIEW_REBUILD_SQL + " ORDER BY userid, createdat LIMIT 20"
+
+BATCH_FRIENDCOUNT_VIEW_SQL = f"""
+    WITH fresh AS ({BATCH_VIEW_REBUILD_SQL})
+    SELECT userid, createdat, friendscount FROM fresh
+    UNION ALL
+    SELECT DISTINCT v.userid, v.createdat, v.friendscount FROM friendcount_view v
+    WHERE NOT EXISTS (SELECT 1 FROM fresh f WHERE f.userid = v.userid AND f.createdat = v.createdat)
+"""
+
+STALE_VIEW_ROWS_SQL = """
+    SELECT v.userid, v.createdat, v.friendscount,
+           CASE WHEN count(m.userid) = 0 THEN 'no_master_row'
+                WHEN count(*) FILTER (WHERE m.friendscount > 500) = 0 THEN 'at_or_below_500'
+                ELSE 'value_changed' END AS reason
+    FROM (SELECT DISTINCT * FROM friendcount_view) v
+    LEFT JOIN material m ON m.userid = v.userid AND m.createdat = v.createdat
+    GROUP BY v.userid, v.createdat, v.friendscount
+    HAVING count(*) FILTER (WHERE m.friendscount > 500 AND m.friendscount = v.friendscount) = 0
+"""
+
+
 def view_table(spark: SparkSession, root: str, prior: DataFrame = None) -> KeyedTable:
     """Create a friend-count view table, loading its prior state if given."""
     view = KeyedTable.create_if_absent(spark, root, VIEW, VIEW_KEY)
