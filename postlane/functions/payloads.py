@@ -20,8 +20,11 @@ TEXT_FIELDS = ["tweetUserName", "countryName"]
 KEY_FIELDS = ["tweetId", "createdAt"]
 DECODED_COLUMNS = [f.lower() for f in POST_FIELDS] + ["reason"]
 
-# A JSON string literal (possessive, so long strings cannot overflow the stack).
-_STRING_LITERAL = r'"(?:[^"\\]++|\\.)*+"'
+# JSON white space, trimmed before looking at the first and last character.
+_JSON_BLANKS = " \t\n\r"
+# A complete JSON number or literal (a top-level value that is not a container or string).
+_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
+SHAPE_COLUMNS = ["_txt", "_keys", "_tree", "_wf"]
 
 
 def payload_text(value: Column) -> Column:
@@ -40,28 +43,30 @@ def encode_post(tweet_id, created_at, user_id, user_name, country, friends) -> C
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def _count_char(text: Column, ch: str) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
+def with_json_shape(df: DataFrame, value: str) -> DataFrame:
+    """Adds structural facts about the JSON text of ``value``, all null-safe.
 
+    _txt: the payload text.  _keys: top-level field names of an object in
+    document order, case and repeats kept (null for anything else).  _tree:
+    the parsed value as a VARIANT (null when a name repeats exactly).  _wf:
+    exactly one JSON value with only white space around it; an object may
+    repeat a field name.
 
-def json_shape(txt: Column, keys: Column = None, tree: Column = None) -> dict:
-    """Structural facts about a JSON text, all null-safe.
-
-    well_formed: exactly one JSON value with only white space around it (an
-      object may repeat a field name).
-    keys: top-level field names of an object in document order, case and
-      repeats kept; null for anything that is not an object.
-    tree: the parsed value as a VARIANT (null when a name repeats exactly).
+    ``try_parse_json`` and ``json_object_keys`` stop after the first value, so
+    a second parse of the text wrapped in brackets must find exactly one array
+    element, and the trimmed text must end with the closer of the character it
+    starts with; together these reject trailing text and stray closers.
     """
-    keys = F.json_object_keys(txt) if keys is None else keys
-    tree = F.try_parse_json(txt) if tree is None else tree
-    exact_dup = F.coalesce(F.size(F.array_distinct(keys)) < F.size(keys), F.lit(False))
-    single_value = F.json_array_length(F.concat(F.lit("["), txt, F.lit("]"))) == 1
-    skeleton = F.regexp_replace(txt, _STRING_LITERAL, "")
-    balanced = ((_count_char(skeleton, "{") == _count_char(skeleton, "}"))
-                & (_count_char(skeleton, "[") == _count_char(skeleton, "]")))
-    well_formed = F.coalesce(single_value & balanced & (tree.isNotNull() | exact_dup), F.lit(False))
-    return {"keys": keys, "tree": tree, "well_formed": well_formed}
+    d = df.withColumn("_txt", payload_text(F.col(value)))
+    d = d.withColumns({"_keys": F.json_object_keys("_txt"), "_tree": F.try_parse_json("_txt")})
+    trimmed = F.btrim(F.col("_txt"), F.lit(_JSON_BLANKS))
+    first, last = F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1)
+    closed = (((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
+              | ((first == '"') & (last == '"') & (F.length(trimmed) >= 2))
+              | trimmed.rlike(_SCALAR))
+    single = F.json_array_length(F.concat(F.lit("["), F.col("_txt"), F.lit("]"))) == 1
+    exact_dup = F.coalesce(F.size(F.array_distinct("_keys")) < F.size("_keys"), F.lit(False))
+    return d.withColumn("_wf", F.coalesce(single & closed & (F.col("_tree").isNotNull() | exact_dup), F.lit(False)))
 
 
 def _field_entry(entries: Column, lower_name: str) -> Column:
@@ -106,12 +111,8 @@ def decode_post_columns(df: DataFrame, value: str = "value") -> DataFrame:
     small.
     """
     known = F.array(*[F.lit(f.lower()) for f in POST_FIELDS])
-    d = df.withColumn("_txt", payload_text(F.col(value)))
-    shape = json_shape(F.col("_txt"))
-    d = d.withColumns({"_keys": shape["keys"], "_tree": shape["tree"]})
-    shape = json_shape(F.col("_txt"), keys=F.col("_keys"), tree=F.col("_tree"))
+    d = with_json_shape(df, value)
     d = d.withColumns({
-        "_wf": shape["well_formed"],
         "_lkeys": F.transform("_keys", lambda k: F.lower(k)),
         "_entries": F.map_entries(F.try_variant_get("_tree", "$", "map<string,variant>")),
     })
@@ -151,38 +152,44 @@ def decode_post_columns(df: DataFrame, value: str = "value") -> DataFrame:
                                    *DECODED_COLUMNS)
 
 
-def wire_user_name(value: Column) -> Column:
-    """tweetUserName exactly as carried (JSON-decoded, apostrophes still doubled)."""
-    tree = F.try_parse_json(payload_text(value))
-    entries = F.map_entries(F.try_variant_get(tree, "$", "map<string,variant>"))
-    return F.try_variant_get(_field_entry(entries, "tweetusername"), "$", "string")
+def _drop_scratch(d: DataFrame, keep_last: list) -> DataFrame:
+    scratch = [c for c in d.columns if c.startswith("_") and c not in keep_last]
+    return d.drop(*scratch)
+
+
+def with_wire_user_name(df: DataFrame, value: str = "value", name: str = "wire_name") -> DataFrame:
+    """Adds tweetUserName as carried in the payload (JSON-decoded, apostrophes
+    still doubled; the field name matches ignoring case)."""
+    d = with_json_shape(df, value)
+    entries = F.map_entries(F.try_variant_get("_tree", "$", "map<string,variant>"))
+    d = d.withColumn(name, F.try_variant_get(_field_entry(entries, "tweetusername"), "$", "string"))
+    return d.drop(*SHAPE_COLUMNS)
 
 
-def field_or_empty(value: Column, field: str) -> Column:
-    """A top-level field as text: '' when absent or not an object, null for JSON null.
+def with_field_text(df: DataFrame, field: str, value: str = "value", name: str = "field_text") -> DataFrame:
+    """Adds a top-level field as text: '' when absent or not an object, null for
+    JSON null, strings decoded, any other value as its JSON text.
 
-    Strings come back decoded; any other value as its JSON text.  The field
-    name matches exactly, case included.
+    The field name matches exactly, case included; if it repeats, the first
+    occurrence counts.
     """
-    txt = payload_text(value)
-    shape = json_shape(txt)
-    is_object = shape["well_formed"] & shape["keys"].isNotNull()
-    present = F.array_contains(shape["keys"], F.lit(field))
-    v = F.try_variant_get(shape["tree"], "$", "map<string,variant>")[F.lit(field)]
-    from_tree = (F.when(F.schema_of_variant(v) == "VOID", F.lit(None).cast("string"))
-                 .when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
-                 .otherwise(F.to_json(v)))
+    d = with_json_shape(df, value)
+    d = d.withColumn("_fv", F.try_variant_get("_tree", "$", "map<string,variant>")[F.lit(field)])
+    d = d.withColumn("_fk", F.schema_of_variant("_fv"))
+    present = F.coalesce(F.col("_wf") & F.array_contains("_keys", F.lit(field)), F.lit(False))
+    from_tree = (F.when(F.col("_fk") == "VOID", F.lit(None).cast("string"))
+                 .when(F.col("_fk") == "STRING", F.try_variant_get("_fv", "$", "string"))
+                 .otherwise(F.to_json("_fv")))
     # A repeated field name leaves no parsed tree; fall back to path extraction.
-    from_text = F.get_json_object(txt, "$." + field)
-    return (F.when(~F.coalesce(is_object, F.lit(False)) | ~F.coalesce(present, F.lit(False)), F.lit(""))
-            .when(shape["tree"].isNotNull(), from_tree)
-            .otherwise(from_text))
-
-
-def parse_tree_report(value: Column) -> Column:
-    """struct(parsed, fields): whether the payload is one JSON value, and its
-    top-level field names in document order (null unless a parsed object)."""
-    txt = payload_text(value)
-    shape = json_shape(txt)
-    parsed = shape["well_formed"]
-    return F.struct(parsed.alias("parsed"), F.when(parsed, shape["keys"]).alias("fields"))
+    text = (F.when(~present, F.lit(""))
+            .when(F.col("_tree").isNotNull(), from_tree)
+            .otherwise(F.get_json_object("_txt", "$." + field)))
+    return d.withColumn(name, text).drop(*SHAPE_COLUMNS, "_fv", "_fk")
+
+
+def with_parse_report(df: DataFrame, value: str = "value") -> DataFrame:
+    """Adds parsed (the payload is one JSON value) and fields (top-level names of
+    a parsed object in document order, case and repeats kept; else null)."""
+    d = with_json_shape(df, value)
+    d = d.withColumns({"parsed": F.col("_wf"), "fields": F.when(F.col("_wf"), F.col("_keys"))})
+    return d.drop(*SHAPE_COLUMNS)

@@ -4,8 +4,8 @@ topic bookkeeping."""
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlane.functions.payloads import (field_or_empty, parse_tree_report, payload_text,
-                                         wire_user_name)
+from postlane.functions.payloads import (payload_text, with_field_text, with_parse_report,
+                                         with_wire_user_name)
 from postlane.operators.records import decode_messages, message_rejects, valid_writes
 from postlane.session import run_dir
 from postlane.sources.tables import _bounded_collect, read_table, topic_messages
@@ -69,23 +69,20 @@ def rejects_by_reason(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def parse_json_tree(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whether each payload is one JSON value, and its top-level field names."""
-    return (topic_messages(spark, source_dir)
-            .select("partition", "offset", parse_tree_report(F.col("value")).alias("r"))
-            .select("partition", "offset", "r.parsed", "r.fields"))
+    msgs = topic_messages(spark, source_dir).select("partition", "offset", "value")
+    return with_parse_report(msgs).select("partition", "offset", "parsed", "fields")
 
 
 def extract_field_or_empty(spark: SparkSession, source_dir: str) -> DataFrame:
     """countryName of each payload as text; '' when absent, null when JSON null."""
-    return topic_messages(spark, source_dir).select(
-        "partition", "offset", field_or_empty(F.col("value"), "countryName").alias("country_text"))
+    msgs = topic_messages(spark, source_dir).select("partition", "offset", "value")
+    return with_field_text(msgs, "countryName", name="country_text").select("partition", "offset", "country_text")
 
 
 def unescape_user_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """User names of valid payloads as carried and with doubled apostrophes undone."""
-    decoded = (topic_messages(spark, source_dir)
-               .select("partition", "offset", wire_user_name(F.col("value")).alias("wire_name"),
-                       F.col("value"))
-               .transform(lambda d: decode_messages(d, "partition", "offset", "wire_name")))
+    msgs = with_wire_user_name(topic_messages(spark, source_dir).select("partition", "offset", "value"))
+    decoded = decode_messages(msgs, "partition", "offset", "wire_name")
     return (decoded.where(F.col("reason").isNull())
             .select("partition", "offset", "wire_name", F.col("tweetusername").alias("name")))
 

@@ -3,8 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from postlane.functions.payloads import (decode_post_columns, encode_post, field_or_empty,
-                                         parse_tree_report)
+from postlane.functions.payloads import (decode_post_columns, encode_post, with_field_text,
+                                         with_parse_report)
 from postlane.plans import messages, statuses
 from tests import brute
 
@@ -103,9 +103,25 @@ def test_parse_tree_report(spark, any_dir):
 
 
 def test_parse_report_keeps_order_case_and_repeats(spark):
-    df = spark.createDataFrame([(b'{"b":1,"A":2,"b":3}',), (b"[1,2]",), (b"{",), (None,)], "value binary")
-    got = [tuple(r) for r in df.select(parse_tree_report(F.col("value")).alias("r")).select("r.*").collect()]
-    assert got == [(True, ["b", "A", "b"]), (True, None), (False, None), (False, None)]
+    df = spark.createDataFrame([(b'{"b":1,"A":2,"b":3}',), (b"[1,2]",), (b"{",), (None,), (b'{"a":1}]',),
+                                (b" 12 ",), (b"1] , [2",), (b'"x" "y"',), (b"",)], "value binary")
+    got = [tuple(r) for r in with_parse_report(df).select("parsed", "fields").collect()]
+    assert got == [(True, ["b", "A", "b"]), (True, None), (False, None), (False, None), (False, None),
+                   (True, None), (False, None), (False, None), (False, None)]
+
+
+def test_unescape_user_names(spark, any_dir):
+    got = {(r["partition"], r["offset"]): (r["wire_name"], r["name"])
+           for r in messages.unescape_user_names(spark, any_dir).collect()}
+    expected = {}
+    for m in brute.topic_rows(any_dir):
+        d = brute.decode(m["value"])
+        if d[-1] is None:
+            pairs = brute.parse_pairs(bytes(m["value"]).decode("utf-8"))[1]
+            wire = [v for k, v in pairs if k.lower() == "tweetusername"]
+            wire = wire[0] if wire else None
+            expected[(m["partition"], m["offset"])] = (wire, d[3])
+    assert got == expected
 
 
 def test_field_or_empty(spark, any_dir):
@@ -119,7 +135,7 @@ def test_field_or_empty(spark, any_dir):
 def test_field_or_empty_distinguishes_absent_and_null(spark):
     df = spark.createDataFrame([(b'{"countryName":null}',), (b'{"x":1}',), (b'{"countryName":"C\\u00f4te"}',),
                                 (b'{"countryName":12}',), (b"oops",)], "value binary")
-    got = [r[0] for r in df.select(field_or_empty(F.col("value"), "countryName")).collect()]
+    got = [r[0] for r in with_field_text(df, "countryName").select("field_text").collect()]
     assert got == [None, "", "Côte", "12", ""]
 
 
