@@ -69,9 +69,23 @@ def with_json_shape(df: DataFrame, value: str) -> DataFrame:
     return d.withColumn("_wf", F.coalesce(single & closed & (F.col("_tree").isNotNull() | exact_dup), F.lit(False)))
 
 
-def _field_entry(entries: Column, lower_name: str) -> Column:
+# Joins field names while lower-casing them all at once; it cannot occur in
+# a name decoded from valid JSON text short of an escaped control character.
+_NAME_SEPARATOR = "\u0001"
+
+
+def lower_names(names: Column) -> Column:
+    """Lower-cased copy of an array of names, without a lambda (so the
+    projection keeps whole-stage code generation)."""
+    joined = F.lower(F.array_join(names, _NAME_SEPARATOR))
+    return F.when(F.size(names) == 0, F.array().cast("array<string>")).otherwise(
+        F.split(joined, _NAME_SEPARATOR))
+
+
+def _field_value(fields: Column, names: Column, lower_keys: Column, lower_name: str) -> Column:
     """The variant value of a field matched ignoring case; null when absent."""
-    return F.get(F.filter(entries, lambda e: F.lower(e["key"]) == F.lit(lower_name)), 0)["value"]
+    pos = F.array_position(lower_keys, F.lit(lower_name)).cast("int")
+    return fields[F.get(names, pos - F.lit(1))]
 
 
 def _numeric_ok(v: Column, kind: Column) -> Column:
@@ -113,10 +127,11 @@ def decode_post_columns(df: DataFrame, value: str = "value") -> DataFrame:
     known = F.array(*[F.lit(f.lower()) for f in POST_FIELDS])
     d = with_json_shape(df, value)
     d = d.withColumns({
-        "_lkeys": F.transform("_keys", lambda k: F.lower(k)),
-        "_entries": F.map_entries(F.try_variant_get("_tree", "$", "map<string,variant>")),
+        "_lkeys": lower_names(F.col("_keys")),
+        "_map": F.try_variant_get("_tree", "$", "map<string,variant>"),
     })
-    d = d.withColumns({f"_v{i}": _field_entry(F.col("_entries"), f.lower()) for i, f in enumerate(POST_FIELDS)})
+    d = d.withColumns({f"_v{i}": _field_value(F.col("_map"), F.col("_keys"), F.col("_lkeys"), f.lower())
+                       for i, f in enumerate(POST_FIELDS)})
     d = d.withColumns({f"_k{i}": F.schema_of_variant(f"_v{i}") for i in range(len(POST_FIELDS))})
     v = {f: F.col(f"_v{i}") for i, f in enumerate(POST_FIELDS)}
     k = {f: F.col(f"_k{i}") for i, f in enumerate(POST_FIELDS)}
@@ -146,7 +161,7 @@ def decode_post_columns(df: DataFrame, value: str = "value") -> DataFrame:
         "countryname": keep(F.try_variant_get(v["countryName"], "$", "string")),
         "friendscount": keep(_numeric_value(v["friendsCount"], k["friendsCount"])),
     })
-    scratch = ["_txt", "_keys", "_tree", "_wf", "_lkeys", "_entries"] + [
+    scratch = ["_txt", "_keys", "_tree", "_wf", "_lkeys", "_map"] + [
         f"_{p}{i}" for p in "vk" for i in range(len(POST_FIELDS))]
     return d.drop(*scratch).select(*[c for c in d.columns if c not in scratch and c not in DECODED_COLUMNS],
                                    *DECODED_COLUMNS)
@@ -161,9 +176,9 @@ def with_wire_user_name(df: DataFrame, value: str = "value", name: str = "wire_n
     """Adds tweetUserName as carried in the payload (JSON-decoded, apostrophes
     still doubled; the field name matches ignoring case)."""
     d = with_json_shape(df, value)
-    entries = F.map_entries(F.try_variant_get("_tree", "$", "map<string,variant>"))
-    d = d.withColumn(name, F.try_variant_get(_field_entry(entries, "tweetusername"), "$", "string"))
-    return d.drop(*SHAPE_COLUMNS)
+    fields = F.try_variant_get("_tree", "$", "map<string,variant>")
+    v = _field_value(fields, F.col("_keys"), lower_names(F.col("_keys")), "tweetusername")
+    return d.withColumn(name, F.try_variant_get(v, "$", "string")).drop(*SHAPE_COLUMNS)
 
 
 def with_field_text(df: DataFrame, field: str, value: str = "value", name: str = "field_text") -> DataFrame:

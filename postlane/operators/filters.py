@@ -39,7 +39,8 @@ def matched_boxes(geo: Column, place: Column, boxes: list) -> Column:
     if not boxes:
         return F.array().cast("array<bigint>")
     hits = [F.when(located_in_box(geo, place, b), F.lit(b.box_id).cast("bigint")) for b in boxes]
-    return F.filter(F.array(*hits), lambda x: x.isNotNull())
+    # array_except drops the nulls without a lambda, keeping code generation.
+    return F.array_except(F.array(*hits), F.array(F.lit(None).cast("bigint")))
 
 
 def in_any_box(geo: Column, place: Column, boxes: list) -> Column:

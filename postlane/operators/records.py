@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from postlane.functions.payloads import decode_post_columns, encode_post, payload_text
 from postlane.functions.text import epoch_millis, escape_apostrophes, message_key
+from postlane.operators.parallel import spread_rows
 from postlane.operators.upsert import ORDER, latest_with_order, write_order
 from postlane.schemas import FRIEND_THRESHOLD, MASTER_COLUMNS, POST_FIELDS, VIEW_COLUMNS
 
@@ -40,7 +41,7 @@ def master_to_posts(master: DataFrame) -> DataFrame:
 
 def decode_messages(messages: DataFrame, *keep) -> DataFrame:
     """Topic records with their payload decoded into master columns and a reason."""
-    kept = messages.select(*keep, F.col("value").alias("_payload"))
+    kept = spread_rows(messages.select(*keep, F.col("value").alias("_payload")))
     return decode_post_columns(kept, "_payload").drop("_payload")
 
 

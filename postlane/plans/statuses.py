@@ -7,6 +7,7 @@ from postlane.functions.payloads import encode_post
 from postlane.functions.text import epoch_millis, escape_apostrophes, message_key
 from postlane.operators import filters
 from postlane.operators.records import flatten_statuses as _flatten
+from postlane.operators.parallel import spread_rows
 from postlane.operators.upsert import latest_per_key
 from postlane.session import run_dir
 from postlane.sources.tables import active_boxes, active_terms, read_table
@@ -124,7 +125,7 @@ PLACE_ACCEPT_REJECT_SQL = """
 
 
 def _statuses(spark, source_dir):
-    return read_table(spark, source_dir, "statuses")
+    return spread_rows(read_table(spark, source_dir, "statuses"))
 
 
 def _terms(spark, source_dir):

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postlane.operators import filters
+from postlane.operators.parallel import spread_rows
 from postlane.operators.records import flatten_statuses, post_messages
 from postlane.schemas import POSTS_TOPIC
 from postlane.streaming.runner import BatchHook, write_batch_output
@@ -52,7 +53,7 @@ def publish(records: DataFrame, topic_dir: str, batch_id: int, fmt: str = "parqu
 def ingest_batch(batch: DataFrame, batch_id: int, terms: list, boxes: list, topic_dir: str,
                  rejects_dir: str, counts_dir: str, topic: str = POSTS_TOPIC, fmt: str = "parquet",
                  options: dict = None) -> None:
-    batch = batch.persist()
+    batch = spread_rows(batch).persist()
     try:
         write_batch_output(batch.agg(F.count(F.lit(1)).alias("received")).coalesce(1), counts_dir, batch_id)
         matched = filters.filter_terms_or_box(batch, terms, boxes)
