@@ -163,8 +163,12 @@ def decode_post_columns(df: DataFrame, value: str = "value") -> DataFrame:
     })
     scratch = ["_txt", "_keys", "_tree", "_wf", "_lkeys", "_map"] + [
         f"_{p}{i}" for p in "vk" for i in range(len(POST_FIELDS))]
-    return d.drop(*scratch).select(*[c for c in d.columns if c not in scratch and c not in DECODED_COLUMNS],
-                                   *DECODED_COLUMNS)
+    kept = [c for c in d.columns if c not in scratch and c not in DECODED_COLUMNS]
+    # The decoded columns leave through a one-row generator: the optimizer
+    # pushes filters on them (reason IS NULL, thresholds) no further down, so
+    # the decoding is not copied into every filter and runs once per row.
+    decoded = F.struct(*[F.col(c) for c in DECODED_COLUMNS])
+    return d.select(*kept, F.inline(F.array(decoded)))
 
 
 def _drop_scratch(d: DataFrame, keep_last: list) -> DataFrame:
