@@ -108,14 +108,20 @@ def preview_view_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def stale_view_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    """View rows the master no longer supports, with the reason."""
+    """View rows the master no longer supports, with the reason.
+
+    Master rows are first reduced to one row per (userid, createdat,
+    friendscount) with a count, combined map-side, so a key with many copies
+    ships a handful of rows into the join instead of all of them.
+    """
     view = read_table(spark, source_dir, "friendcount_view")
-    master = read_table(spark, source_dir, "material").select(
-        *VIEW_KEY, F.col("friendscount").alias("m_fc"), F.lit(True).alias("m_row"))
-    joined = view.join(master, VIEW_KEY, "left")
+    values = (read_table(spark, source_dir, "material")
+              .groupBy(*VIEW_KEY, F.col("friendscount").alias("m_fc"))
+              .agg(F.count(F.lit(1)).alias("m_rows")))
+    joined = view.join(values, VIEW_KEY, "left")
     above = F.col("m_fc") > F.lit(FRIEND_THRESHOLD)
     flags = (joined.groupBy(*VIEW_KEY, "friendscount")
-             .agg(F.count("m_row").alias("rows"),
+             .agg(F.coalesce(F.sum("m_rows"), F.lit(0)).alias("rows"),
                   F.count_if(above).alias("above"),
                   F.count_if(above & (F.col("m_fc") == F.col("friendscount"))).alias("equal")))
     reason = (F.when(F.col("rows") == 0, F.lit("no_master_row"))
