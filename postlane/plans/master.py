@@ -192,3 +192,19 @@ def republish_master_to_topic(spark: SparkSession, source_dir: str) -> DataFrame
     topic_records(messages, POSTS_TOPIC).write.mode("errorifexists").parquet(topic_dir)
     return (spark.read.schema(TOPIC_RECORD).parquet(topic_dir)
             .select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")))
+
+
+def master_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive the posts topic into the master, then compact it.
+
+    Every micro-batch adds a write set that each read must resolve; compaction
+    folds the prior load and all write sets into one base of a new generation
+    (one row per key), written beside the current generation so its readers
+    are not disturbed.  Returns the compacted master, which equals the master
+    before compaction.
+    """
+    work = run_dir(spark, "compaction")
+    table = archive_topic(spark, table_path(source_dir, "topic_messages"), work,
+                          read_table(spark, source_dir, "material"))
+    table.compact()
+    return table.read()

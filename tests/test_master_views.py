@@ -18,6 +18,25 @@ def test_archive_topic_to_master(spark, any_dir):
     assert got == brute.multiset(expected.values())
 
 
+def test_master_compaction_keeps_rows(spark, sf_dir):
+    expected = brute.multiset(brute.master_after_archive(sf_dir).values())
+    got = master.master_compaction(spark, sf_dir)
+    assert _rows(got, COLS) == expected
+
+
+def test_compacted_table_has_one_write_per_key(spark, sf_dir):
+    from postlane.session import run_dir
+    table = master.archive_topic(spark, f"{sf_dir}/topic_messages.parquet", run_dir(spark, "t-compact"),
+                                 spark.read.parquet(f"{sf_dir}/material.parquet"))
+    before = _rows(table.read(), COLS)
+    assert table.writes().count() > len(before)
+    gen = table.compact()
+    assert gen == table.generation() == 1
+    assert table.writes().count() == len(before)
+    assert _rows(table.read(), COLS) == before
+    assert _rows(table.read(gen=0), COLS) == before
+
+
 def test_archive_merge_actions(spark, any_dir):
     final = brute.master_after_archive(any_dir)
     prior = {(r["tweetid"], r["createdat"]): tuple(r[c] for c in COLS) for r in brute.rows(any_dir, "material")}
