@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from postlane.operators.upsert import ORDER, latest_per_key, write_order
+from postlane.operators.upsert import ORDER, latest_per_key, latest_with_order, write_order
 from postlane.schemas import WRITE_ORDER
 
 BASE_LABEL = "base"
@@ -98,17 +98,23 @@ class KeyedTable:
         self._conform(rows).write.mode("overwrite").parquet(self._data_dir(self.generation(), label))
 
     def replace(self, rows: DataFrame, tier: int = 0) -> int:
-        """Make ``rows`` (one per key) the whole table as a new generation."""
+        """Make ``rows`` (one per key) the whole table as a new generation.
+
+        Rows that carry an ``_order`` column keep it, so later writes are
+        still compared with the order that won; rows without one get the
+        load ``tier`` (older than any message).
+        """
         gen = self.generation(refresh=True) + 1
-        resolved = rows.withColumn(ORDER, write_order(tier))
+        resolved = rows if ORDER in rows.columns else rows.withColumn(ORDER, write_order(tier))
         self._conform(resolved).write.mode("overwrite").parquet(self._data_dir(gen, BASE_LABEL))
         self._mark(gen)
         self._gen = gen
         return gen
 
     def compact(self) -> int:
-        """Fold every write set into one base of a new generation."""
-        return self.replace(self.read())
+        """Fold every write set into one base of a new generation, keeping each
+        key's winning write order."""
+        return self.replace(latest_with_order(self.writes(), self.key))
 
     # -- reads ------------------------------------------------------------
     def writes(self, gen: int = None) -> DataFrame:
