@@ -7,13 +7,22 @@ layout that gives the semantics the jobs need:
 
 * ``_spec/``   one JSON row: columns (DDL) and key columns, written only if
   absent, so provisioning twice leaves the table alone;
-* ``data/gNNNNNN/<label>/`` write sets of generation N; writing a label again
-  overwrites it, so a replayed micro-batch or refresh never adds rows;
+* ``data/gNNNNNN/base/`` the resolved rows a generation starts from (one per
+  key, each with the write order that won);
+* ``data/gNNNNNN/w-<label>/`` write sets added to generation N; writing a
+  label again overwrites it, so a replayed micro-batch or refresh never adds
+  rows;
 * ``_gens/gNNNNNN/`` a marker written after generation N is complete.
 
 Readers use the newest marked generation.  A rebuild or compaction writes the
 next generation next to the current one and marks it only when done, so
 readers of the old generation are not disturbed.
+
+A read resolves only what changed since the base: while the write sets hold
+few rows (checked from parquet metadata), their keys are broadcast, base rows
+with other keys pass through without a shuffle, and just the touched keys are
+resolved.  Larger write sets fall back to resolving everything with one
+shuffle on the key; compaction brings a table back to the cheap case.
 """
 
 import json
@@ -26,6 +35,9 @@ from postlane.operators.upsert import ORDER, latest_per_key, latest_with_order,
 from postlane.schemas import WRITE_ORDER
 
 BASE_LABEL = "base"
+WRITE_PREFIX = "w-"
+# Write-set rows up to which touched keys are broadcast on read.
+MAX_BROADCAST_WRITES = 2_000_000
 _SPEC = "columns string, key array<string>"
 
 
@@ -51,9 +63,7 @@ class KeyedTable:
         stored = spark.read.schema(_SPEC).json(f"{root}/_spec").first()
         table = cls(spark, root, StructType.fromJson(json.loads(stored["columns"])),
                     stored["key"])
-        empty = spark.createDataFrame([], table._write_schema())
-        empty.write.mode("ignore").parquet(table._data_dir(0, BASE_LABEL))
-        table._mark(0, mode="ignore")
+        table._start_generation(0, spark.createDataFrame([], table._write_schema()), mode="ignore")
         return table
 
     @classmethod
@@ -69,6 +79,13 @@ class KeyedTable:
         base = f"{self.root}/data/g{gen:06d}"
         return base if label is None else f"{base}/{label}"
 
+    def _start_generation(self, gen: int, base: DataFrame, mode: str = "overwrite") -> None:
+        """Write a generation's base and an empty write set, then mark it complete."""
+        self._conform(base).write.mode(mode).parquet(self._data_dir(gen, BASE_LABEL))
+        empty = self.spark.createDataFrame([], self._write_schema())
+        empty.write.mode(mode).parquet(self._data_dir(gen, WRITE_PREFIX + "empty"))
+        self._mark(gen, mode="ignore" if mode == "ignore" else "errorifexists")
+
     def _mark(self, gen: int, mode: str = "errorifexists") -> None:
         marker = self.spark.createDataFrame([(gen,)], "gen int")
         marker.coalesce(1).write.mode(mode).json(f"{self.root}/_gens/g{gen:06d}")
@@ -95,7 +112,8 @@ class KeyedTable:
         ``rows`` carries the table columns (absent ones are written as null)
         and an ``_order`` column; writing the same label again replaces it.
         """
-        self._conform(rows).write.mode("overwrite").parquet(self._data_dir(self.generation(), label))
+        self._conform(rows).write.mode("overwrite").parquet(
+            self._data_dir(self.generation(), WRITE_PREFIX + label))
 
     def replace(self, rows: DataFrame, tier: int = 0) -> int:
         """Make ``rows`` (one per key) the whole table as a new generation.
@@ -106,8 +124,7 @@ class KeyedTable:
         """
         gen = self.generation(refresh=True) + 1
         resolved = rows if ORDER in rows.columns else rows.withColumn(ORDER, write_order(tier))
-        self._conform(resolved).write.mode("overwrite").parquet(self._data_dir(gen, BASE_LABEL))
-        self._mark(gen)
+        self._start_generation(gen, resolved)
         self._gen = gen
         return gen
 
@@ -117,12 +134,36 @@ class KeyedTable:
         return self.replace(latest_with_order(self.writes(), self.key))
 
     # -- reads ------------------------------------------------------------
+    def _read_sets(self, path: str) -> DataFrame:
+        return (self.spark.read.schema(self._write_schema()).option("recursiveFileLookup", "true")
+                .parquet(path))
+
+    def base(self, gen: int = None) -> DataFrame:
+        """The resolved rows a generation starts from, with their write order."""
+        gen = self.generation() if gen is None else gen
+        return self._read_sets(self._data_dir(gen, BASE_LABEL))
+
+    def write_sets(self, gen: int = None) -> DataFrame:
+        """Rows written to a generation after its base, unresolved."""
+        gen = self.generation() if gen is None else gen
+        return self._read_sets(self._data_dir(gen, WRITE_PREFIX + "*"))
+
     def writes(self, gen: int = None) -> DataFrame:
-        """Every stored write of a generation, unresolved, with its order."""
+        """Every stored row of a generation (base and write sets) with its order."""
         gen = self.generation() if gen is None else gen
-        return (self.spark.read.schema(self._write_schema()).option("recursiveFileLookup", "true")
-                .parquet(self._data_dir(gen)))
+        return self.base(gen).unionByName(self.write_sets(gen))
 
     def read(self, gen: int = None) -> DataFrame:
         """The table: one row per key, the latest write's whole row."""
-        return latest_per_key(self.writes(gen), self.key)
+        gen = self.generation() if gen is None else gen
+        base, written = self.base(gen), self.write_sets(gen)
+        pending = written.count()
+        if pending == 0:
+            return base.drop(ORDER)
+        if pending > MAX_BROADCAST_WRITES:
+            return latest_per_key(base.unionByName(written), self.key)
+        touched = F.broadcast(written.select(*self.key).distinct())
+        untouched = base.join(touched, self.key, "left_anti")
+        contested = base.join(touched, self.key, "left_semi")
+        resolved = latest_per_key(contested.unionByName(written), self.key)
+        return untouched.drop(ORDER).unionByName(resolved)
