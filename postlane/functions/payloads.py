@@ -11,13 +11,8 @@ from pyspark.sql import functions as F
 from postlane.functions.text import unescape_apostrophes
 from postlane.schemas import POST_FIELDS
 
-# Reasons a payload cannot be stored, in the order they are tested.
-REJECT_REASONS = ["null_payload", "malformed", "duplicate_field", "unknown_field", "missing_key",
-                  "bad_value"]
-
 NUMERIC_FIELDS = ["tweetId", "createdAt", "userId", "friendsCount"]
 TEXT_FIELDS = ["tweetUserName", "countryName"]
-KEY_FIELDS = ["tweetId", "createdAt"]
 DECODED_COLUMNS = [f.lower() for f in POST_FIELDS] + ["reason"]
 
 # JSON white space, trimmed before looking at the first and last character.

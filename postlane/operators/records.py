@@ -86,10 +86,3 @@ def view_write_rows(messages: DataFrame, threshold: int = FRIEND_THRESHOLD) -> D
 def view_writes(messages: DataFrame, threshold: int = FRIEND_THRESHOLD) -> DataFrame:
     """The latest view write per (userid, createdat)."""
     return latest_with_order(view_write_rows(messages, threshold), ["userid", "createdat"])
-
-
-def master_writes(messages: DataFrame) -> DataFrame:
-    """Whole-row master writes carried by topic records, latest per key."""
-    writes = valid_writes(messages).select(
-        *MASTER_COLUMNS, write_order(1, "timestamp", "partition", "offset").alias(ORDER))
-    return latest_with_order(writes, ["tweetid", "createdat"])
