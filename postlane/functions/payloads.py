@@ -19,7 +19,7 @@ DECODED_COLUMNS = [f.lower() for f in POST_FIELDS] + ["reason"]
 _JSON_BLANKS = " \t\n\r"
 # A complete JSON number or literal (a top-level value that is not a container or string).
 _SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
-SHAPE_COLUMNS = ["_txt", "_keys", "_tree", "_wf"]
+SHAPE_COLUMNS = ["_txt", "_tree", "_map", "_keys", "_wf"]
 
 
 def payload_text(value: Column) -> Column:
@@ -38,14 +38,17 @@ def encode_post(tweet_id, created_at, user_id, user_name, country, friends) -> C
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def with_json_shape(df: DataFrame, value: str) -> DataFrame:
+def with_json_shape(df: DataFrame, value: str, keys_in_document_order: bool = True) -> DataFrame:
     """Adds structural facts about the JSON text of ``value``, all null-safe.
 
-    _txt: the payload text.  _keys: top-level field names of an object in
-    document order, case and repeats kept (null for anything else).  _tree:
-    the parsed value as a VARIANT (null when a name repeats exactly).  _wf:
-    exactly one JSON value with only white space around it; an object may
-    repeat a field name.
+    _txt: the payload text.  _tree: the parsed value as a VARIANT (null when a
+    name repeats exactly).  _map: the tree's top-level fields when it is an
+    object.  _keys: top-level field names of an object, null for anything
+    else; in document order with case and repeats kept, or, when
+    ``keys_in_document_order`` is false, taken from the parsed tree when there
+    is one (saving a parse) and from the text only when a repeated name left
+    no tree.  _wf: exactly one JSON value with only white space around it; an
+    object may repeat a field name.
 
     ``try_parse_json`` and ``json_object_keys`` stop after the first value, so
     a second parse of the text wrapped in brackets must find exactly one array
@@ -53,7 +56,13 @@ def with_json_shape(df: DataFrame, value: str) -> DataFrame:
     starts with; together these reject trailing text and stray closers.
     """
     d = df.withColumn("_txt", payload_text(F.col(value)))
-    d = d.withColumns({"_keys": F.json_object_keys("_txt"), "_tree": F.try_parse_json("_txt")})
+    d = d.withColumn("_tree", F.try_parse_json("_txt"))
+    d = d.withColumn("_map", F.try_variant_get("_tree", "$", "map<string,variant>"))
+    if keys_in_document_order:
+        keys = F.json_object_keys("_txt")
+    else:
+        keys = F.when(F.col("_tree").isNull(), F.json_object_keys("_txt")).otherwise(F.map_keys("_map"))
+    d = d.withColumn("_keys", keys)
     trimmed = F.btrim(F.col("_txt"), F.lit(_JSON_BLANKS))
     first, last = F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1)
     closed = (((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
@@ -120,11 +129,8 @@ def decode_post_columns(df: DataFrame, value: str = "value") -> DataFrame:
     small.
     """
     known = F.array(*[F.lit(f.lower()) for f in POST_FIELDS])
-    d = with_json_shape(df, value)
-    d = d.withColumns({
-        "_lkeys": lower_names(F.col("_keys")),
-        "_map": F.try_variant_get("_tree", "$", "map<string,variant>"),
-    })
+    d = with_json_shape(df, value, keys_in_document_order=False)
+    d = d.withColumn("_lkeys", lower_names(F.col("_keys")))
     d = d.withColumns({f"_v{i}": _field_value(F.col("_map"), F.col("_keys"), F.col("_lkeys"), f.lower())
                        for i, f in enumerate(POST_FIELDS)})
     d = d.withColumns({f"_k{i}": F.schema_of_variant(f"_v{i}") for i in range(len(POST_FIELDS))})
@@ -174,9 +180,8 @@ def _drop_scratch(d: DataFrame, keep_last: list) -> DataFrame:
 def with_wire_user_name(df: DataFrame, value: str = "value", name: str = "wire_name") -> DataFrame:
     """Adds tweetUserName as carried in the payload (JSON-decoded, apostrophes
     still doubled; the field name matches ignoring case)."""
-    d = with_json_shape(df, value)
-    fields = F.try_variant_get("_tree", "$", "map<string,variant>")
-    v = _field_value(fields, F.col("_keys"), lower_names(F.col("_keys")), "tweetusername")
+    d = with_json_shape(df, value, keys_in_document_order=False)
+    v = _field_value(F.col("_map"), F.col("_keys"), lower_names(F.col("_keys")), "tweetusername")
     return d.withColumn(name, F.try_variant_get(v, "$", "string")).drop(*SHAPE_COLUMNS)
 
 
@@ -187,8 +192,8 @@ def with_field_text(df: DataFrame, field: str, value: str = "value", name: str =
     The field name matches exactly, case included; if it repeats, the first
     occurrence counts.
     """
-    d = with_json_shape(df, value)
-    d = d.withColumn("_fv", F.try_variant_get("_tree", "$", "map<string,variant>")[F.lit(field)])
+    d = with_json_shape(df, value, keys_in_document_order=False)
+    d = d.withColumn("_fv", F.col("_map")[F.lit(field)])
     d = d.withColumn("_fk", F.schema_of_variant("_fv"))
     present = F.coalesce(F.col("_wf") & F.array_contains("_keys", F.lit(field)), F.lit(False))
     from_tree = (F.when(F.col("_fk") == "VOID", F.lit(None).cast("string"))

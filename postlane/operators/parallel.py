@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame
 
+# At most this many partitions are made: enough to keep a node's cores busy on
+# a large single-split input without scattering a small one into thousands of
+# tiny tasks on a big cluster.
+MAX_SPREAD_PARTITIONS = 64
+
 
 def spread_rows(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster's cores before per-row heavy work.
@@ -9,15 +14,15 @@ def spread_rows(df: DataFrame) -> DataFrame:
     A large landed file written as one row group is scanned by a single task,
     and everything fused into that scan (payload decoding, text matching) would
     run on one core.  When the input has fewer partitions than the cluster's
-    default parallelism, rows are dealt round-robin (deterministically, so task
-    retries see the same rows) over that many partitions; an input that is
-    already split finely enough is left alone, so a large table pays no extra
-    shuffle.  A streaming DataFrame is left alone too; its micro-batches are
+    default parallelism (capped at MAX_SPREAD_PARTITIONS), rows are dealt
+    round-robin (deterministically, so task retries see the same rows) over
+    that many partitions; an input that is already split finely enough is left
+    alone, so a large table pays no extra shuffle.  A streaming DataFrame is left alone too; its micro-batches are
     spread where they are processed.
     """
     if df.isStreaming:
         return df
-    target = df.sparkSession.sparkContext.defaultParallelism
+    target = min(df.sparkSession.sparkContext.defaultParallelism, MAX_SPREAD_PARTITIONS)
     if df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)
