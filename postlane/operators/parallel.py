@@ -17,8 +17,8 @@ def spread_rows(df: DataFrame) -> DataFrame:
     default parallelism (capped at MAX_SPREAD_PARTITIONS), rows are dealt
     round-robin (deterministically, so task retries see the same rows) over
     that many partitions; an input that is already split finely enough is left
-    alone, so a large table pays no extra shuffle.  A streaming DataFrame is left alone too; its micro-batches are
-    spread where they are processed.
+    alone, so a large table pays no extra shuffle.  A streaming DataFrame is
+    left alone too; its micro-batches are spread where they are processed.
     """
     if df.isStreaming:
         return df
