@@ -178,3 +178,27 @@ def test_empty_micro_batch_writes_nothing(spark, sf_dir):
     spark.createDataFrame([], schemas.TOPIC_RECORD).write.parquet(empty)
     view = views.realtime_view(spark, empty, work, trigger=None)
     assert view.read().count() == 0
+
+
+def _split_topic(spark, folder, dest, files=4):
+    # Test input: the captured topic re-landed as several files, one per micro-batch.
+    (spark.read.parquet(f"{folder}/topic_messages.parquet").repartitionByRange(files, "timestamp")
+     .write.mode("overwrite").parquet(dest))
+    return dest
+
+
+def test_results_do_not_depend_on_batch_boundaries(spark, any_dir):
+    work = run_dir(spark, "t-boundaries")
+    landed = _split_topic(spark, any_dir, f"{work}/landed")
+    prior = spark.read.parquet(f"{any_dir}/friendcount_view.parquet")
+    batches = []
+    view = views.realtime_view(spark, landed, work, prior, trigger=None, max_files_per_trigger=1,
+                               after_write=batches.append)
+    assert len(batches) == 4
+    assert {(r["userid"], r["createdat"]): r["friendscount"] for r in view.read().collect()} == \
+        {(r["userid"], r["createdat"]): r["friendscount"] for r in views.realtime_friendcount_view(spark, any_dir).collect()}
+    material = spark.read.parquet(f"{any_dir}/material.parquet")
+    archived = master.archive_topic(spark, landed, run_dir(spark, "t-boundaries-archive"), material,
+                                    max_files_per_trigger=1)
+    assert brute.multiset(tuple(r[c] for c in COLS) for r in archived.read().collect()) == \
+        brute.multiset(brute.master_after_archive(any_dir).values())
