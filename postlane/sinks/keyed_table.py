@@ -87,7 +87,7 @@ class KeyedTable:
         self._mark(gen, mode="ignore" if mode == "ignore" else "errorifexists")
 
     def _mark(self, gen: int, mode: str = "errorifexists") -> None:
-        marker = self.spark.createDataFrame([(gen,)], "gen int")
+        marker = self.spark.sql(f"SELECT * FROM VALUES ({int(gen)}) AS marker(gen)")
         marker.coalesce(1).write.mode(mode).json(f"{self.root}/_gens/g{gen:06d}")
 
     def generation(self, refresh: bool = False) -> int:

@@ -34,9 +34,14 @@ def committed_offsets(spark: SparkSession, progress_dir: str):
 
 
 def _commit(spark: SparkSession, progress_dir: str, seq: int, offsets: dict) -> None:
-    rows = [(seq, p, o) for p, o in sorted(offsets.items())]
-    spark.createDataFrame(rows, _PROGRESS).coalesce(1).write.mode("overwrite").json(
-        f"{progress_dir}/seq={seq:012d}")
+    """Record the next offset of every partition after batch ``seq``.
+
+    The rows are an inline VALUES list of integers, planned in the JVM; it is
+    several times cheaper than shipping Python rows for a per-batch commit.
+    """
+    values = ", ".join(f"({int(seq)}L, {int(p)}, {int(o)}L)" for p, o in sorted(offsets.items()))
+    rows = spark.sql(f"SELECT * FROM VALUES {values} AS progress(seq, partition, next_offset)")
+    rows.coalesce(1).write.mode("overwrite").json(f"{progress_dir}/seq={seq:012d}")
 
 
 def drain_topic(spark: SparkSession, records: DataFrame, progress_dir: str,
