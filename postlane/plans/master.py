@@ -104,7 +104,7 @@ def latest_friendcount_per_user(spark: SparkSession, source_dir: str) -> DataFra
     return latest.select("userid", "m.createdat", "m.friendscount")
 
 
-def _final_writes(spark, source_dir):
+def latest_valid_writes(spark, source_dir):
     """Latest valid write per master key with its write count."""
     decoded = decode_messages(topic_messages(spark, source_dir), "partition", "offset", "timestamp")
     valid = decoded.where(F.col("reason").isNull())
@@ -126,7 +126,7 @@ def _prior_rows(spark, source_dir):
 
 def archive_merge_actions(spark: SparkSession, source_dir: str) -> DataFrame:
     """For each key the topic writes: insert, update or unchanged, and its write count."""
-    final = _final_writes(spark, source_dir)
+    final = latest_valid_writes(spark, source_dir)
     prior = _prior_rows(spark, source_dir)
     values = [c for c in MASTER_COLUMNS if c not in MASTER_KEY]
     p = prior.select(*MASTER_KEY, F.struct(*values).alias("prior"), F.lit(True).alias("in_prior"))
@@ -148,7 +148,7 @@ def column_subset_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     master = provision_master(spark, work)
     load_prior_master(master, read_table(spark, source_dir, "material"))
     current = master.read()
-    updates = _final_writes(spark, source_dir).select(*MASTER_KEY, F.col("friendscount").alias("_new_fc"),
+    updates = latest_valid_writes(spark, source_dir).select(*MASTER_KEY, F.col("friendscount").alias("_new_fc"),
                                                       F.lit(True).alias("_written"))
     merged = current.join(updates, MASTER_KEY, "full_outer").select(
         *MASTER_KEY, "userid", "tweetusername", "countryname",

@@ -8,7 +8,7 @@ from postlane.functions.payloads import (payload_text, with_field_text, with_par
                                          with_wire_user_name)
 from postlane.operators.records import decode_messages, message_rejects, valid_writes
 from postlane.session import run_dir
-from postlane.sources.tables import _bounded_collect, read_table, topic_messages
+from postlane.sources.tables import bounded_collect, read_table, topic_messages
 
 # Variant types that map onto a plain column type when inferring a schema.
 _SCALAR_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "STRING", "BOOLEAN",
@@ -106,7 +106,7 @@ def decode_json_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
     parsed = msgs.select("partition", "offset", F.when(is_obj, tree).alias("tree"),
                          F.when(~F.coalesce(is_obj, F.lit(False)), payload_text(F.col("value")))
                          .alias("_corrupt_record"))
-    keys = sorted(r[0] for r in _bounded_collect(
+    keys = sorted(r[0] for r in bounded_collect(
         parsed.select(F.explode(F.json_object_keys(F.to_json(F.col("tree"))))).distinct(),
         "payload field names"))
     if not keys:

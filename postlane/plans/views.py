@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from postlane.operators.records import friend_threshold_rows, view_writes
 from postlane.operators.upsert import ORDER, latest_per_key, write_order
-from postlane.plans.master import _final_writes
+from postlane.plans.master import latest_valid_writes
 from postlane.schemas import FRIEND_THRESHOLD, MASTER_KEY, VIEW, VIEW_COLUMNS, VIEW_KEY
 from postlane.session import run_dir
 from postlane.sinks.keyed_table import KeyedTable
@@ -155,7 +155,7 @@ def stream_batch_view_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys where the realtime view (from the topic) and the batch view (from the
     archived master) disagree, with each side's friend count."""
     realtime = latest_per_key(view_writes(topic_messages(spark, source_dir)), VIEW_KEY)
-    final = _final_writes(spark, source_dir).drop("writes")
+    final = latest_valid_writes(spark, source_dir).drop("writes")
     material = read_table(spark, source_dir, "material")
     archived = latest_per_key(
         material.withColumn(ORDER, write_order(0)).unionByName(final.withColumn(ORDER, write_order(1))),

@@ -44,7 +44,8 @@ def topic_messages(spark: SparkSession, source_dir: str, topic: str = schemas.PO
     return read_table(spark, source_dir, "topic_messages").where(F.col("topic") == F.lit(topic))
 
 
-def _bounded_collect(df: DataFrame, what: str) -> list:
+def bounded_collect(df: DataFrame, what: str) -> list:
+    """Collect a configuration-sized result, refusing one above the row cap."""
     rows = df.limit(MAX_INLINE_CONFIG_ROWS + 1).collect()
     if len(rows) > MAX_INLINE_CONFIG_ROWS:
         raise ValueError(
@@ -59,12 +60,12 @@ def active_terms(track_terms: DataFrame) -> list:
             .select(normalize_term(F.col("term")).alias("term"))
             .where(F.col("term").isNotNull() & (F.col("term") != ""))
             .distinct())
-    return sorted(r["term"] for r in _bounded_collect(norm, "track_terms"))
+    return sorted(r["term"] for r in bounded_collect(norm, "track_terms"))
 
 
 def active_boxes(geo_boxes: DataFrame, name: str = None) -> list:
     """Active location boxes (or the one box of that name, active or not), by id."""
     df = geo_boxes.where(F.col("active")) if name is None else geo_boxes.where(F.col("name") == name)
-    rows = _bounded_collect(df.select("box_id", "name", "west", "south", "east", "north"), "geo_boxes")
+    rows = bounded_collect(df.select("box_id", "name", "west", "south", "east", "north"), "geo_boxes")
     return sorted((Box(r["box_id"], r["name"], r["west"], r["south"], r["east"], r["north"])
                    for r in rows), key=lambda b: b.box_id)

@@ -39,7 +39,7 @@ def test_ingest_publishes_matching_statuses(spark, any_dir):
 
 
 def test_ingest_counts_and_rejects(spark, sf_dir):
-    terms, boxes = streams._config(spark, sf_dir)
+    terms, boxes = streams.active_config(spark, sf_dir)
     run = streams.run_ingest(spark, f"{sf_dir}/statuses.parquet", run_dir(spark, "t-ingest"), terms, boxes)
     sts = brute.rows(sf_dir, "statuses")
     assert streams.received_count(spark, run.counts_dir).first()[0] == len(sts)
