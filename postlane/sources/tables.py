@@ -14,7 +14,8 @@ from postlane import schemas
 from postlane.functions.geo import Box
 from postlane.functions.text import normalize_term
 
-# Upper bound on configuration rows that may be inlined into expressions.
+# Upper bound on configuration-sized results (terms, boxes, topic partitions,
+# payload field names) that may be collected to the driver.
 MAX_INLINE_CONFIG_ROWS = 10_000
 
 _DECLARED = {
@@ -49,8 +50,8 @@ def bounded_collect(df: DataFrame, what: str) -> list:
     rows = df.limit(MAX_INLINE_CONFIG_ROWS + 1).collect()
     if len(rows) > MAX_INLINE_CONFIG_ROWS:
         raise ValueError(
-            f"{what} has more than {MAX_INLINE_CONFIG_ROWS} active rows; "
-            "too many to inline into a filter expression")
+            f"{what} has more than {MAX_INLINE_CONFIG_ROWS} rows; "
+            "too many to bring to the driver")
     return rows
 
 

@@ -15,6 +15,8 @@ from typing import Callable, Optional
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlane.sources.tables import bounded_collect
+
 _PROGRESS = "seq bigint, partition int, next_offset bigint"
 
 
@@ -29,7 +31,7 @@ def committed_offsets(spark: SparkSession, progress_dir: str):
         return -1, {}
     if last is None:
         return -1, {}
-    done = rows.where(F.col("seq") == F.lit(last)).collect()
+    done = bounded_collect(rows.where(F.col("seq") == F.lit(last)), "committed topic partitions")
     return int(last), {r["partition"]: r["next_offset"] for r in done}
 
 
@@ -53,8 +55,8 @@ def drain_topic(spark: SparkSession, records: DataFrame, progress_dir: str,
     number of batches applied in this call.
     """
     last_seq, committed = committed_offsets(spark, progress_dir)
-    bounds = (records.groupBy("partition")
-              .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")).collect())
+    bounds = bounded_collect(records.groupBy("partition")
+                             .agg(F.min("offset").alias("lo"), F.max("offset").alias("hi")), "topic partitions")
     if not bounds:
         return 0
     per = max(1, cap // len(bounds))
