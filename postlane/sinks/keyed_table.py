@@ -58,12 +58,13 @@ class KeyedTable:
         the stored spec.
         """
         root = root.rstrip("/")
-        spec = spark.createDataFrame([(schema.json(), list(key))], _SPEC)
+        spec = spark.range(1).select(F.lit(schema.json()).alias("columns"),
+                                     F.array(*[F.lit(k) for k in key]).alias("key"))
         spec.coalesce(1).write.mode("ignore").json(f"{root}/_spec")
         stored = spark.read.schema(_SPEC).json(f"{root}/_spec").first()
         table = cls(spark, root, StructType.fromJson(json.loads(stored["columns"])),
                     stored["key"])
-        table._start_generation(0, spark.createDataFrame([], table._write_schema()), mode="ignore")
+        table._start_generation(0, table._empty(), mode="ignore")
         return table
 
     @classmethod
@@ -75,6 +76,11 @@ class KeyedTable:
     def _write_schema(self) -> StructType:
         return StructType(list(self.schema.fields) + [StructField(ORDER, WRITE_ORDER)])
 
+    def _empty(self) -> DataFrame:
+        """No rows, in the stored layout (built in the JVM, no Python rows)."""
+        return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
+                                            for f in self._write_schema().fields])
+
     def _data_dir(self, gen: int, label: str = None) -> str:
         base = f"{self.root}/data/g{gen:06d}"
         return base if label is None else f"{base}/{label}"
@@ -82,8 +88,7 @@ class KeyedTable:
     def _start_generation(self, gen: int, base: DataFrame, mode: str = "overwrite") -> None:
         """Write a generation's base and an empty write set, then mark it complete."""
         self._conform(base).write.mode(mode).parquet(self._data_dir(gen, BASE_LABEL))
-        empty = self.spark.createDataFrame([], self._write_schema())
-        empty.write.mode(mode).parquet(self._data_dir(gen, WRITE_PREFIX + "empty"))
+        self._empty().write.mode(mode).parquet(self._data_dir(gen, WRITE_PREFIX + "empty"))
         self._mark(gen, mode="ignore" if mode == "ignore" else "errorifexists")
 
     def _mark(self, gen: int, mode: str = "errorifexists") -> None:
