@@ -172,11 +172,6 @@ def decode_post_columns(df: DataFrame, value: str = "value") -> DataFrame:
     return d.select(*kept, F.inline(F.array(decoded)))
 
 
-def _drop_scratch(d: DataFrame, keep_last: list) -> DataFrame:
-    scratch = [c for c in d.columns if c.startswith("_") and c not in keep_last]
-    return d.drop(*scratch)
-
-
 def with_wire_user_name(df: DataFrame, value: str = "value", name: str = "wire_name") -> DataFrame:
     """Adds tweetUserName as carried in the payload (JSON-decoded, apostrophes
     still doubled; the field name matches ignoring case)."""

@@ -5,8 +5,8 @@ write sets, each a parquet folder of rows carrying a write order, and a read
 resolves them to one row per key (operators.upsert).  This is the smallest
 layout that gives the semantics the jobs need:
 
-* ``_spec/``   one JSON row: columns (DDL) and key columns, written only if
-  absent, so provisioning twice leaves the table alone;
+* ``_spec/``   one JSON row: the column schema and the key columns, written
+  only if absent, so provisioning twice leaves the table alone;
 * ``data/gNNNNNN/base/`` the resolved rows a generation starts from (one per
   key, each with the write order that won);
 * ``data/gNNNNNN/w-<label>/`` write sets added to generation N; writing a
@@ -42,6 +42,8 @@ _SPEC = "columns string, key array<string>"
 
 
 class KeyedTable:
+    """Handle on one keyed table folder; the handle is the table's writer."""
+
     def __init__(self, spark: SparkSession, root: str, schema: StructType, key: list):
         self.spark = spark
         self.root = root.rstrip("/")
@@ -69,6 +71,7 @@ class KeyedTable:
 
     @classmethod
     def open(cls, spark: SparkSession, root: str) -> "KeyedTable":
+        """Handle on an existing table, following its stored spec."""
         stored = spark.read.schema(_SPEC).json(f"{root.rstrip('/')}/_spec").first()
         return cls(spark, root, StructType.fromJson(json.loads(stored["columns"])), stored["key"])
 
