@@ -59,13 +59,14 @@ def load_prior_master(master: KeyedTable, material: DataFrame) -> None:
     master.write(material.withColumn(ORDER, write_order(0)), PRIOR_LOAD)
 
 
-def archive_topic(spark: SparkSession, topic_path: str, work: str, material: DataFrame = None,
+def start_archive(spark: SparkSession, topic_path: str, work: str, material: DataFrame = None,
                   topic: str = POSTS_TOPIC, fmt: str = "parquet", options: dict = None,
-                  max_files_per_trigger: int = None, after_write=None) -> KeyedTable:
-    """Run (or resume) the archive stream from ``topic_path`` into the master under ``work``.
+                  max_files_per_trigger: int = None, after_write=None, trigger: str = None):
+    """Start (or resume) the archive stream into the master under ``work``.
 
-    The checkpoint, master and rejects all live under ``work``; running again
-    with the same ``work`` resumes from committed progress.
+    Returns (master table, running query).  With a processing-time
+    ``trigger`` the query keeps archiving until stopped; with none it stops by
+    itself once the available input is consumed.
     """
     master = provision_master(spark, work)
     if material is not None:
@@ -73,7 +74,20 @@ def archive_topic(spark: SparkSession, topic_path: str, work: str, material: Dat
     stream = topic_stream(spark, topic_path, topic, fmt, options, max_files_per_trigger)
     handler = archive_handler(master, f"{work}/{MASTER_NAMESPACE}/{MASTER_TABLE}_rejects", "archive",
                               after_write)
-    run_until_drained(start_foreach_batch(stream, handler, f"{work}/checkpoints/archive"))
+    return master, start_foreach_batch(stream, handler, f"{work}/checkpoints/archive", trigger)
+
+
+def archive_topic(spark: SparkSession, topic_path: str, work: str, material: DataFrame = None,
+                  topic: str = POSTS_TOPIC, fmt: str = "parquet", options: dict = None,
+                  max_files_per_trigger: int = None, after_write=None) -> KeyedTable:
+    """Run (or resume) the archive stream from ``topic_path`` into the master under ``work``.
+
+    The checkpoint, master and rejects all live under ``work``; running again
+    with the same ``work`` resumes from committed progress.
+    """
+    master, query = start_archive(spark, topic_path, work, material, topic, fmt, options,
+                                  max_files_per_trigger, after_write)
+    run_until_drained(query)
     return master
 
 

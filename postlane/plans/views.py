@@ -131,15 +131,28 @@ def stale_view_rows(spark: SparkSession, source_dir: str) -> DataFrame:
             .where(F.col("reason").isNotNull()))
 
 
-def realtime_view(spark: SparkSession, topic_path: str, work: str, prior: DataFrame = None,
-                  fmt: str = "parquet", options: dict = None, trigger: str = REALTIME_TRIGGER,
-                  max_files_per_trigger: int = None, after_write=None) -> KeyedTable:
-    """Run (or resume) the realtime view stream from ``topic_path`` under ``work``."""
+def start_realtime_view(spark: SparkSession, topic_path: str, work: str, prior: DataFrame = None,
+                        fmt: str = "parquet", options: dict = None, trigger: str = REALTIME_TRIGGER,
+                        max_files_per_trigger: int = None, after_write=None):
+    """Start (or resume) the realtime view stream; returns (view, running query).
+
+    For a long-running service: the query keeps consuming the topic every
+    ``trigger`` until stopped.  State lives under ``work``.
+    """
     view = view_table(spark, f"{work}/realtime_view/friendcountview", prior)
     stream = topic_stream(spark, topic_path, fmt=fmt, options=options,
                           max_files_per_trigger=max_files_per_trigger)
     handler = realtime_view_handler(view, "realtime", after_write=after_write)
-    run_until_drained(start_foreach_batch(stream, handler, f"{work}/checkpoints/realtime", trigger))
+    return view, start_foreach_batch(stream, handler, f"{work}/checkpoints/realtime", trigger)
+
+
+def realtime_view(spark: SparkSession, topic_path: str, work: str, prior: DataFrame = None,
+                  fmt: str = "parquet", options: dict = None, trigger: str = REALTIME_TRIGGER,
+                  max_files_per_trigger: int = None, after_write=None) -> KeyedTable:
+    """Run (or resume) the realtime view stream until the topic is drained, then stop."""
+    view, query = start_realtime_view(spark, topic_path, work, prior, fmt, options, trigger,
+                                      max_files_per_trigger, after_write)
+    run_until_drained(query)
     return view
 
 
