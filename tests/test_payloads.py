@@ -159,3 +159,73 @@ def test_encoding_keeps_nulls_and_field_order(spark):
                                 F.col("c"))).first()[0]
     assert out == ('{"tweetId":9007199254740993,"createdAt":null,"userId":null,'
                    '"tweetUserName":"O\'Mara \\"x\\"\\n","countryName":null,"friendsCount":null}')
+
+
+def _random_payloads(n=2000, seed=7):
+    """Invented payloads that mix valid posts with every kind of damage."""
+    import json
+    import random
+    rnd = random.Random(seed)
+    names = ["tweetId", "createdAt", "userId", "tweetUserName", "countryName", "friendsCount"]
+    ints = [0, -1, 7, 500, 501, 2**53 + 1, 2**63 - 1, -2**63, 2**63, -2**63 - 1, 10**20]
+    texts = ["O'Mara", "O''Mara", "Côte d'Ivoire", "스카이 🚀", 'say "hi"', "back\\slash", "tab\tnew\nline", "", " "]
+
+    def value():
+        kind = rnd.randrange(9)
+        if kind == 0:
+            return json.dumps(rnd.choice(ints))
+        if kind == 1:
+            return json.dumps(str(rnd.choice(ints)))
+        if kind == 2:
+            return json.dumps(rnd.choice(["+5", "007", "-0", " 5", "5 ", "1e3", "abc", ""]))
+        if kind == 3:
+            return rnd.choice(["1.5", "700.5", "1e3", "-0.0", "2E2"])
+        if kind == 4:
+            return json.dumps(rnd.choice(texts), ensure_ascii=rnd.random() < 0.5)
+        if kind == 5:
+            return "null"
+        if kind == 6:
+            return rnd.choice(["true", "false"])
+        if kind == 7:
+            return rnd.choice(['{"a":1}', "[1,2]", "[]", "{}"])
+        return json.dumps(rnd.randrange(-10**6, 10**6))
+
+    def name():
+        base = rnd.choice(names + ["lang", "extra"])
+        return rnd.choice([base, base.lower(), base.upper(), base])
+
+    out = []
+    for _ in range(n):
+        fields = [(name(), value()) for _ in range(rnd.randrange(0, 8))]
+        if rnd.random() < 0.5:
+            fields = [(f, value()) for f in names[:rnd.randrange(2, 7)]] + fields[:rnd.randrange(0, 2)]
+        sep = rnd.choice([",", ", ", " ,\n "])
+        colon = rnd.choice([":", " : "])
+        text = "{" + sep.join(json.dumps(k) + colon + v for k, v in fields) + "}"
+        damage = rnd.randrange(12)
+        if damage == 0:
+            text = text[:rnd.randrange(len(text))]
+        elif damage == 1:
+            text = "log: " + text
+        elif damage == 2:
+            text = text + rnd.choice([" x", "}", "]", " {}", ",", "\n"])
+        elif damage == 3:
+            text = rnd.choice(["", " ", "null", "[]", '"s"', "12", "{'a':1}"])
+        elif damage == 4:
+            text = "  \n" + text + " \t"
+        out.append(text.encode("utf-8"))
+    return out
+
+
+def test_random_payloads_match_brute_force(spark):
+    payloads = _random_payloads()
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, value binary").repartition(4)
+    got = {r["i"]: tuple(r[c] for c in ["tweetid", "createdat", "userid", "tweetusername", "countryname",
+                                         "friendscount", "reason"]) for r in decode_post_columns(df).collect()}
+    mismatches = [(payloads[i], got[i], brute.decode(payloads[i])) for i in range(len(payloads))
+                  if got[i] != brute.decode(payloads[i])]
+    assert not mismatches, mismatches[:5]
+    reasons = brute.multiset(g[-1] for g in got.values())
+    assert len(reasons) == 7  # every reason and valid payloads all occur
+    reports = {r["i"]: (r["parsed"], r["fields"]) for r in with_parse_report(df).collect()}
+    assert all(reports[i] == brute.parse_report(payloads[i]) for i in range(len(payloads)))
