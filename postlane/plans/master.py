@@ -21,7 +21,7 @@ MASTER_TABLE = "material"
 PRIOR_LOAD = "prior-load"
 
 
-# Reference SQL (DuckDB dialect) over the landed tables registered as views
+# Expected-result SQL (DuckDB dialect) over the landed tables registered as views
 # under their table names.  Each *_SQL text returns the rows of the job of the
 # same name; the tests run it and compare.
 

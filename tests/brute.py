@@ -1,4 +1,4 @@
-"""Brute-force reference implementations in plain Python.
+"""Brute-force implementations in plain Python.
 
 They read the parquet files with pyarrow and evaluate every rule row by row,
 independently of Spark, so the Spark jobs can be checked against them.
