@@ -229,3 +229,22 @@ def test_random_payloads_match_brute_force(spark):
     assert len(reasons) == 7  # every reason and valid payloads all occur
     reports = {r["i"]: (r["parsed"], r["fields"]) for r in with_parse_report(df).collect()}
     assert all(reports[i] == brute.parse_report(payloads[i]) for i in range(len(payloads)))
+
+
+def test_inferred_decoding_agrees_with_typed_decoding(spark, sf_dir):
+    inferred = {(r["partition"], r["offset"]): r for r in messages.decode_json_inferred(spark, sf_dir).collect()}
+    typed = messages.decode_json_typed(spark, sf_dir).collect()
+    assert len(inferred) == len(typed)
+    checked = 0
+    for t in typed:
+        row = inferred[(t["partition"], t["offset"])]
+        raw = row["_corrupt_record"]
+        if t["reason"] in ("null_payload", "malformed"):
+            continue
+        assert raw is None
+        if t["reason"] is None and row["tweetId"] is not None and row["tweetid_2"] is None:
+            assert row["tweetId"] == t["tweetid"] and row["createdAt"] == t["createdat"]
+            checked += 1
+    assert checked > 0.9 * len(typed)
+    truncated = [r for r in inferred.values() if r["_corrupt_record"] is not None]
+    assert truncated and all(r["tweetId"] is None for r in truncated)
