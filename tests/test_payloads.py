@@ -21,6 +21,8 @@ CASES = [
     ('{"tweetId":1,"createdAt":2,"friendsCount":700.5}', "bad_value"),
     ('{"tweetId":1,"createdAt":2,"friendsCount":1e3}', "bad_value"),
     ('{"tweetId":1,"createdAt":2,"friendsCount":true}', "bad_value"),
+    ('{"tweetId":-0.0,"createdAt":2}', "bad_value"),
+    ('{"tweetId":1,"createdAt":2.0}', "bad_value"),
     ('{"tweetId":1,"createdAt":2,"friendsCount":"+5"}', "bad_value"),
     ('{"tweetId":1,"createdAt":2,"friendsCount":" 5"}', "bad_value"),
     ('{"tweetId":1,"createdAt":2,"friendsCount":99999999999999999999}', "bad_value"),
@@ -70,13 +72,15 @@ def test_decoded_values_match_brute_force(decoded_cases):
 
 
 def test_big_ids_stay_exact(decoded_cases):
-    row = decoded_cases[6]
+    row = decoded_cases[[c[0] for c in CASES].index('{"friendsCount":9,"createdAt":2,"tweetId":9007199254740993}')]
     assert row["tweetid"] == 9007199254740993
     assert decoded_cases[3]["friendscount"] == 501
 
 
 def test_user_name_apostrophes_undone(decoded_cases):
-    assert decoded_cases[34]["tweetusername"].startswith("O'Mara é \"q\" \n 스카이")
+    names = [c[0] or "" for c in CASES]
+    row = decoded_cases[next(i for i, n in enumerate(names) if "Mara" in n)]
+    assert row["tweetusername"].startswith("O'Mara é \"q\" \n 스카이")
 
 
 def test_whole_topic_matches_brute_force(spark, any_dir):
