@@ -102,6 +102,23 @@ def test_custom_handler(spark, sf_dir):
     assert got == _threshold_expected(sf_dir)
 
 
+def valid_post_ids(decoded):
+    """A user handler for the test: ids of valid posts."""
+    return decoded.where(F.col("reason").isNull()).select("tweetid")
+
+
+def test_handler_named_in_configuration(spark, sf_dir):
+    spark.conf.set(streams.HANDLER_SETTING, "tests.test_streams:valid_post_ids")
+    try:
+        got = streams.custom_stream_handler(spark, sf_dir)
+    finally:
+        spark.conf.unset(streams.HANDLER_SETTING)
+    assert got.columns == ["tweetid"]
+    expected = brute.multiset(d[0] for m in brute.topic_rows(sf_dir) for d in [brute.decode(m["value"])]
+                              if d[-1] is None)
+    assert brute.multiset(r["tweetid"] for r in got.collect()) == expected
+
+
 def test_capped_replay_equals_archive(spark, sf_dir):
     got = brute.multiset(tuple(r[c] for c in COLS) for r in streams.archive_replay_capped_batches(spark, sf_dir).collect())
     assert got == brute.multiset(brute.master_after_archive(sf_dir).values())
