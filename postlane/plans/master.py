@@ -48,10 +48,15 @@ MASTER_BY_CREATED_DAY_SQL = """
 """
 
 
-def provision_master(spark: SparkSession, work: str) -> KeyedTable:
-    """Create namespace folder and keyed master table if absent."""
+def provision_master(spark: SparkSession, work: str, prior: DataFrame = None) -> KeyedTable:
+    """Create namespace folder and keyed master table if absent.
+
+    ``prior`` (the master as it stood before this load) becomes the new
+    table's starting rows, older than any message; an existing table keeps
+    its data.
+    """
     return KeyedTable.create_if_absent(spark, f"{work}/{MASTER_NAMESPACE}/{MASTER_TABLE}", MASTER,
-                                       MASTER_KEY)
+                                       MASTER_KEY, prior)
 
 
 def load_prior_master(master: KeyedTable, material: DataFrame) -> None:
@@ -68,9 +73,7 @@ def start_archive(spark: SparkSession, topic_path: str, work: str, material: Dat
     ``trigger`` the query keeps archiving until stopped; with none it stops by
     itself once the available input is consumed.
     """
-    master = provision_master(spark, work)
-    if material is not None:
-        load_prior_master(master, material)
+    master = provision_master(spark, work, material)
     stream = topic_stream(spark, topic_path, topic, fmt, options, max_files_per_trigger)
     handler = archive_handler(master, f"{work}/{MASTER_NAMESPACE}/{MASTER_TABLE}_rejects", "archive",
                               after_write)
@@ -159,8 +162,7 @@ def column_subset_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     the one being read, and returned as read back.
     """
     work = run_dir(spark, "subset-upsert")
-    master = provision_master(spark, work)
-    load_prior_master(master, read_table(spark, source_dir, "material"))
+    master = provision_master(spark, work, read_table(spark, source_dir, "material"))
     current = master.read()
     updates = latest_valid_writes(spark, source_dir).select(*MASTER_KEY, F.col("friendscount").alias("_new_fc"),
                                                       F.lit(True).alias("_written"))

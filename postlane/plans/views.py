@@ -53,11 +53,8 @@ STALE_VIEW_ROWS_SQL = """
 
 
 def view_table(spark: SparkSession, root: str, prior: DataFrame = None) -> KeyedTable:
-    """Create a friend-count view table, loading its prior state if given."""
-    view = KeyedTable.create_if_absent(spark, root, VIEW, VIEW_KEY)
-    if prior is not None:
-        view.write(prior.withColumn(ORDER, write_order(0)), "prior-state")
-    return view
+    """Create a friend-count view table (if absent) starting from its prior state."""
+    return KeyedTable.create_if_absent(spark, root, VIEW, VIEW_KEY, prior)
 
 
 def master_view_rows(master: DataFrame, threshold: int = FRIEND_THRESHOLD) -> DataFrame:

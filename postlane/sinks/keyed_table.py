@@ -53,11 +53,17 @@ class KeyedTable:
 
     # -- provisioning -----------------------------------------------------
     @classmethod
-    def create_if_absent(cls, spark: SparkSession, root: str, schema: StructType, key: list) -> "KeyedTable":
-        """Create the table (spec and an empty first generation) unless it exists.
-
-        An existing table keeps its spec and data; the returned handle follows
-        the stored spec.
+    def create_if_absent(cls, spark: SparkSession, root: str, schema: StructType, key: list,
+                         initial: DataFrame = None) -> "KeyedTable":
+        """Create the table unless it exists, starting from ``initial`` rows.
+
+        ``initial`` (the table as it stood before, e.g. an earlier load) is
+        resolved to one row per key once and becomes the first generation's
+        base, older than any later write; reads then only resolve what is
+        written afterwards.  An existing table keeps its spec and data and
+        ignores ``initial``; the returned handle follows the stored spec.  The
+        first generation counts as existing only once its marker is written,
+        so a creation that failed half way is redone.
         """
         root = root.rstrip("/")
         spec = spark.range(1).select(F.lit(schema.json()).alias("columns"),
@@ -66,7 +72,13 @@ class KeyedTable:
         stored = spark.read.schema(_SPEC).json(f"{root}/_spec").first()
         table = cls(spark, root, StructType.fromJson(json.loads(stored["columns"])),
                     stored["key"])
-        table._start_generation(0, table._empty(), mode="ignore")
+        if not table._has_generation():
+            if initial is None:
+                base = table._empty()
+            else:
+                rows = initial.withColumn(ORDER, write_order(0)) if ORDER not in initial.columns else initial
+                base = latest_with_order(table._conform(rows), table.key)
+            table._start_generation(0, base)
         return table
 
     @classmethod
@@ -88,11 +100,20 @@ class KeyedTable:
         base = f"{self.root}/data/g{gen:06d}"
         return base if label is None else f"{base}/{label}"
 
-    def _start_generation(self, gen: int, base: DataFrame, mode: str = "overwrite") -> None:
+    def _start_generation(self, gen: int, base: DataFrame) -> None:
         """Write a generation's base and an empty write set, then mark it complete."""
-        self._conform(base).write.mode(mode).parquet(self._data_dir(gen, BASE_LABEL))
-        self._empty().write.mode(mode).parquet(self._data_dir(gen, WRITE_PREFIX + "empty"))
-        self._mark(gen, mode="ignore" if mode == "ignore" else "errorifexists")
+        self._conform(base).write.mode("overwrite").parquet(self._data_dir(gen, BASE_LABEL))
+        self._empty().write.mode("overwrite").parquet(self._data_dir(gen, WRITE_PREFIX + "empty"))
+        self._mark(gen, mode="overwrite")
+
+    def _has_generation(self) -> bool:
+        try:
+            self.generation(refresh=True)
+        except Exception as err:
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return False
+            raise
+        return self._gen is not None
 
     def _mark(self, gen: int, mode: str = "errorifexists") -> None:
         marker = self.spark.sql(f"SELECT * FROM VALUES ({int(gen)}) AS marker(gen)")
@@ -104,7 +125,7 @@ class KeyedTable:
         if self._gen is None or refresh:
             gens = (self.spark.read.schema("gen int").option("recursiveFileLookup", "true")
                     .json(f"{self.root}/_gens").agg(F.max("gen")).first()[0])
-            self._gen = int(gens)
+            self._gen = None if gens is None else int(gens)
         return self._gen
 
     # -- writes -----------------------------------------------------------
