@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,9 +25,9 @@ from postlane.llm.common import documents, text_of
 #: How byte-level vocabularies of this kind split a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-#: Words whose tokens a task remembers, and the characters of texts that it takes in between two verifications.
-REMEMBERED = 1_000_000
-CHARS = 1 << 21
+#: New words after which those that weren't met since the last time are forgotten, and the characters of texts that it takes in between two verifications.
+REMEMBERED = 250_000
+CHARS = 1 << 20
 ID_BITS = 32
 ID_MASK = (1 << ID_BITS) - 1
 NO_RULE = 1 << 62
@@ -62,6 +63,7 @@ class BytePairs:
         for token in self.ids:
             self.reach[token[:2]] = max(len(token), self.reach.get(token[:2], 1))
         self.known = {t: np.uint32(i).astype("<u4").tobytes() for t, i in self.specials.items()}
+        self.older: dict[str, bytes] = {}
         # Sorted codes of pairs (and single tokens, paired with `size`) seen so far, and whether they stand.
         self.codes, self.stands, self.size = np.empty(0, np.int64), np.empty(0, bool), size
 
@@ -123,6 +125,16 @@ class BytePairs:
             return WORDS.findall(text)
         return [w for part in self.special.split(text) for w in ([part] if part in self.specials else WORDS.findall(part))]
 
+    def recall(self, words: set[str]) -> None:
+        """Makes the tokens of these words known; keeps memory bounded by dropping words long unseen."""
+        if len(self.known) > REMEMBERED:
+            self.older, self.known = self.known, {t: self.known[t] for t in self.specials}
+        missing = words.difference(self.known)
+        met = missing.intersection(self.older)
+        self.known.update((w, self.older[w]) for w in met)
+        if new := list(missing.difference(met)):
+            self.learn(new)
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         out, at = [], 0
@@ -132,11 +144,7 @@ class BytePairs:
                 split.append(self.split(texts[at]))
                 chars += len(texts[at])
                 at += 1
-            if new := set().union(*split).difference(self.known):
-                if len(self.known) + len(new) > REMEMBERED:
-                    self.known = {t: self.known[t] for t in self.specials}
-                    new = set().union(*split).difference(self.known)
-                self.learn(list(new))
+            self.recall(set().union(*split))
             out += [b"".join(map(self.known.__getitem__, words)) for words in split]
         return out
 
@@ -145,12 +153,18 @@ class BytePairs:
         return b"".join(map(self.pieces.__getitem__, np.frombuffer(ids, "<u4").tolist())).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def shared_pairs(vocabulary: str) -> BytePairs:
+    """One encoder for all tasks that a Python worker runs in turn."""
+    return BytePairs(vocabulary)
+
+
 def encoded(text: Column, vocabulary: str) -> Column:
     """Token ids of a text column as little-endian unsigned 32-bit integers; null counts as empty."""
 
     @F.pandas_udf("binary")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs = BytePairs(vocabulary)
+        pairs = shared_pairs(vocabulary)
         for texts in batches:
             yield pd.Series(pairs.encode(texts.tolist()), dtype=object)
 
@@ -162,7 +176,7 @@ def decoded(ids: Column, vocabulary: str) -> Column:
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs = BytePairs(vocabulary)
+        pairs = shared_pairs(vocabulary)
         for ids_ in batches:
             yield pd.Series([pairs.decode(i) for i in ids_], dtype=object)
 
