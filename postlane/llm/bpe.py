@@ -15,18 +15,20 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from postlane.llm.common import documents, text_of
+from postlane.llm.common import documents
 
 #: How byte-level vocabularies of this kind split a text into words.
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                       r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 #: New words after which those that weren't met since the last time are forgotten, and the characters of texts that it takes in between two verifications.
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 CHARS = 1 << 20
 ID_BITS = 32
 ID_MASK = (1 << ID_BITS) - 1
@@ -159,28 +161,32 @@ def shared_pairs(vocabulary: str) -> BytePairs:
     return BytePairs(vocabulary)
 
 
-def encoded(text: Column, vocabulary: str) -> Column:
-    """Token ids of a text column as little-endian unsigned 32-bit integers; null counts as empty."""
+def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
+    """The batch in runs of rows whose texts have about CHARS bytes together."""
+    sizes = np.asarray(pc.fill_null(pc.binary_length(batch.column(batch.schema.get_field_index(column))), 0))
+    starts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // CHARS, prepend=-1))
+    for a, b in zip(starts, [*starts[1:], len(sizes)]):
+        yield batch.slice(a, b - a)
 
-    @F.pandas_udf("binary")
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pairs = shared_pairs(vocabulary)
-        for texts in batches:
-            yield pd.Series(pairs.encode(texts.tolist()), dtype=object)
-
-    return encode(text_of(text))
 
+def tokenize(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
+    """Adds token_ids (little-endian unsigned 32-bit integers) and the decoded_text that they stand for.
 
-def decoded(ids: Column, vocabulary: str) -> Column:
-    """The text of token ids as `encoded` gives them."""
+    Keeps every row; columns of these two names are replaced.  Null texts count as empty and
+    have no tokens.
+    """
+    kept = [f for f in docs.schema.fields if f.name not in ("token_ids", "decoded_text")]
+    schema = T.StructType([*kept, T.StructField("token_ids", T.BinaryType()), T.StructField("decoded_text", T.StringType())])
 
-    @F.pandas_udf("string")
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs = shared_pairs(vocabulary)
-        for ids_ in batches:
-            yield pd.Series([pairs.decode(i) for i in ids_], dtype=object)
+        for part in (part for batch in batches for part in slices(batch, text_col)):
+            texts = part.column(part.schema.get_field_index(text_col)).to_pylist()
+            ids = pairs.encode([t or "" for t in texts])
+            yield pa.RecordBatch.from_arrays(
+                [*part.columns, pa.array(ids, pa.binary()), pa.array(map(pairs.decode, ids), pa.string())], schema.names)
 
-    return decode(ids)
+    return docs.select(*[F.col(f"`{f.name}`") for f in kept]).mapInArrow(encode, schema)
 
 
 def read_vocabulary(path: str) -> str:
@@ -189,15 +195,6 @@ def read_vocabulary(path: str) -> str:
         return file.read()
 
 
-def tokenize(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFrame:
-    """Adds token_ids (binary) and decoded_text to the rows; columns of these names are replaced.
-
-    Keeps every row.  Null texts count as empty and have no tokens.
-    """
-    return docs.withColumn("token_ids", encoded(F.col(text_col), vocabulary)).withColumn(
-        "decoded_text", decoded(F.col("token_ids"), vocabulary))
-
-
 def tokenized_documents(docs: DataFrame, vocabulary_path: str) -> DataFrame:
     """For every document: number of tokens, and digests of its token ids and of the text decoded from them."""
     return tokenize(docs.select("doc_id", "text"), read_vocabulary(vocabulary_path)).select(

@@ -38,7 +38,7 @@ FIT_CHARS = 4_000
 BATCH = 256
 RATE = 0.2
 #: Distinct words whose sums a task remembers.
-REMEMBERED = 400_000
+REMEMBERED = 100_000
 
 
 def subwords(word: str) -> np.ndarray:
@@ -166,7 +166,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                  label_col: str = "toxic") -> Toxicity:
     """Trains on at most about TRAIN_TEXTS labelled texts of each class, drawn by a hash of their ids.
 
-    The sample is joined to the texts in Spark; only it reaches the driver.
+    The bounded sample of labels is sent to where the texts are; only its texts reach the driver.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).filter("id IS NOT NULL AND label IN (0, 1)")
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
@@ -175,7 +175,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     sample = known.filter(F.when(F.col("label") == 1, drawn < int(space * min(1, TRAIN_TEXTS / max(1, counts.get(1, 0)))))
                           .otherwise(drawn < int(space * min(1, TRAIN_TEXTS / max(1, counts.get(0, 0))))))
     rows = (docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-            .filter(F.char_length("text") <= TRAIN_CHARS).join(sample, "id").orderBy("id", "text", "label").toPandas())
+            .filter(F.char_length("text") <= TRAIN_CHARS).join(F.broadcast(sample), "id").orderBy("id", "text", "label").toPandas())
     return train(rows["text"].tolist(), rows["label"].astype(int).tolist()) if len(rows) else \
         Toxicity(np.zeros(BUCKETS), 0.0, 1.0, -2.0)
 
