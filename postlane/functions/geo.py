@@ -25,7 +25,7 @@ def _lon_segments(west, east):
     """A longitude interval as one or two non-wrapping segments."""
     if west <= east:
         return [(west, east)]
-    return [(west, 180.0), (-180.0, east)]
+    return [(west, float("inf")), (float("-inf"), east)]
 
 
 def point_in_box(lon: Column, lat: Column, box: Box) -> Column:

@@ -16,9 +16,6 @@ TEXT_FIELDS = ["tweetUserName", "countryName"]
 DECODED_COLUMNS = [f.lower() for f in POST_FIELDS] + ["reason"]
 
 # JSON white space, trimmed before looking at the first and last character.
-_JSON_BLANKS = " \t\n\r"
-# A complete JSON number or literal (a top-level value that is not a container or string).
-_SCALAR = r"^(-?(0|[1-9][0-9]*)(\.[0-9]+)?([eE][+-]?[0-9]+)?|true|false|null)$"
 SHAPE_COLUMNS = ["_txt", "_tree", "_map", "_keys", "_wf"]
 
 
@@ -38,39 +35,31 @@ def encode_post(tweet_id, created_at, user_id, user_name, country, friends) -> C
     return F.to_json(record, {"ignoreNullFields": "false"})
 
 
-def with_json_shape(df: DataFrame, value: str, keys_in_document_order: bool = True) -> DataFrame:
+def with_json_shape(df: DataFrame, value: str) -> DataFrame:
     """Adds structural facts about the JSON text of ``value``, all null-safe.
 
-    _txt: the payload text.  _tree: the parsed value as a VARIANT (null when a
-    name repeats exactly).  _map: the tree's top-level fields when it is an
-    object.  _keys: top-level field names of an object, null for anything
-    else; in document order with case and repeats kept, or, when
-    ``keys_in_document_order`` is false, taken from the parsed tree when there
-    is one (saving a parse) and from the text only when a repeated name left
-    no tree.  _wf: exactly one JSON value with only white space around it; an
-    object may repeat a field name.
-
-    ``try_parse_json`` and ``json_object_keys`` stop after the first value, so
-    a second parse of the text wrapped in brackets must find exactly one array
-    element, and the trimmed text must end with the closer of the character it
-    starts with; together these reject trailing text and stray closers.
+    _txt: the payload text.  _tree: the parsed value as a VARIANT.  _map: the
+    tree's top-level fields when it is an object; of a repeated name the last
+    value counts.  _keys: top-level field names of an object in document order,
+    case and repeats kept; null for anything else.  _wf: exactly one JSON value
+    with only white space around it.
+
+    The parsers stop after the first value.  The text is therefore also read as
+    the first of two array elements, the second being the text's own digest:
+    only one complete value leaves the digest in second place.  Objects may
+    repeat a name at any depth, which the session setting
+    ``spark.sql.variant.allowDuplicateKeys``, switched on here, lets the parser
+    accept.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     d = df.withColumn("_txt", payload_text(F.col(value)))
     d = d.withColumn("_tree", F.try_parse_json("_txt"))
     d = d.withColumn("_map", F.try_variant_get("_tree", "$", "map<string,variant>"))
-    if keys_in_document_order:
-        keys = F.json_object_keys("_txt")
-    else:
-        keys = F.when(F.col("_tree").isNull(), F.json_object_keys("_txt")).otherwise(F.map_keys("_map"))
-    d = d.withColumn("_keys", keys)
-    trimmed = F.btrim(F.col("_txt"), F.lit(_JSON_BLANKS))
-    first, last = F.substring(trimmed, 1, 1), F.substring(trimmed, -1, 1)
-    closed = (((first == "{") & (last == "}")) | ((first == "[") & (last == "]"))
-              | ((first == '"') & (last == '"') & (F.length(trimmed) >= 2))
-              | trimmed.rlike(_SCALAR))
-    single = F.json_array_length(F.concat(F.lit("["), F.col("_txt"), F.lit("]"))) == 1
-    exact_dup = F.coalesce(F.size(F.array_distinct("_keys")) < F.size("_keys"), F.lit(False))
-    return d.withColumn("_wf", F.coalesce(single & closed & (F.col("_tree").isNotNull() | exact_dup), F.lit(False)))
+    d = d.withColumn("_keys", F.json_object_keys("_txt"))
+    mark = F.md5("_txt")
+    pair = F.concat(F.lit("["), F.col("_txt"), F.lit(',"'), mark, F.lit('"]'))
+    single = (F.json_array_length(pair) == 2) & (F.get_json_object(pair, "$[1]") == mark)
+    return d.withColumn("_wf", F.coalesce(single & F.col("_tree").isNotNull(), F.lit(False)))
 
 
 # Joins field names while lower-casing them all at once; it cannot occur in
@@ -94,7 +83,7 @@ def _field_value(fields: Column, names: Column, lower_keys: Column, lower_name:
 
 def _numeric_ok(v: Column, kind: Column) -> Column:
     s = F.try_variant_get(v, "$", "string")
-    digits = s.rlike(r"^-?[0-9]+$")
+    digits = s.rlike(r"\A-?[0-9]+\z")
     return (v.isNull() | kind.isin("BIGINT", "VOID")
             | ((kind == "STRING") & digits & s.try_cast("bigint").isNotNull()))
 
@@ -129,7 +118,7 @@ def decode_post_columns(df: DataFrame, value: str = "value") -> DataFrame:
     small.
     """
     known = F.array(*[F.lit(f.lower()) for f in POST_FIELDS])
-    d = with_json_shape(df, value, keys_in_document_order=False)
+    d = with_json_shape(df, value)
     d = d.withColumn("_lkeys", lower_names(F.col("_keys")))
     d = d.withColumns({f"_v{i}": _field_value(F.col("_map"), F.col("_keys"), F.col("_lkeys"), f.lower())
                        for i, f in enumerate(POST_FIELDS)})
@@ -175,7 +164,7 @@ def decode_post_columns(df: DataFrame, value: str = "value") -> DataFrame:
 def with_wire_user_name(df: DataFrame, value: str = "value", name: str = "wire_name") -> DataFrame:
     """Adds tweetUserName as carried in the payload (JSON-decoded, apostrophes
     still doubled; the field name matches ignoring case)."""
-    d = with_json_shape(df, value, keys_in_document_order=False)
+    d = with_json_shape(df, value)
     v = _field_value(F.col("_map"), F.col("_keys"), lower_names(F.col("_keys")), "tweetusername")
     return d.withColumn(name, F.try_variant_get(v, "$", "string")).drop(*SHAPE_COLUMNS)
 
@@ -187,16 +176,17 @@ def with_field_text(df: DataFrame, field: str, value: str = "value", name: str =
     The field name matches exactly, case included; if it repeats, the first
     occurrence counts.
     """
-    d = with_json_shape(df, value, keys_in_document_order=False)
+    d = with_json_shape(df, value)
     d = d.withColumn("_fv", F.col("_map")[F.lit(field)])
     d = d.withColumn("_fk", F.schema_of_variant("_fv"))
     present = F.coalesce(F.col("_wf") & F.array_contains("_keys", F.lit(field)), F.lit(False))
     from_tree = (F.when(F.col("_fk") == "VOID", F.lit(None).cast("string"))
                  .when(F.col("_fk") == "STRING", F.try_variant_get("_fv", "$", "string"))
                  .otherwise(F.to_json("_fv")))
-    # A repeated field name leaves no parsed tree; fall back to path extraction.
+    # The tree keeps the last value of a repeated name; path extraction finds the first.
+    repeats = F.size(F.array_distinct("_keys")) < F.size("_keys")
     text = (F.when(~present, F.lit(""))
-            .when(F.col("_tree").isNotNull(), from_tree)
+            .when(~repeats, from_tree)
             .otherwise(F.get_json_object("_txt", "$." + field)))
     return d.withColumn(name, text).drop(*SHAPE_COLUMNS, "_fv", "_fk")
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from postlane.functions.text import millis_to_date
 from postlane.operators.records import (decode_messages, friend_threshold_rows as _threshold,
                                         master_to_posts, post_messages)
-from postlane.operators.upsert import ORDER, write_order
+from postlane.operators.upsert import ORDER, latest_with_order, write_order
 from postlane.schemas import MASTER, MASTER_COLUMNS, MASTER_KEY, POSTS_TOPIC, TOPIC_RECORD
 from postlane.session import run_dir
 from postlane.sinks.keyed_table import KeyedTable
@@ -130,7 +130,7 @@ def latest_valid_writes(spark, source_dir):
     return (valid.groupBy(*MASTER_KEY)
             .agg(F.count(F.lit(1)).alias("writes"),
                  F.max(F.struct(order.alias("o"), F.struct(*values).alias("v"))).alias("last"))
-            .select(*MASTER_KEY, "writes", *[F.col(f"last.v.{c}").alias(c) for c in values]))
+            .select(*MASTER_KEY, "writes", *[F.col(f"last.v.{c}").alias(c) for c in values], F.col("last.o").alias(ORDER)))
 
 
 def _prior_rows(spark, source_dir):
@@ -163,13 +163,13 @@ def column_subset_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     work = run_dir(spark, "subset-upsert")
     master = provision_master(spark, work, read_table(spark, source_dir, "material"))
-    current = master.read()
+    current = latest_with_order(master.writes(), MASTER_KEY)
     updates = latest_valid_writes(spark, source_dir).select(*MASTER_KEY, F.col("friendscount").alias("_new_fc"),
-                                                      F.lit(True).alias("_written"))
+                                                            F.lit(True).alias("_written"), F.col(ORDER).alias("_new_order"))
     merged = current.join(updates, MASTER_KEY, "full_outer").select(
         *MASTER_KEY, "userid", "tweetusername", "countryname",
         F.when(F.col("_written").isNotNull(), F.col("_new_fc")).otherwise(F.col("friendscount"))
-        .alias("friendscount"))
+        .alias("friendscount"), F.greatest(ORDER, "_new_order").alias(ORDER))
     master.replace(merged)
     return master.read()
 
@@ -193,10 +193,10 @@ def master_by_created_day(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     out = f"{run_dir(spark, 'master-by-day')}/material"
     material = read_table(spark, source_dir, "material")
-    (material.withColumn("created_day", millis_to_date(F.col("createdat")))
-     .repartitionByRange("created_day", "tweetid")
+    dated = material.withColumn("created_day", millis_to_date(F.col("createdat")))
+    (dated.repartitionByRange("created_day", "tweetid")
      .write.mode("overwrite").partitionBy("created_day").parquet(out))
-    return spark.read.parquet(out).select(*MASTER_COLUMNS, "created_day")
+    return spark.read.schema(dated.schema).parquet(out).select(*MASTER_COLUMNS, "created_day")
 
 
 def republish_master_to_topic(spark: SparkSession, source_dir: str) -> DataFrame:

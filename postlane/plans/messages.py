@@ -4,7 +4,7 @@ topic bookkeeping."""
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlane.functions.payloads import (payload_text, with_field_text, with_parse_report,
+from postlane.functions.payloads import (payload_text, with_field_text, with_json_shape, with_parse_report,
                                          with_wire_user_name)
 from postlane.operators.records import decode_messages, message_rejects, valid_writes
 from postlane.session import run_dir
@@ -101,13 +101,12 @@ def decode_json_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
     object keep their text in ``_corrupt_record``.
     """
     msgs = topic_messages(spark, source_dir)
-    tree = F.try_parse_json(payload_text(F.col("value")))
-    is_obj = F.json_object_keys(payload_text(F.col("value"))).isNotNull() & tree.isNotNull()
-    parsed = msgs.select("partition", "offset", F.when(is_obj, tree).alias("tree"),
-                         F.when(~F.coalesce(is_obj, F.lit(False)), payload_text(F.col("value")))
-                         .alias("_corrupt_record"))
+    is_obj = F.col("_wf") & F.col("_keys").isNotNull()
+    parsed = with_json_shape(msgs, "value").select(
+        "partition", "offset", F.when(is_obj, F.col("_tree")).alias("tree"), F.when(is_obj, F.col("_keys")).alias("keys"),
+        F.when(~is_obj, F.col("_txt")).alias("_corrupt_record"))
     keys = sorted(r[0] for r in bounded_collect(
-        parsed.select(F.explode(F.json_object_keys(F.to_json(F.col("tree"))))).distinct(),
+        parsed.select(F.explode("keys")).distinct(),
         "payload field names"))
     if not keys:
         return parsed.select("partition", "offset", "_corrupt_record")

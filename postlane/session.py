@@ -2,8 +2,8 @@
 
 Stream checkpoints and written tables must live on storage every executor and
 a restarted driver can reach.  The cluster names that folder in
-``spark.checkpoint.dir``; jobs read it from the session.  Only when it is unset
-(a laptop or a test) is a fresh local folder made and registered.
+``spark.checkpoint.dir``; jobs read it from the session.  Only a local session
+that leaves it unset (a laptop or a test) gets a fresh local folder.
 """
 
 import tempfile
@@ -13,9 +13,11 @@ from pyspark.sql import SparkSession
 
 
 def state_root(spark: SparkSession) -> str:
-    """The shared state folder of this session, registering a local one if unset."""
+    """The shared state folder of this session; a local session may leave it unset."""
     sc = spark.sparkContext
     root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="postlane-state-")
         sc.setCheckpointDir(root)

@@ -7,37 +7,30 @@ layout that gives the semantics the jobs need:
 
 * ``_spec/``   one JSON row: the column schema and the key columns, written
   only if absent, so provisioning twice leaves the table alone;
-* ``data/gNNNNNN/base/`` the resolved rows a generation starts from (one per
+* ``writes/label=<label>/`` write sets; writing a label again overwrites it, so
+  a replayed micro-batch or refresh never adds rows;
+* ``bases/gNNNNNN/`` the resolved rows that generation N starts from (one per
   key, each with the write order that won);
-* ``data/gNNNNNN/w-<label>/`` write sets added to generation N; writing a
-  label again overwrites it, so a replayed micro-batch or refresh never adds
-  rows;
-* ``_gens/gNNNNNN/`` a marker written after generation N is complete.
-
-Readers use the newest marked generation.  A rebuild or compaction writes the
-next generation next to the current one and marks it only when done, so
-readers of the old generation are not disturbed.
-
-A read resolves only what changed since the base: while the write sets hold
-few rows (checked from parquet metadata), their keys are broadcast, base rows
-with other keys pass through without a shuffle, and just the touched keys are
-resolved.  Larger write sets fall back to resolving everything with one
-shuffle on the key; compaction brings a table back to the cheap case.
+* ``_gens/gNNNNNN/`` a marker written after a base is complete, naming the write
+  sets that it takes the place of.
+
+A read resolves the newest marked base together with every write set that it
+doesn't name.  A write set that another handle adds while a rebuild or
+compaction runs is therefore kept, and readers of the old base aren't disturbed.
 """
 
 import json
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from postlane.operators.upsert import ORDER, latest_per_key, latest_with_order, write_order
 from postlane.schemas import WRITE_ORDER
 
-BASE_LABEL = "base"
-WRITE_PREFIX = "w-"
-# Write-set rows up to which touched keys are broadcast on read.
-MAX_BROADCAST_WRITES = 2_000_000
+LABEL = "label"
+NO_WRITES = "none"
 _SPEC = "columns string, key array<string>"
 
 
@@ -49,7 +42,6 @@ class KeyedTable:
         self.root = root.rstrip("/")
         self.schema = schema
         self.key = list(key)
-        self._gen = None
 
     # -- provisioning -----------------------------------------------------
     @classmethod
@@ -78,7 +70,8 @@ class KeyedTable:
             else:
                 rows = initial.withColumn(ORDER, write_order(0)) if ORDER not in initial.columns else initial
                 base = latest_with_order(table._conform(rows), table.key)
-            table._start_generation(0, base)
+            table._conform(table._empty()).write.mode("overwrite").parquet(table._write_dir(NO_WRITES))
+            table._start_generation(0, base, [])
         return table
 
     @classmethod
@@ -96,86 +89,94 @@ class KeyedTable:
         return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
                                             for f in self._write_schema().fields])
 
-    def _data_dir(self, gen: int, label: str = None) -> str:
-        base = f"{self.root}/data/g{gen:06d}"
-        return base if label is None else f"{base}/{label}"
+    def _base_dir(self, gen: int) -> str:
+        return f"{self.root}/bases/g{gen:06d}"
+
+    def _write_dir(self, label: str) -> str:
+        if not re.fullmatch(r"[\w.-]+", label):
+            raise ValueError(f"a label has letters, digits, dots, dashes and underscores only: {label!r}")
+        return f"{self.root}/writes/{LABEL}={label}"
+
+    def _start_generation(self, gen: int, base: DataFrame, folded: list) -> None:
+        """Write a generation's base, then mark it complete."""
+        self._conform(base).write.mode("overwrite").parquet(self._base_dir(gen))
+        marker = self.spark.range(1).select(F.lit(gen).alias("gen"), F.array(*map(F.lit, folded)).cast("array<string>")
+                                            .alias("folded"))
+        marker.coalesce(1).write.mode("errorifexists" if gen else "overwrite").json(f"{self.root}/_gens/g{gen:06d}")
 
-    def _start_generation(self, gen: int, base: DataFrame) -> None:
-        """Write a generation's base and an empty write set, then mark it complete."""
-        self._conform(base).write.mode("overwrite").parquet(self._data_dir(gen, BASE_LABEL))
-        self._empty().write.mode("overwrite").parquet(self._data_dir(gen, WRITE_PREFIX + "empty"))
-        self._mark(gen, mode="overwrite")
+    def _markers(self) -> DataFrame:
+        return (self.spark.read.schema("gen int, folded array<string>").option("recursiveFileLookup", "true")
+                .json(f"{self.root}/_gens"))
 
     def _has_generation(self) -> bool:
         try:
-            self.generation(refresh=True)
+            return self._markers().first() is not None
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
                 return False
             raise
-        return self._gen is not None
 
-    def _mark(self, gen: int, mode: str = "errorifexists") -> None:
-        marker = self.spark.sql(f"SELECT * FROM VALUES ({int(gen)}) AS marker(gen)")
-        marker.coalesce(1).write.mode(mode).json(f"{self.root}/_gens/g{gen:06d}")
-
-    def generation(self, refresh: bool = False) -> int:
-        """Newest complete generation (remembered by this handle, which is the
-        table's only writer while a job runs)."""
-        if self._gen is None or refresh:
-            gens = (self.spark.read.schema("gen int").option("recursiveFileLookup", "true")
-                    .json(f"{self.root}/_gens").agg(F.max("gen")).first()[0])
-            self._gen = None if gens is None else int(gens)
-        return self._gen
+    def generation(self) -> int:
+        """The newest complete generation."""
+        return self._markers().agg(F.max("gen")).first()[0]
 
     # -- writes -----------------------------------------------------------
     def _conform(self, rows: DataFrame) -> DataFrame:
-        cols = [F.col(f.name).cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType)
-                for f in self.schema.fields]
-        names = [f.name for f in self.schema.fields]
-        return rows.select(*[c.alias(n) for c, n in zip(cols, names)], F.col(ORDER).cast(WRITE_ORDER).alias(ORDER))
+        """Rows in the stored layout; a null key fails the write."""
+        def column(f):
+            value = F.col(f.name).cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType)
+            if f.name in self.key:
+                value = F.coalesce(value, F.raise_error(F.lit(f"{f.name} is a key and can't be null")).cast(f.dataType))
+            return value.alias(f.name)
+        return rows.select(*map(column, self.schema.fields), F.col(ORDER).cast(WRITE_ORDER).alias(ORDER))
 
     def write(self, rows: DataFrame, label: str) -> None:
-        """Upsert whole rows as write set ``label`` of the current generation.
+        """Upsert whole rows as write set ``label``.
 
         ``rows`` carries the table columns (absent ones are written as null)
         and an ``_order`` column; writing the same label again replaces it.
         """
-        self._conform(rows).write.mode("overwrite").parquet(
-            self._data_dir(self.generation(), WRITE_PREFIX + label))
+        self._conform(rows).write.mode("overwrite").parquet(self._write_dir(label))
+
+    def _labels(self) -> list:
+        return [r[0] for r in self._read_sets().select(LABEL).distinct().collect()]
 
     def replace(self, rows: DataFrame, tier: int = 0) -> int:
         """Make ``rows`` (one per key) the whole table as a new generation.
 
         Rows that carry an ``_order`` column keep it, so later writes are
         still compared with the order that won; rows without one get the
-        load ``tier`` (older than any message).
+        load ``tier`` (older than any message).  Write sets present when this
+        starts are replaced, later ones stay.
         """
-        gen = self.generation(refresh=True) + 1
-        resolved = rows if ORDER in rows.columns else rows.withColumn(ORDER, write_order(tier))
-        self._start_generation(gen, resolved)
-        self._gen = gen
+        gen, folded = self.generation() + 1, self._labels()
+        self._start_generation(gen, rows if ORDER in rows.columns else rows.withColumn(ORDER, write_order(tier)), folded)
         return gen
 
     def compact(self) -> int:
-        """Fold every write set into one base of a new generation, keeping each
-        key's winning write order."""
-        return self.replace(latest_with_order(self.writes(), self.key))
+        """Fold the present write sets into the base of a new generation, keeping
+        each key's winning write order."""
+        gen, folded = self.generation(), self._labels()
+        present = self.base(gen).unionByName(self.write_sets(gen, folded))
+        self._start_generation(gen + 1, latest_with_order(present, self.key), folded)
+        return gen + 1
 
     # -- reads ------------------------------------------------------------
-    def _read_sets(self, path: str) -> DataFrame:
-        return (self.spark.read.schema(self._write_schema()).option("recursiveFileLookup", "true")
-                .parquet(path))
+    def _read_sets(self) -> DataFrame:
+        schema = StructType([*self._write_schema().fields, StructField(LABEL, StringType())])
+        return self.spark.read.schema(schema).parquet(f"{self.root}/writes")
 
     def base(self, gen: int = None) -> DataFrame:
         """The resolved rows a generation starts from, with their write order."""
         gen = self.generation() if gen is None else gen
-        return self._read_sets(self._data_dir(gen, BASE_LABEL))
+        return self.spark.read.schema(self._write_schema()).parquet(self._base_dir(gen))
 
-    def write_sets(self, gen: int = None) -> DataFrame:
-        """Rows written to a generation after its base, unresolved."""
+    def write_sets(self, gen: int = None, labels: list = None) -> DataFrame:
+        """Rows of the write sets (or of those named) that a generation's base doesn't hold, unresolved."""
         gen = self.generation() if gen is None else gen
-        return self._read_sets(self._data_dir(gen, WRITE_PREFIX + "*"))
+        folded = self._markers().where(F.col("gen") == gen).first()["folded"]
+        sets = self._read_sets().where(~F.col(LABEL).isin(folded))
+        return (sets if labels is None else sets.where(F.col(LABEL).isin(labels))).drop(LABEL)
 
     def writes(self, gen: int = None) -> DataFrame:
         """Every stored row of a generation (base and write sets) with its order."""
@@ -184,15 +185,4 @@ class KeyedTable:
 
     def read(self, gen: int = None) -> DataFrame:
         """The table: one row per key, the latest write's whole row."""
-        gen = self.generation() if gen is None else gen
-        base, written = self.base(gen), self.write_sets(gen)
-        pending = written.count()
-        if pending == 0:
-            return base.drop(ORDER)
-        if pending > MAX_BROADCAST_WRITES:
-            return latest_per_key(base.unionByName(written), self.key)
-        touched = F.broadcast(written.select(*self.key).distinct())
-        untouched = base.join(touched, self.key, "left_anti")
-        contested = base.join(touched, self.key, "left_semi")
-        resolved = latest_per_key(contested.unionByName(written), self.key)
-        return untouched.drop(ORDER).unionByName(resolved)
+        return latest_per_key(self.writes(gen), self.key)

@@ -41,6 +41,11 @@ CASES = [
     ('log: {"tweetId":1,"createdAt":2}', "malformed"),
     ('{"tweetId":1,"createdAt":2} trailing', "malformed"),
     ('{"tweetId":1,"createdAt":2}}', "malformed"),
+    ('{"tweetId":1,"createdAt":2}] {}', "malformed"),
+    ('{"tweetId":1,"createdAt":2}],[{"tweetId":3}', "malformed"),
+    ('{"tweetId":1,"createdAt":2}]}', "malformed"),
+    ('{"tweetId":1,"createdAt":2,"friendsCount":"700\\n"}', "bad_value"),
+    ('{"tweetId":1,"createdAt":2,"countryName":[{"a":1,"a":2}]}', "bad_value"),
     ('{"tweetId":1,"createdAt":2}{"tweetId":3}', "malformed"),
     ("{'tweetId':1,'createdAt':2}", "malformed"),
     ('[{"tweetId":1,"createdAt":2}]', "malformed"),
