@@ -38,14 +38,18 @@ FIT_CHARS = 4_000
 BATCH = 256
 RATE = 0.2
 #: Distinct words whose sums a task remembers.
-REMEMBERED = 100_000
+REMEMBERED = 250_000
 
 
-def subwords(word: str) -> np.ndarray:
-    """Buckets of the character n-grams of a word with its edges marked, and of the whole word."""
+def subwords(word: str) -> list[int]:
+    """Buckets of the character n-grams of a word with its edges marked; of all of it when it is shorter."""
     marked = f"<{word.lower().strip(EDGES)}>"
-    grams = [marked[i: i + n] for n in GRAMS for i in range(len(marked) - n + 1)] or [marked]
-    return np.fromiter((zlib.crc32(g.encode("utf-8", "replace")) % BUCKETS for g in grams), np.int32, len(grams))
+    if marked.isascii():
+        marked, bucket = marked.encode(), zlib.crc32
+    else:
+        bucket = lambda gram: zlib.crc32(gram.encode("utf-8", "replace"))
+    size = len(marked)
+    return [bucket(marked[i: i + n]) % BUCKETS for n in GRAMS for i in range(size - n + 1)] or [bucket(marked) % BUCKETS]
 
 
 def passages(n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -65,9 +69,11 @@ class Toxicity:
 
     def words(self, words: list[str], known: dict[str, tuple[float, int]]) -> np.ndarray:
         """Sum and number of the subwords of each word, as two columns."""
-        for w in set(words).difference(known):
-            grams = subwords(w)
-            known[w] = (float(self.pull[grams].sum()), len(grams))
+        if new := list(set(words).difference(known)):
+            grams = [subwords(w) for w in new]
+            sizes = [len(g) for g in grams]
+            sums = np.add.reduceat(self.pull[[b for g in grams for b in g]], np.cumsum([0, *sizes[:-1]]))
+            known.update(zip(new, zip(sums.tolist(), sizes)))
         return np.array([known[w] for w in words]).reshape(-1, 2)
 
     def margin(self, text: str, known: dict[str, tuple[float, int]]) -> float:
@@ -133,7 +139,7 @@ def train(texts: list[str], toxic: list[int], seed: int = 5) -> Toxicity:
     for i in np.flatnonzero(~back):
         words = [spelt(w) for w in WORD.findall(texts[i])]
         for at in range(0, len(words), PASSAGE):
-            grams.append(np.concatenate(words[at: at + PASSAGE]))
+            grams.append(np.array([b for w in words[at: at + PASSAGE] for b in w], np.int32))
             sizes.append(len(grams[-1]))
             doc.append(i)
     doc, sizes, grams = np.array(doc), np.array(sizes), np.concatenate(grams)
