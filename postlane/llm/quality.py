@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from postlane.llm.common import WORD, documents, text_of, words_of, written
 
-SYMBOLS = "#*$%&|<>"
+SYMBOL = "[#*$%&|<>]"
+#: A word without a letter or digit.
+BARE_WORD = r"(?<![^\x20\x09-\x0D])[^\p{L}\p{N}\x20\x09-\x0D]++(?![^\x20\x09-\x0D])"
 WINDOW = 3
 #: Low bits of a packed window that hold its place in the text.
 PLACE_BITS = 28
@@ -43,14 +45,15 @@ def text_statistics(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     numbers = F.slice(F.sequence(F.lit(0), windows), 1, windows)
     packed = F.sort_array(F.transform(numbers, lambda i: F.shiftleft(F.xxhash64(*word(i)), PLACE_BITS).bitwiseOR(
         i.cast("long"))))
-    symbols = F.char_length("text") - F.char_length(F.translate("text", SYMBOLS, ""))
+    # Patterns counted in the whole text cost far less than functions run on each word.
+    number = lambda pattern: F.regexp_count("text", F.lit(pattern)).cast("long")
     rows = _step(
         rows, "id", "words", packed=packed, n_words=F.size("words").cast("long"),
-        word_chars=F.char_length(F.array_join("words", "")).cast("long"), n_symbols=symbols.cast("long"),
+        word_chars=F.char_length("text") - number(r"[\x20\x09-\x0D]"), n_symbols=number(SYMBOL),
         n_lines=F.size("lines").cast("long"),
         n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
         n_ended_lines=F.size(F.filter("lines", lambda x: x.rlike(r"[.!?][\x20\x09-\x0D]*\z"))).cast("long"),
-        n_bare_words=F.size(F.filter("words", lambda w: ~w.rlike(r"[\p{L}\p{N}]"))).cast("long"))
+        n_bare_words=number(BARE_WORD))
     counts = ["n_words", "word_chars", "n_symbols", "n_lines", "n_dup_lines", "n_ended_lines", "n_bare_words"]
 
     # Windows that repeat are neighbours once sorted; the part of the hash that fits beside
@@ -96,21 +99,23 @@ def votes() -> dict[str, Column]:
 def fit_votes(patterns: DataFrame, rules: list[str]) -> Column:
     """EM over vote patterns and their counts; gives the log-odds of a document being good.
 
-    Starts from the majority of the votes.  Each round is one small aggregation.
+    Starts from the majority of the votes.  Each round is one small aggregation: a row per
+    rule and vote, with the documents that cast it, weighed by how good and how bad they seem.
     """
     odds = sum((F.col(r) for r in rules), F.lit(0.5))
+    ballots = F.explode(F.array(*[F.struct(F.lit(r).alias("rule"), F.col(r).alias("vote")) for r in rules]))
+    patterns = patterns.coalesce(1)  # at most one row per combination of votes: no round needs a shuffle
     for _ in range(ROUNDS):
-        good = 1 / (1 + F.exp(-odds))
-        sums = {"all_1": F.sum(F.col("rows") * good), "all_0": F.sum(F.col("rows") * (1 - good))}
+        good = F.col("rows") / (1 + F.exp(-odds))
+        sums = patterns.select("rows", good.alias("good"), ballots.alias("ballot")).groupBy("ballot").agg(
+            F.sum("good").alias("good"), F.sum(F.col("rows") - F.col("good")).alias("bad"))
+        found = {tuple(r["ballot"]): (r["good"], r["bad"]) for r in sums.collect()}
+        n = {(r, v): found.get((r, v), (0.0, 0.0)) for r in rules for v in (-1, 0, 1)}
+        every = [sum(n[rules[0], v][k] for v in (-1, 0, 1)) for k in (0, 1)]
+        ratio = lambda pair, least: log((pair[0] + least) / (pair[1] + least))
+        odds = F.lit(ratio(every, SMOOTHING))
         for r in rules:
-            for v in (-1, 0, 1):
-                held = F.col("rows") * (F.col(r) == v).cast("int")
-                sums |= {f"{r}_{v}_1": F.sum(held * good), f"{r}_{v}_0": F.sum(held * (1 - good))}
-        n = {k: v or 0.0 for k, v in patterns.agg(*[c.alias(k) for k, c in sums.items()]).first().asDict().items()}
-        ratio = lambda k, least: log((n[f"{k}_1"] + least) / (n[f"{k}_0"] + least))
-        odds = F.lit(ratio("all", SMOOTHING))
-        for r in rules:
-            weight = {v: ratio(f"{r}_{v}", SMOOTHING) - ratio("all", 3 * SMOOTHING) for v in (-1, 0, 1)}
+            weight = {v: ratio(n[r, v], SMOOTHING) - ratio(every, 3 * SMOOTHING) for v in (-1, 0, 1)}
             odds = odds + (F.when(F.col(r) == 1, max(weight[1], LEAST_WEIGHT))
                            .when(F.col(r) == -1, min(weight[-1], -LEAST_WEIGHT)).otherwise(weight[0]))
     return odds
