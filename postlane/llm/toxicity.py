@@ -10,10 +10,7 @@ all passages of toxic texts as examples and then keeps those that it finds toxic
 from __future__ import annotations
 
 import re
-import zlib
-from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -26,6 +23,8 @@ WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDGES = ".,;:!?\"'()[]*#%&$|<>"
 GRAMS = range(3, 6)
 BUCKETS = 1 << 18
+#: Multipliers that hash the characters of an n-gram to a bucket, and the bits left out of it.
+STEP, SPREAD, SHIFT = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15), np.uint64(64 - 18)
 SIZE = 4
 #: Words in a passage; passages overlap by half.
 PASSAGE = 8
@@ -37,19 +36,30 @@ FIT_CHARS = 4_000
 #: Passages of a training step, and its size.
 BATCH = 256
 RATE = 0.2
-#: Distinct words whose sums a task remembers.
-REMEMBERED = 250_000
+#: Words of a text that are spelt at a time, which bounds the memory of very long texts.
+SPELT = 1 << 16
 
 
-def subwords(word: str) -> list[int]:
-    """Buckets of the character n-grams of a word with its edges marked; of all of it when it is shorter."""
-    marked = f"<{word.lower().strip(EDGES)}>"
-    if marked.isascii():
-        marked, bucket = marked.encode(), zlib.crc32
-    else:
-        bucket = lambda gram: zlib.crc32(gram.encode("utf-8", "replace"))
-    size = len(marked)
-    return [bucket(marked[i: i + n]) % BUCKETS for n in GRAMS for i in range(size - n + 1)] or [bucket(marked) % BUCKETS]
+def subwords(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of the character n-grams of the words, edges marked, and the place of each one's word in the list.
+
+    A word of marks alone has one bucket of its own.
+    """
+    marked = [f"<{w.strip(EDGES)}>" for w in words]
+    sizes = np.fromiter(map(len, marked), np.int64, len(marked))
+    owner = np.repeat(np.arange(len(marked)), sizes)
+    codes = np.frombuffer("".join(marked).lower().encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    if len(codes) != len(owner):  # a few letters become two in lower case
+        codes = np.frombuffer("".join(marked).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    bare = np.flatnonzero(sizes == 2)
+    buckets, owners, hashed = [np.zeros(len(bare), np.int64)], [bare], codes
+    for n in range(2, GRAMS.stop):
+        hashed = hashed[:-1] * STEP + codes[n - 1:]
+        if n in GRAMS:
+            within = owner[: len(hashed)] == owner[n - 1:]
+            buckets.append((hashed[within] * SPREAD >> SHIFT).astype(np.int64))
+            owners.append(owner[: len(hashed)][within])
+    return np.concatenate(buckets), np.concatenate(owners)
 
 
 def passages(n_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -67,16 +77,17 @@ class Toxicity:
     slope: float
     shift: float
 
-    def words(self, words: list[str], known: dict[str, tuple[float, int]]) -> np.ndarray:
+    def words(self, words: list[str]) -> np.ndarray:
         """Sum and number of the subwords of each word, as two columns."""
-        if new := list(set(words).difference(known)):
-            grams = [subwords(w) for w in new]
-            sizes = [len(g) for g in grams]
-            sums = np.add.reduceat(self.pull[[b for g in grams for b in g]], np.cumsum([0, *sizes[:-1]]))
-            known.update(zip(new, zip(sums.tolist(), sizes)))
-        return np.array([known[w] for w in words]).reshape(-1, 2)
-
-    def margin(self, text: str, known: dict[str, tuple[float, int]]) -> float:
+        found = [np.zeros((0, 2))]
+        for at in range(0, len(words), SPELT):
+            part = words[at: at + SPELT]
+            buckets, owner = subwords(part)
+            found.append(np.stack((np.bincount(owner, self.pull[buckets], len(part)),
+                                   np.bincount(owner, minlength=len(part))), axis=1))
+        return np.concatenate(found)
+
+    def margin(self, text: str) -> float:
         """By how much the softmax finds the worst passage toxic rather than not.
 
         A word that repeats the one before it adds nothing, so repetition is no sign of toxicity.
@@ -86,12 +97,12 @@ class Toxicity:
             return self.bias + min(float(self.pull.min()), 0.0)
         starts, ends = passages(len(words))
         new = np.array([a != b for a, b in zip(words, [None, *words])])
-        sums = np.concatenate((np.zeros((1, 2)), np.cumsum(self.words(words, known) * new[:, None], axis=0)))
+        sums = np.concatenate((np.zeros((1, 2)), np.cumsum(self.words(words) * new[:, None], axis=0)))
         pull, count = (sums[ends] - sums[starts]).T
         return float((pull / np.maximum(count, 1)).max()) + self.bias
 
-    def score(self, text: str, known: dict[str, tuple[float, int]]) -> float:
-        return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(text, known) + self.shift, -30, 30))))
+    def score(self, text: str) -> float:
+        return float(1 / (1 + np.exp(-np.clip(self.slope * self.margin(text) + self.shift, -30, 30))))
 
 
 def _fit_passages(grams: np.ndarray, owner: np.ndarray, target: np.ndarray, weight: np.ndarray, vectors: np.ndarray,
@@ -125,6 +136,12 @@ def _fit_passages(grams: np.ndarray, owner: np.ndarray, target: np.ndarray, weig
             softmax -= RATE * turn / np.sqrt(turned)
 
 
+def unlearnt(labels: np.ndarray) -> Toxicity:
+    """The model for labels that show only one class: every text scores the share of toxic ones."""
+    share = (labels.sum() + 0.5) / (len(labels) + 1)
+    return Toxicity(np.zeros(BUCKETS), 0.0, 1.0, float(np.log(share / (1 - share))))
+
+
 def train(texts: list[str], toxic: list[int], seed: int = 5) -> Toxicity:
     """Fits vectors and softmax on labelled texts, and sets the scale of scores on texts held back from that.
 
@@ -132,16 +149,15 @@ def train(texts: list[str], toxic: list[int], seed: int = 5) -> Toxicity:
     """
     labels, rng = np.array(toxic, np.int64), np.random.default_rng(seed)
     back = np.array([i % 5 == 0 or len(t) > FIT_CHARS for i, t in enumerate(texts)], bool)
-    if not (labels[~back] == 1).any() or not (labels[~back] == 0).any():
-        share = (labels.sum() + 0.5) / (len(labels) + 1)
-        return Toxicity(np.zeros(BUCKETS), 0.0, 1.0, float(np.log(share / (1 - share))))
-    grams, sizes, doc, spelt = [], [], [], cache(subwords)
+    grams, sizes, doc = [], [], []
     for i in np.flatnonzero(~back):
-        words = [spelt(w) for w in WORD.findall(texts[i])]
-        for at in range(0, len(words), PASSAGE):
-            grams.append(np.array([b for w in words[at: at + PASSAGE] for b in w], np.int32))
-            sizes.append(len(grams[-1]))
-            doc.append(i)
+        if words := WORD.findall(texts[i]):
+            buckets, owner = subwords(words)
+            grams.append(buckets[np.argsort(owner, kind="stable")].astype(np.int32))
+            sizes.extend(np.bincount(owner // PASSAGE))
+            doc.extend([i] * (len(sizes) - len(doc)))
+    if not {0, 1} <= set(labels[doc].tolist()):
+        return unlearnt(labels)
     doc, sizes, grams = np.array(doc), np.array(sizes), np.concatenate(grams)
     owner, starts = np.repeat(np.arange(len(doc), dtype=np.int32), sizes), np.concatenate(([0], np.cumsum(sizes)[:-1]))
     first = np.flatnonzero(np.diff(doc, prepend=-1))
@@ -155,8 +171,7 @@ def train(texts: list[str], toxic: list[int], seed: int = 5) -> Toxicity:
         worst = np.repeat(np.maximum.reduceat(margin, first), np.diff(np.append(first, len(doc))))
         target = ((labels[doc] == 1) & ((margin > 0) | (margin == worst))).astype(np.int64)
     model = Toxicity(vectors @ (softmax[:SIZE, 1] - softmax[:SIZE, 0]), float(softmax[SIZE, 1] - softmax[SIZE, 0]), 1, 0)
-    known: dict[str, tuple[float, int]] = {}
-    margins = np.array([model.margin(texts[i], known) for i in np.flatnonzero(back)])
+    margins = np.array([model.margin(texts[i]) for i in np.flatnonzero(back)])
     clean, bad = np.sort(margins[labels[back] == 0]), np.sort(margins[labels[back] == 1])
     if len(clean) and len(bad):
         cuts = np.unique(margins)
@@ -190,15 +205,8 @@ def toxicity_of(text: Column, model: Toxicity) -> Column:
     """Probability that a text is toxic; null counts as empty."""
 
     @F.pandas_udf("double")
-    def score(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        known: dict[str, tuple[float, int]] = {}
-        for texts in batches:
-            found = []
-            for t in texts:
-                found.append(model.score(t or "", known))
-                if len(known) > REMEMBERED:
-                    known.clear()
-            yield pd.Series(found, dtype="float64")
+    def score(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.score(t or "") for t in texts], dtype="float64")
 
     return score(text)
 

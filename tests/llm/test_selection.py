@@ -126,7 +126,7 @@ def test_toxicity_finds_unseen_spellings(spark, docs, no_docs):
     texts = [text(["er", "ing", "o", "y", ""] if i % 2 else None) for i in range(1500)]
     model = toxicity.train(texts, [i % 2 for i in range(1500)])
     fresh = [text(["est", "ish", "ed"] if i % 2 else None) for i in range(100)]
-    assert sum((model.score(t, {}) >= 0.5) == (i % 2 == 1) for i, t in enumerate(fresh)) >= 90
+    assert sum((model.score(t) >= 0.5) == (i % 2 == 1) for i, t in enumerate(fresh)) >= 90
     scores = docs.select(toxicity.toxicity_of(docs["text"], model).alias("score")).collect()
     assert all(0 <= r.score <= 1 and not math.isnan(r.score) for r in scores)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
