@@ -2,6 +2,8 @@
 
 import json
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from postlane import schemas
@@ -135,14 +137,14 @@ def test_replay_batches_respect_cap_and_resume(spark, sf_dir):
             raise RuntimeError("stop for the test")
 
     records = topic_messages(spark, sf_dir)
-    try:
+    with pytest.raises(StreamingQueryException):
         streams.archive_replay(spark, records, work, cap=100, after_write=stop_at)
-    except RuntimeError:
-        pass
     table = streams.archive_replay(spark, records, work, cap=100, after_write=stop_at)
     assert seen.count(3) == 2 and seen == sorted(seen)
     sizes = spark.read.parquet(f"{work}/staged/decoded_topic")
     assert sizes.count() == len(brute.topic_rows(sf_dir))
+    files = [r["count"] for r in sizes.groupBy(F.input_file_name()).count().collect()]
+    assert max(files) <= 100 and len(set(seen)) == len(files)
     writes = table.writes().groupBy(F.col("_order.tier")).count().collect()
     assert all(r["count"] > 0 for r in writes)
     rejects = spark.read.parquet(f"{work}/master_dataset/material_rejects")
@@ -153,6 +155,19 @@ def test_replay_batches_respect_cap_and_resume(spark, sf_dir):
     assert got == expected
 
 
+def test_replay_cap_holds_for_many_partitions_without_offsets(spark):
+    # Made-up messages: one in each of 150 partitions, none with an offset.
+    records = spark.range(150).select(
+        F.lit(None).cast("binary").alias("key"),
+        F.format_string('{"tweetId":%d,"createdAt":1,"userId":2,"tweetUserName":"a","countryName":"b","friendsCount":3}', "id")
+        .cast("binary").alias("value"), F.lit(schemas.POSTS_TOPIC).alias("topic"), F.col("id").cast("int").alias("partition"),
+        F.lit(None).cast("bigint").alias("offset"), F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    work, batches = run_dir(spark, "t-replay-many"), []
+    table = streams.archive_replay(spark, records.coalesce(1), work, cap=60, after_write=batches.append)
+    assert batches == [0, 1, 2]
+    assert sorted(r["tweetid"] for r in table.read().collect()) == list(range(150))
+
+
 def test_statuses_to_master(spark, sf_dir):
     writes = [((r["tweetid"], r["createdat"]), (0,), tuple(r[c] for c in COLS)) for r in brute.rows(sf_dir, "material")]
     for s in brute.published(sf_dir):
