@@ -58,8 +58,8 @@ def box_overlaps_box(place_box: Column, box: Box) -> Column:
     lon_ok = None
     for lo, hi in _lon_segments(box.west, box.east):
         plain = _segment_overlap(w, e, lo, hi)
-        wrapped = _segment_overlap(w, F.lit(180.0), lo, hi) | _segment_overlap(
-            F.lit(-180.0), e, lo, hi)
+        wrapped = _segment_overlap(w, F.lit(float("inf")), lo, hi) | _segment_overlap(
+            F.lit(float("-inf")), e, lo, hi)
         seg = F.when(place_plain, plain).otherwise(wrapped)
         lon_ok = seg if lon_ok is None else (lon_ok | seg)
     return F.coalesce(lat_ok & lon_ok, F.lit(False))

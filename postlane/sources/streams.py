@@ -37,15 +37,16 @@ def topic_stream(spark: SparkSession, path: str = None, topic: str = schemas.POS
                  max_offsets_per_trigger: int = None) -> DataFrame:
     """Records of one topic as a stream, from the earliest available position.
 
-    For Kafka, ``options`` carries the connection settings and
+    For Kafka, ``options`` carries the connection settings, may name another
+    ``startingOffsets``, and
     ``max_offsets_per_trigger`` caps a micro-batch.  For a topic folder, the
     files are read with the Kafka record schema and ``max_files_per_trigger``
     caps a micro-batch.
     """
     options = dict(options or {})
     if fmt == "kafka":
-        reader = (spark.readStream.format("kafka").options(**options)
-                  .option("subscribe", topic).option("startingOffsets", "earliest"))
+        reader = (spark.readStream.format("kafka").option("startingOffsets", "earliest")
+                  .options(**options).option("subscribe", topic))
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
         return reader.load()
