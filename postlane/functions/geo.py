@@ -21,58 +21,42 @@ class Box:
     north: float
 
 
-def _lon_segments(west, east):
-    """A longitude interval as one or two non-wrapping segments."""
-    if west <= east:
-        return [(west, east)]
-    return [(west, float("inf")), (float("-inf"), east)]
+def _edges(box) -> list:
+    """West, south, east and north of a Box, or of a struct column with its fields."""
+    return [F.lit(getattr(box, c)) for c in ("west", "south", "east", "north")]
 
 
-def point_in_box(lon: Column, lat: Column, box: Box) -> Column:
+def point_in_box(lon: Column, lat: Column, box: Box | Column) -> Column:
     """True when the point lies in the box, false otherwise (never null)."""
-    if box.south > box.north:
-        return F.lit(False)
-    in_lat = lat.between(F.lit(box.south), F.lit(box.north))
-    in_lon = None
-    for lo, hi in _lon_segments(box.west, box.east):
-        seg = lon.between(F.lit(lo), F.lit(hi))
-        in_lon = seg if in_lon is None else (in_lon | seg)
-    return F.coalesce(in_lat & in_lon, F.lit(False))
-
-
-def _segment_overlap(a_lo: Column, a_hi: Column, b_lo: float, b_hi: float) -> Column:
-    return (a_lo <= F.lit(b_hi)) & (F.lit(b_lo) <= a_hi)
+    west, south, east, north = _edges(box)
+    in_lon = F.when(west <= east, lon.between(west, east)).otherwise((lon >= west) | (lon <= east))
+    return F.coalesce((south <= north) & lat.between(south, north) & in_lon, F.lit(False))
 
 
-def box_overlaps_box(place_box: Column, box: Box) -> Column:
+def box_overlaps_box(place_box: Column, box: Box | Column) -> Column:
     """True when a place's box overlaps the box, touching edges included.
 
-    Both boxes may wrap across the 180th meridian; each is split into
-    non-wrapping longitude segments and any overlapping pair counts.
+    Two plain boxes overlap when each starts before the other ends.  If one of
+    them wraps across the 180th meridian, either of these is enough; two
+    wrapping boxes always share the meridian itself.
     """
-    if box.south > box.north:
-        return F.lit(False)
+    west, south, east, north = _edges(box)
     w, s, e, n = (place_box[c] for c in ("west", "south", "east", "north"))
-    lat_ok = (s <= F.lit(box.north)) & (n >= F.lit(box.south))
-    place_plain = w <= e
-    lon_ok = None
-    for lo, hi in _lon_segments(box.west, box.east):
-        plain = _segment_overlap(w, e, lo, hi)
-        wrapped = _segment_overlap(w, F.lit(float("inf")), lo, hi) | _segment_overlap(
-            F.lit(float("-inf")), e, lo, hi)
-        seg = F.when(place_plain, plain).otherwise(wrapped)
-        lon_ok = seg if lon_ok is None else (lon_ok | seg)
-    return F.coalesce(lat_ok & lon_ok, F.lit(False))
-
-
-def located_in_box(geo: Column, place: Column, box: Box) -> Column:
+    in_lat = (south <= north) & (s <= north) & (n >= south)
+    one_wraps = (w <= east) | (west <= e)
+    in_lon = (F.when(w <= e, F.when(west <= east, (w <= east) & (west <= e)).otherwise(one_wraps))
+              .otherwise(F.when(west <= east, one_wraps).otherwise(F.lit(True))))
+    return F.coalesce(in_lat & in_lon, F.lit(False))
+
+
+def located_in_box(geo: Column, place: Column, box: Box | Column) -> Column:
     """The exact point decides when present; otherwise the place's box."""
     by_point = point_in_box(geo["lon"], geo["lat"], box)
     by_place = box_overlaps_box(place["box"], box)
     return F.when(geo.isNotNull(), by_point).when(place.isNotNull(), by_place).otherwise(F.lit(False))
 
 
-def match_via(geo: Column, place: Column, box: Box) -> Column:
+def match_via(geo: Column, place: Column, box: Box | Column) -> Column:
     """'point' or 'place' for a match, null for none."""
     return (F.when(geo.isNotNull(), F.when(point_in_box(geo["lon"], geo["lat"], box), F.lit("point")))
             .when(place.isNotNull(), F.when(box_overlaps_box(place["box"], box), F.lit("place"))))

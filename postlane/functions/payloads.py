@@ -101,7 +101,7 @@ def _missing(v: Column, kind: Column) -> Column:
     return v.isNull() | (kind == "VOID")
 
 
-def decode_post_columns(df: DataFrame, value: str = "value") -> DataFrame:
+def decode_post_columns(df: DataFrame, value: str = "value", extra_fields: bool = False) -> DataFrame:
     """Decode the payload column ``value`` against the master schema.
 
     Adds the six master columns and ``reason``.  A payload is valid when it is
@@ -111,7 +111,8 @@ def decode_post_columns(df: DataFrame, value: str = "value") -> DataFrame:
     text fields are null or strings.  Absent fields are null.  Ids stay exact
     above 2^53.  The user name has its doubled apostrophes undone.  Invalid
     payloads carry null columns and the first failing reason: null_payload,
-    malformed, duplicate_field, unknown_field, missing_key or bad_value.
+    malformed, duplicate_field, unknown_field, missing_key or bad_value.  With
+    ``extra_fields`` other fields are left out instead of making a payload invalid.
 
     The work is staged over a few projections so that the parsed tree and each
     field's value are computed once per row and the generated code stays
@@ -135,7 +136,7 @@ def decode_post_columns(df: DataFrame, value: str = "value") -> DataFrame:
     reason = (F.when(txt.isNull() | (txt == ""), F.lit("null_payload"))
               .when(~F.col("_wf") | F.col("_keys").isNull(), F.lit("malformed"))
               .when(F.size(F.array_distinct("_lkeys")) < F.size("_lkeys"), F.lit("duplicate_field"))
-              .when(F.size(F.array_except("_lkeys", known)) > 0, F.lit("unknown_field"))
+              .when(F.lit(not extra_fields) & (F.size(F.array_except("_lkeys", known)) > 0), F.lit("unknown_field"))
               .when(missing, F.lit("missing_key"))
               .when(~values_ok, F.lit("bad_value")))
     d = d.withColumn("reason", reason)

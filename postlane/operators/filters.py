@@ -4,6 +4,9 @@ Every operator here is a per-row expression, so it runs unchanged on a batch
 DataFrame or on a streaming one, and fuses into the scan's codegen stage.
 """
 
+import json
+from dataclasses import asdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,17 @@ from postlane.functions.geo import Box, located_in_box, match_via
 from postlane.functions.text import word_tokens
 
 MISSING_PLACE = "missing_place"
+_BOXES = "array<struct<box_id bigint, west double, south double, east double, north double>>"
+
+
+def _terms_array(terms: list) -> Column:
+    """The terms as one constant, however many there are."""
+    return F.from_json(F.lit(json.dumps(sorted(set(terms)))), "array<string>")
+
+
+def _boxes_array(boxes: list) -> Column:
+    """The boxes as one constant, however many there are."""
+    return F.from_json(F.lit(json.dumps([asdict(b) for b in boxes])), _BOXES)
 
 
 def matched_terms(text: Column, terms: list) -> Column:
@@ -19,35 +33,22 @@ def matched_terms(text: Column, terms: list) -> Column:
     ``terms`` are already normalised (see sources.tables.active_terms).  Null
     text gives an empty array.
     """
-    if not terms:
-        return F.array().cast("array<string>")
     tokens = F.coalesce(word_tokens(text), F.array().cast("array<string>"))
-    wanted = F.array(*[F.lit(t) for t in sorted(set(terms))])
-    return F.array_sort(F.array_intersect(wanted, tokens))
+    return F.array_sort(F.array_intersect(_terms_array(terms), tokens))
 
 
 def matches_any_term(text: Column, terms: list) -> Column:
-    if not terms:
-        return F.lit(False)
-    tokens = word_tokens(text)
-    wanted = F.array(*[F.lit(t) for t in sorted(set(terms))])
-    return F.coalesce(F.arrays_overlap(tokens, wanted), F.lit(False))
+    return F.coalesce(F.arrays_overlap(word_tokens(text), _terms_array(terms)), F.lit(False))
 
 
 def matched_boxes(geo: Column, place: Column, boxes: list) -> Column:
     """Ids of the boxes a status lies in (point first, else place box)."""
-    if not boxes:
-        return F.array().cast("array<bigint>")
-    hits = [F.when(located_in_box(geo, place, b), F.lit(b.box_id).cast("bigint")) for b in boxes]
-    # array_except drops the nulls without a lambda, keeping code generation.
-    return F.array_except(F.array(*hits), F.array(F.lit(None).cast("bigint")))
+    hits = F.filter(_boxes_array(boxes), lambda b: located_in_box(geo, place, b))
+    return F.transform(hits, lambda b: b["box_id"])
 
 
 def in_any_box(geo: Column, place: Column, boxes: list) -> Column:
-    cond = F.lit(False)
-    for b in boxes:
-        cond = cond | located_in_box(geo, place, b)
-    return cond
+    return F.exists(_boxes_array(boxes), lambda b: located_in_box(geo, place, b))
 
 
 def filter_tracked_terms(statuses: DataFrame, terms: list) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from postlane.functions.payloads import decode_post_columns, encode_post, payload_text
 from postlane.functions.text import epoch_millis, escape_apostrophes, message_key
-from postlane.operators.upsert import ORDER, latest_with_order, write_order
+from postlane.operators.upsert import ORDER, write_order
 from postlane.schemas import FRIEND_THRESHOLD, MASTER_COLUMNS, POST_FIELDS, VIEW_COLUMNS
 
 
@@ -77,11 +77,11 @@ def view_write_rows(messages: DataFrame, threshold: int = FRIEND_THRESHOLD) -> D
     friendscount) writes ordered by (timestamp, partition, offset); payloads at
     or below it write nothing.  A view key never has a null user id.
     """
-    return (valid_writes(messages)
-            .where(F.col("userid").isNotNull() & (F.col("friendscount") > F.lit(threshold)))
-            .select(*VIEW_COLUMNS, write_order(1, "timestamp", "partition", "offset").alias(ORDER)))
+    return view_rows_written(valid_writes(messages), threshold)
 
 
-def view_writes(messages: DataFrame, threshold: int = FRIEND_THRESHOLD) -> DataFrame:
-    """The latest view write per (userid, createdat)."""
-    return latest_with_order(view_write_rows(messages, threshold), ["userid", "createdat"])
+def view_rows_written(writes: DataFrame, threshold: int = FRIEND_THRESHOLD) -> DataFrame:
+    """The same for payloads that are decoded already (see valid_writes)."""
+    return (writes
+            .where(F.col("userid").isNotNull() & (F.col("friendscount") > F.lit(threshold)))
+            .select(*VIEW_COLUMNS, write_order(1, "timestamp", "partition", "offset").alias(ORDER)))

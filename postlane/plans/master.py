@@ -66,9 +66,12 @@ def load_prior_master(master: KeyedTable, material: DataFrame) -> None:
 
 def start_archive(spark: SparkSession, topic_path: str, work: str, material: DataFrame = None,
                   topic: str = POSTS_TOPIC, fmt: str = "parquet", options: dict = None,
-                  max_files_per_trigger: int = None, after_write=None, trigger: str = None):
+                  max_files_per_trigger: int = None, after_write=None, trigger: str = None,
+                  withdrawn: DataFrame = None):
     """Start (or resume) the archive stream into the master under ``work``.
 
+    Posts whose ``tweetid`` is among the ``withdrawn`` ones aren't loaded.
+
     Returns (master table, running query).  With a processing-time
     ``trigger`` the query keeps archiving until stopped; with none it stops by
     itself once the available input is consumed.
@@ -76,20 +79,20 @@ def start_archive(spark: SparkSession, topic_path: str, work: str, material: Dat
     master = provision_master(spark, work, material)
     stream = topic_stream(spark, topic_path, topic, fmt, options, max_files_per_trigger)
     handler = archive_handler(master, f"{work}/{MASTER_NAMESPACE}/{MASTER_TABLE}_rejects", "archive",
-                              after_write)
+                              after_write, withdrawn)
     return master, start_foreach_batch(stream, handler, f"{work}/checkpoints/archive", trigger)
 
 
 def archive_topic(spark: SparkSession, topic_path: str, work: str, material: DataFrame = None,
                   topic: str = POSTS_TOPIC, fmt: str = "parquet", options: dict = None,
-                  max_files_per_trigger: int = None, after_write=None) -> KeyedTable:
+                  max_files_per_trigger: int = None, after_write=None, withdrawn: DataFrame = None) -> KeyedTable:
     """Run (or resume) the archive stream from ``topic_path`` into the master under ``work``.
 
     The checkpoint, master and rejects all live under ``work``; running again
     with the same ``work`` resumes from committed progress.
     """
     master, query = start_archive(spark, topic_path, work, material, topic, fmt, options,
-                                  max_files_per_trigger, after_write)
+                                  max_files_per_trigger, after_write, withdrawn=withdrawn)
     run_until_drained(query)
     return master
 
@@ -121,6 +124,13 @@ def latest_friendcount_per_user(spark: SparkSession, source_dir: str) -> DataFra
     return latest.select("userid", "m.createdat", "m.friendscount")
 
 
+def master_writes(writes: DataFrame, material: DataFrame) -> DataFrame:
+    """All writes of the master with their order: the rows from before, then the topic's valid ones."""
+    order = write_order(1, "timestamp", "partition", "offset")
+    return material.select(*MASTER_COLUMNS, write_order(0).alias(ORDER)).unionByName(
+        writes.select(*MASTER_COLUMNS, order.alias(ORDER)))
+
+
 def latest_valid_writes(spark, source_dir):
     """Latest valid write per master key with its write count."""
     decoded = decode_messages(topic_messages(spark, source_dir), "partition", "offset", "timestamp")

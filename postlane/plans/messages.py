@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from postlane.functions.payloads import (payload_text, with_field_text, with_json_shape, with_parse_report,
                                          with_wire_user_name)
+from postlane.functions.text import epoch_millis, millis_to_date
 from postlane.operators.records import decode_messages, message_rejects, valid_writes
 from postlane.session import run_dir
-from postlane.sources.tables import bounded_collect, read_table, topic_messages
+from postlane.sources.tables import read_table, topic_messages
 
 # Variant types that map onto a plain column type when inferring a schema.
 _SCALAR_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "STRING", "BOOLEAN",
@@ -105,9 +106,7 @@ def decode_json_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
     parsed = with_json_shape(msgs, "value").select(
         "partition", "offset", F.when(is_obj, F.col("_tree")).alias("tree"), F.when(is_obj, F.col("_keys")).alias("keys"),
         F.when(~is_obj, F.col("_txt")).alias("_corrupt_record"))
-    keys = sorted(r[0] for r in bounded_collect(
-        parsed.select(F.explode("keys")).distinct(),
-        "payload field names"))
+    keys = sorted(r[0] for r in parsed.select(F.explode("keys")).distinct().collect())
     if not keys:
         return parsed.select("partition", "offset", "_corrupt_record")
     type_row = parsed.agg(*[F.schema_of_variant_agg(F.try_variant_get("tree", _path(k), "variant")).alias(f"t{i}")
@@ -126,6 +125,14 @@ def decode_json_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
     return parsed.select("partition", "offset", *cols, "_corrupt_record")
 
 
+def archive_rejects_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many messages were quarantined per UTC day of their broker time, and for which reason."""
+    decoded = decode_messages(topic_messages(spark, source_dir), "timestamp")
+    day = millis_to_date(epoch_millis(F.col("timestamp")))
+    return (decoded.where(F.col("reason").isNotNull()).groupBy(day.alias("broker_day"), "reason")
+            .agg(F.count(F.lit(1)).alias("messages")))
+
+
 def topic_partition_progress(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per (topic, partition): count, offset range, next offset, latest broker time."""
     return (read_table(spark, source_dir, "topic_messages")

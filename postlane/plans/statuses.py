@@ -1,10 +1,10 @@
 """Jobs over the landed status feed: filters, record shaping and ingest counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postlane.functions.payloads import encode_post
-from postlane.functions.text import epoch_millis, escape_apostrophes, message_key
+from postlane.functions.text import epoch_millis, escape_apostrophes, message_key, millis_to_date
 from postlane.operators import filters
 from postlane.operators.records import flatten_statuses as _flatten
 from postlane.operators.upsert import latest_per_key
@@ -122,6 +122,20 @@ PLACE_ACCEPT_REJECT_SQL = """
     FROM statuses
 """
 
+DELIVERY_DELAY_BY_DAY_SQL = """
+    SELECT CAST(received_at AS DATE) AS received_day, count(*) AS deliveries,
+           quantile_disc(ms, 0.5) AS p50_ms, quantile_disc(ms, 0.95) AS p95_ms, quantile_disc(ms, 0.99) AS p99_ms,
+           max(ms) AS max_ms
+    FROM (SELECT received_at, CAST(floor((epoch_us(received_at) - epoch_us(created_at)) / 1000) AS BIGINT) AS ms
+          FROM statuses)
+    GROUP BY 1
+"""
+
+# Percentiles of the delay report.
+DELAY_PERCENTS = (50, 95, 99)
+# Delays of one minute are looked at together before the exact one is sought.
+DELAY_STEP_MS = 60_000
+
 
 def _statuses(spark, source_dir):
     return read_table(spark, source_dir, "statuses")
@@ -194,11 +208,9 @@ def box_match_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     boxes = _boxes(spark, source_dir)
     hits = (_statuses(spark, source_dir)
             .select("id", F.explode(filters.matched_boxes(F.col("geo"), F.col("place"), boxes)).alias("box_id")))
-    zero = spark.createDataFrame([(b.box_id, None) for b in boxes], "box_id bigint, id bigint")
-    counts = (hits.unionByName(zero).groupBy("box_id")
-              .agg(F.count("id").alias("deliveries"), F.count_distinct("id").alias("statuses")))
-    names = F.create_map(*[x for b in boxes for x in (F.lit(b.box_id), F.lit(b.name))])
-    return counts.select("box_id", names[F.col("box_id")].alias("name"), "deliveries", "statuses")
+    named = read_table(spark, source_dir, "geo_boxes").where("active").select("box_id", "name")
+    return (hits.unionByName(named, allowMissingColumns=True).groupBy("box_id")
+            .agg(F.max("name").alias("name"), F.count("id").alias("deliveries"), F.count_distinct("id").alias("statuses")))
 
 
 def ingest_funnel_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -223,6 +235,35 @@ def dedupe_status_feed(spark: SparkSession, source_dir: str) -> DataFrame:
     return latest_per_key(ordered, ["id"]).select(*st.columns)
 
 
+def delivery_delay_by_day(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per UTC landing day: deliveries, and the median, 95th, 99th percentile and greatest delay in ms.
+
+    Each percentile is a delay that occurs: the smallest that so many percent of the day's
+    deliveries don't exceed.  A first pass over minutes finds the minute that holds it, and
+    only that minute's delays are then put in order, so no task sorts a whole day.
+    """
+    micros = F.unix_micros("received_at") - F.unix_micros("created_at")
+    delays = (_statuses(spark, source_dir)
+              .select(millis_to_date(epoch_millis(F.col("received_at"))).alias("received_day"),
+                      ((micros - F.pmod(micros, F.lit(1000))) / 1000).cast("bigint").alias("ms"))
+              .groupBy("received_day", "ms").agg(F.count(F.lit(1)).alias("rows"))
+              .withColumn("minute", F.floor(F.col("ms") / DELAY_STEP_MS)))
+    day = Window.partitionBy("received_day")
+    minutes = (delays.groupBy("received_day", "minute").agg(F.sum("rows").alias("in_minute"), F.max("ms").alias("max_ms"))
+               .withColumns({"upto": F.sum("in_minute").over(day.orderBy("minute")),
+                             "deliveries": F.sum("in_minute").over(day), "max_ms": F.max("max_ms").over(day)})
+               .withColumn("before", F.col("upto") - F.col("in_minute")))
+    reached = lambda rows, p: rows * 100 >= F.col("deliveries") * p
+    holds = [~reached(F.col("before"), p) & reached(F.col("upto"), p) for p in DELAY_PERCENTS]
+    held = minutes.where(holds[0] | holds[1] | holds[2]).drop("upto", "in_minute")
+    upto = F.col("before") + F.sum("rows").over(Window.partitionBy("received_day", "minute").orderBy("ms"))
+    ordered = delays.join(held, ["received_day", "minute"]).withColumn("upto", upto)
+    return ordered.groupBy("received_day").agg(
+        F.first("deliveries").alias("deliveries"),
+        *[F.min(F.when(reached(F.col("upto"), p), F.col("ms"))).alias(f"p{p}_ms") for p in DELAY_PERCENTS],
+        F.first("max_ms").alias("max_ms"))
+
+
 def escape_user_names(spark: SparkSession, source_dir: str) -> DataFrame:
     """Author names with every apostrophe doubled (the topic's wire format)."""
     return _statuses(spark, source_dir).select(

@@ -1,12 +1,14 @@
 """Friend-count views: batch refresh and rebuild, realtime stream, and checks
 that compare the views with the master."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlane.operators.records import friend_threshold_rows, view_writes
+from postlane.operators.records import friend_threshold_rows, valid_writes, view_rows_written
 from postlane.operators.upsert import ORDER, latest_per_key, write_order
-from postlane.plans.master import latest_valid_writes
+from postlane.plans.master import master_writes
 from postlane.schemas import FRIEND_THRESHOLD, MASTER_KEY, VIEW, VIEW_COLUMNS, VIEW_KEY
 from postlane.session import run_dir
 from postlane.sinks.keyed_table import KeyedTable
@@ -16,6 +18,8 @@ from postlane.streaming.realtime import realtime_view_handler
 from postlane.streaming.runner import REALTIME_TRIGGER, run_until_drained, start_foreach_batch
 
 PREVIEW_ROWS = 20
+# When the batch view that the serving layer reads was last refreshed.
+REFRESHED_AT = datetime(2026, 3, 16, tzinfo=timezone.utc)
 
 
 # Expected-result SQL (DuckDB dialect) over the landed tables registered as views
@@ -164,14 +168,24 @@ def realtime_friendcount_view(spark: SparkSession, source_dir: str) -> DataFrame
 def stream_batch_view_diff(spark: SparkSession, source_dir: str) -> DataFrame:
     """Keys where the realtime view (from the topic) and the batch view (from the
     archived master) disagree, with each side's friend count."""
-    realtime = latest_per_key(view_writes(topic_messages(spark, source_dir)), VIEW_KEY)
-    final = latest_valid_writes(spark, source_dir).drop("writes")
-    material = read_table(spark, source_dir, "material")
-    archived = latest_per_key(
-        material.withColumn(ORDER, write_order(0)).unionByName(final.withColumn(ORDER, write_order(1))),
-        MASTER_KEY)
-    batch = master_view_rows(archived)
+    decoded, path = valid_writes(topic_messages(spark, source_dir)), f"{run_dir(spark, 'view-diff')}/writes"
+    decoded.write.parquet(path)  # both sides read the payloads decoded once
+    writes = spark.read.schema(decoded.schema).parquet(path)
+    realtime = latest_per_key(view_rows_written(writes), VIEW_KEY)
+    batch = master_view_rows(latest_per_key(master_writes(writes, read_table(spark, source_dir, "material")), MASTER_KEY))
     r = realtime.select(*VIEW_KEY, F.col("friendscount").alias("realtime_friendscount"))
     b = batch.select(*VIEW_KEY, F.col("friendscount").alias("batch_friendscount"))
     return (r.join(b, VIEW_KEY, "full_outer")
             .where(~F.col("realtime_friendscount").eqNullSafe(F.col("batch_friendscount"))))
+
+
+def serve_friendcount_view(spark: SparkSession, source_dir: str, refreshed_at: datetime = REFRESHED_AT) -> DataFrame:
+    """What readers of the friend counts see: the batch view as of its last refresh, overlaid with
+    the realtime view of all messages since then; `source` names the view that a row is from."""
+    messages, since = topic_messages(spark, source_dir), F.col("timestamp") >= F.lit(refreshed_at)
+    material = read_table(spark, source_dir, "material")
+    batch = master_view_rows(latest_per_key(master_writes(valid_writes(messages.where(~since)), material), MASTER_KEY))
+    realtime = latest_per_key(view_rows_written(valid_writes(messages.where(since))), VIEW_KEY)
+    both = batch.withColumns({"source": F.lit("batch"), ORDER: F.lit(0)}).unionByName(
+        realtime.withColumns({"source": F.lit("realtime"), ORDER: F.lit(1)}))
+    return latest_per_key(both, VIEW_KEY)

@@ -2,9 +2,9 @@
 
 Each table lives at ``<source_dir>/<name>.parquet``.  Data tables are read with
 their declared schema so a batch job and its streaming twin see the same
-columns.  Configuration tables (tracked terms, location boxes) are read on the
-driver, but only after a size check: they become literals inside expressions,
-which is cheaper than a join and sound only while they stay small.
+columns.  Configuration tables (tracked terms, location boxes) don't grow with
+the data: they are read on the driver and become one constant inside the
+expressions that look for them, which is cheaper than a join.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +14,6 @@ from postlane import schemas
 from postlane.functions.geo import Box
 from postlane.functions.text import normalize_term
 
-# Upper bound on configuration-sized results (terms, boxes, topic partitions,
-# payload field names) that may be collected to the driver.
-MAX_INLINE_CONFIG_ROWS = 10_000
-
 _DECLARED = {
     "statuses": schemas.STATUS,
     "topic_messages": schemas.TOPIC_RECORD,
@@ -45,28 +41,18 @@ def topic_messages(spark: SparkSession, source_dir: str, topic: str = schemas.PO
     return read_table(spark, source_dir, "topic_messages").where(F.col("topic") == F.lit(topic))
 
 
-def bounded_collect(df: DataFrame, what: str) -> list:
-    """Collect a configuration-sized result, refusing one above the row cap."""
-    rows = df.limit(MAX_INLINE_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_INLINE_CONFIG_ROWS:
-        raise ValueError(
-            f"{what} has more than {MAX_INLINE_CONFIG_ROWS} rows; "
-            "too many to bring to the driver")
-    return rows
-
-
 def active_terms(track_terms: DataFrame) -> list:
     """Distinct normalised active terms, ascending; empty and null terms dropped."""
     norm = (track_terms.where(F.col("active"))
             .select(normalize_term(F.col("term")).alias("term"))
             .where(F.col("term").isNotNull() & (F.col("term") != ""))
             .distinct())
-    return sorted(r["term"] for r in bounded_collect(norm, "track_terms"))
+    return sorted(r["term"] for r in norm.collect())
 
 
 def active_boxes(geo_boxes: DataFrame, name: str = None) -> list:
     """Active location boxes (or the one box of that name, active or not), by id."""
     df = geo_boxes.where(F.col("active")) if name is None else geo_boxes.where(F.col("name") == name)
-    rows = bounded_collect(df.select("box_id", "name", "west", "south", "east", "north"), "geo_boxes")
+    rows = df.select("box_id", "name", "west", "south", "east", "north").collect()
     return sorted((Box(r["box_id"], r["name"], r["west"], r["south"], r["east"], r["north"])
                    for r in rows), key=lambda b: b.box_id)

@@ -32,7 +32,7 @@ def parse_pairs(text):
     return json.loads(text, object_pairs_hook=lambda p: ("OBJ", p), parse_constant=_reject_constant)
 
 
-def decode(value):
+def decode(value, extra_fields=False):
     """(tweetid, createdat, userid, tweetusername, countryname, friendscount, reason)."""
     nothing = (None,) * 6
     if value is None or len(value) == 0:
@@ -48,7 +48,7 @@ def decode(value):
     names = [k.lower() for k, _ in pairs]
     if len(set(names)) < len(names):
         return nothing + ("duplicate_field",)
-    if any(n not in {f.lower() for f in FIELDS} for n in names):
+    if not extra_fields and any(n not in {f.lower() for f in FIELDS} for n in names):
         return nothing + ("unknown_field",)
     d = {k.lower(): v for k, v in pairs}
     if d.get("tweetid") is None or d.get("createdat") is None:
@@ -197,16 +197,21 @@ def latest(writes):
     return {k: v[1] for k, v in best.items()}
 
 
-def master_after_archive(folder):
-    """{(tweetid, createdat): row} after applying valid topic writes to material."""
+def master_writes(folder, extra_fields=False):
+    """(key, order, row) of every write: material rows first, then valid topic messages."""
     writes = [((r["tweetid"], r["createdat"]), (0,), tuple(r[c] for c in
               ["tweetid", "createdat", "userid", "tweetusername", "countryname", "friendscount"]))
               for r in rows(folder, "material")]
     for m in topic_rows(folder):
-        d = decode(m["value"])
+        d = decode(m["value"], extra_fields)
         if d[-1] is None:
             writes.append(((d[0], d[1]), (1, m["timestamp"], m["partition"], m["offset"]), d[:6]))
-    return latest(writes)
+    return writes
+
+
+def master_after_archive(folder):
+    """{(tweetid, createdat): row} after applying valid topic writes to material."""
+    return latest(master_writes(folder))
 
 
 def multiset(iterable=()):
