@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from postlane.llm.common import documents, text_of, words_of, written
 
 CANDIDATE = r"[A-Za-z0-9+/_=.\-]{16,}"
+#: A word of nothing but letters.
+PLAIN_WORD = r"(?<![^\x20\x09-\x0D])[a-z]{4,}+(?![^\x20\x09-\x0D])"
 #: Words that name a credential, and that mark made-up ones.
 NAMES = r"(?i)token|secret|passw|api.?key|auth|credential|bearer|private"
 SAMPLES = r"(?i)example|sample|dummy|test|placeholder|your"
@@ -48,8 +50,9 @@ def dictionary_share(docs: DataFrame, text_col: str, found: DataFrame) -> DataFr
     pieces = found.select("candidate").distinct().select("candidate", F.explode(F.regexp_extract_all(
         F.lower("candidate"), F.lit("[a-z]{4,}"), F.lit(0))).alias("piece"))
     wanted = pieces.select("piece").distinct()
-    used = (docs.select(F.explode(words_of(F.lower(text_of(text_col)))).alias("piece"))
-            .join(wanted, "piece", "left_semi").groupBy("piece").count().filter(F.col("count") >= DICTIONARY_USES))
+    # Counted before the join: only the distinct words of each task are shuffled, not the whole texts.
+    used = (docs.select(F.explode(F.regexp_extract_all(F.lower(text_of(text_col)), F.lit(PLAIN_WORD), F.lit(0))).alias("piece"))
+            .groupBy("piece").count().filter(F.col("count") >= DICTIONARY_USES).join(wanted, "piece", "left_semi"))
     return pieces.join(used, "piece").groupBy("candidate").agg(F.sum(F.char_length("piece")).alias("known"))
 
 
