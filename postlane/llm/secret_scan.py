@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from postlane.llm.common import documents, text_of, words_of, written
 
 CANDIDATE = r"[A-Za-z0-9+/_=.\-]{16,}"
+#: What ends an entry of settings that are written without spaces.
+ENTRY_END = "[,;&]"
 #: A word of nothing but letters.
 PLAIN_WORD = r"(?<![^\x20\x09-\x0D])[a-z]{4,}+(?![^\x20\x09-\x0D])"
 #: Words that name a credential, and that mark made-up ones.
@@ -32,7 +34,12 @@ FEATURES = ["length", "changes", "digit_share", "upper_share", "mark_share", "di
 
 
 def find_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str) -> DataFrame:
-    """A row for every candidate in the whole texts, with the words around it; `at` counts words from 0."""
+    """A row for every candidate in the whole texts, with what is around it.
+
+    `at` counts the text's words from 0, and `part` the runs of key characters within the word.  Between
+    two runs of a word, as in compact JSON, a run belongs to the entry that it stands in, and the run
+    before it in the same entry is its name.
+    """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(path_col), F.lit("")).alias("path"),
                        text_of(text_col).alias("text")).filter(F.col("text").rlike(CANDIDATE))
     # The one-row generator keeps the optimiser from splitting the text anew for every word.
@@ -42,7 +49,22 @@ def find_candidates(docs: DataFrame, id_col: str, text_col: str, path_col: str)
     found = rows.select("id", "path", F.inline(F.transform(places, lambda i: F.struct(
         i.alias("at"), F.get("words", i).alias("word"), near(i, (-3, -2, -1)).alias("before"),
         near(i, (1, 2)).alias("after")))))
-    return found.withColumn("candidate", F.regexp_extract("word", CANDIDATE, 0)).filter(F.col("candidate").rlike("[0-9]"))
+    # Split once per word, and each row takes only its own surroundings: words can be whole files.
+    found = found.select("id", "path", "at", "before", "after", F.inline(F.array(F.struct(
+        F.regexp_extract_all("word", F.lit(CANDIDATE), F.lit(0)).alias("runs"), F.split("word", CANDIDATE).alias("gaps")))))
+
+    def run(k: Column) -> Column:
+        gap, rest, first, last = F.get("gaps", k), F.get("gaps", k + 1), k == 0, k == F.size("runs") - 1
+        name = F.when(gap.rlike(ENTRY_END), "").otherwise(F.get("runs", k - 1))
+        return F.struct(
+            k.alias("part"), F.get("runs", k).alias("candidate"),
+            F.concat(F.when(first, gap).otherwise(F.regexp_replace(gap, f"(?s)\\A.*{ENTRY_END}", "")), F.get("runs", k),
+                     F.when(last, rest).otherwise(F.regexp_replace(rest, f"(?s){ENTRY_END}.*", ""))).alias("word"),
+            F.when(first, F.col("before")).otherwise(name).alias("before"),
+            F.when(last, F.col("after")).otherwise(rest).alias("after"))
+
+    return found.select("id", "path", "at", F.inline(F.transform(F.sequence(F.lit(0), F.size("runs") - 1), run))).filter(
+        F.col("candidate").rlike("[0-9]"))
 
 
 def dictionary_share(docs: DataFrame, text_col: str, found: DataFrame) -> DataFrame:
@@ -84,7 +106,8 @@ def clear_cases() -> Column:
 
 def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source",
                  findings: DataFrame | None = None) -> DataFrame:
-    """A row per candidate: id, at (place among the text's words), candidate, probability and is_secret.
+    """A row per candidate: id, at (place among the text's words), part (place within the word), candidate,
+    probability and is_secret.
 
     `findings` (candidate, secret 0 or 1) are labelled examples.  Without examples of both kinds
     the clear cases decide alone.  Null texts hold no candidates, a null path is empty, rows
@@ -104,16 +127,16 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         judged = rows.withColumn("probability", F.coalesce("label", F.lit(0.0)))
     else:
         space = 1 << 30
-        drawn = F.pmod(F.xxhash64(F.lit(9), "candidate", "id", "at"), F.lit(space))
+        drawn = F.pmod(F.xxhash64(F.lit(9), "candidate", "id", "at", "part"), F.lit(space))
         sample = labelled.filter(drawn < int(space * min(1.0, TRAIN_FINDINGS / sum(sizes.values()))))
         forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=1)
         judged = forest.fit(sample.select("features", "label")).transform(rows).withColumn(
             "probability", vector_to_array("probability")[1])
-    return judged.select(F.col("id").alias(id_col), "at", "candidate", "probability",
+    return judged.select(F.col("id").alias(id_col), "at", "part", "candidate", "probability",
                          (F.col("probability") >= 0.5).alias("is_secret"))
 
 
 def document_secrets(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every possible credential in the documents, by the digest of its text, and whether it is one."""
     return scan_secrets(documents(spark, source_dir)).withColumn("candidate_sha256", F.sha2("candidate", 256)).select(
-        "doc_id", "at", "candidate_sha256", "probability", "is_secret")
+        "doc_id", "at", "part", "candidate_sha256", "probability", "is_secret")

@@ -116,6 +116,19 @@ def test_secrets(spark, docs):
     assert scan_secrets(docs).filter("is_secret").count() == 0
 
 
+def test_secrets_in_words_of_several_runs(spark):
+    rnd = random.Random(9)
+    # Made-up keys and numbers in compact JSON.
+    key, number = (lambda: f"{rnd.getrandbits(96):024x}7"), (lambda: str(rnd.randrange(10 ** 17, 10 ** 18)))
+    rows, expected = [], set()
+    for i in range(40):
+        a, b, c = key(), key(), number()
+        rows.append((i, f'set {{"aws_secret_access_key":"{a}"}} or {{"token":"{b}","port":"{c}"}}', "src"))
+        expected |= {(i, 1, 1, a, True), (i, 3, 0, b, True), (i, 3, 1, c, False)}
+    found = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {(r.doc_id, r.at, r.part, r.candidate, r.is_secret) for r in found} == expected and len(found) == 120
+
+
 def test_toxicity_finds_unseen_spellings(spark, docs, no_docs):
     rnd = random.Random(6)
     word = lambda: "".join(rnd.choice("aeioulmnrst") for _ in range(rnd.randrange(2, 8)))
