@@ -31,6 +31,20 @@ def documents(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(f"{source_dir}/documents.parquet")
 
 
+def drawn_by_label(rows: DataFrame, label: str, most: int, *keys: str) -> DataFrame | None:
+    """About `most` rows of each label (0 or 1) at most, by a hash of `keys`; None without rows of both.
+
+    Each label has its own share, so that a rare one is not lost among the other's rows.
+    """
+    sizes = {r[label]: r["count"] for r in rows.groupBy(label).count().collect()}
+    if len(sizes) < 2:
+        return None
+    space = 1 << 30
+    limit = lambda value: int(space * min(1.0, most / sizes[value]))
+    return rows.filter(F.pmod(F.xxhash64(F.lit(9), *keys), F.lit(space)) < F.when(
+        F.col(label) == 1, limit(1)).otherwise(limit(0)))
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """Writes the rows to a new folder in the shared state folder and reads them back.
 

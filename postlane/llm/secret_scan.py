@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlane.llm.common import documents, text_of, words_of, written
+from postlane.llm.common import documents, drawn_by_label, text_of, words_of, written
 
 CANDIDATE = r"[A-Za-z0-9+/_=.\-]{16,}"
 #: What ends an entry of settings that are written without spaces.
@@ -26,7 +26,7 @@ NAMES = r"(?i)token|secret|passw|api.?key|auth|credential|bearer|private"
 SAMPLES = r"(?i)example|sample|dummy|test|placeholder|your"
 #: A word belongs to the dictionary when so many texts' words are equal to it.
 DICTIONARY_USES = 20
-#: Labelled findings that training reads at most (about), drawn by a hash.
+#: Labelled findings of each kind that training reads at most (about), drawn by a hash.
 TRAIN_FINDINGS = 50_000
 TREES, DEPTH = 30, 6
 FEATURES = ["length", "changes", "digit_share", "upper_share", "mark_share", "distinct_share", "known_share", "named",
@@ -121,14 +121,10 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     else:
         rows = rows.join(findings.groupBy("candidate").agg(F.max("secret").cast("double").alias("label")), "candidate", "left")
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
-    labelled = rows.filter("label IS NOT NULL")
-    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
-    if len(sizes) < 2:
+    sample = drawn_by_label(rows.filter("label IS NOT NULL"), "label", TRAIN_FINDINGS, "candidate", "id", "at", "part")
+    if sample is None:
         judged = rows.withColumn("probability", F.coalesce("label", F.lit(0.0)))
     else:
-        space = 1 << 30
-        drawn = F.pmod(F.xxhash64(F.lit(9), "candidate", "id", "at", "part"), F.lit(space))
-        sample = labelled.filter(drawn < int(space * min(1.0, TRAIN_FINDINGS / sum(sizes.values()))))
         forest = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=TREES, maxDepth=DEPTH, seed=1)
         judged = forest.fit(sample.select("features", "label")).transform(rows).withColumn(
             "probability", vector_to_array("probability")[1])

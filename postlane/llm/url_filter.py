@@ -12,10 +12,12 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postlane.llm.common import drawn_by_label
+
 #: Host and start of the path, with the verdict; a rule covers subdomains too.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
          "com/de/": "block"}
-#: Labelled URLs that training reads at most (about), drawn by a hash of the URL.
+#: Blocked and allowed URLs that training reads at most (about) of each, drawn by a hash.
 TRAIN_URLS = 50_000
 TREES, DEPTH = 20, 4
 #: URLs that a suffix seems to have had before any was counted, at the average share of blocked ones.
@@ -63,12 +65,9 @@ def shape(url: Column, host: Column, path: Column) -> dict[str, Column]:
 
 def fit_trees(rows: DataFrame) -> GBTClassificationModel | None:
     """Learns `blocked` from a bounded draw of the labelled rows; None without examples of both kinds."""
-    sizes = {r["blocked"]: r["count"] for r in rows.groupBy("blocked").count().collect()}
-    if len(sizes) < 2:
+    drawn = drawn_by_label(rows, "blocked", TRAIN_URLS, "url", "id")
+    if drawn is None:
         return None
-    space = 1 << 30
-    share = min(1.0, TRAIN_URLS / sum(sizes.values()))
-    drawn = rows.filter(F.pmod(F.xxhash64(F.lit(3), "url"), F.lit(space)) < int(space * share))
     return GBTClassifier(featuresCol="features", labelCol="blocked", maxIter=TREES, maxDepth=DEPTH, seed=1).fit(
         drawn.select("features", "blocked"))
 

@@ -5,7 +5,7 @@ import random
 import re
 from collections import Counter
 
-from postlane.llm import mixing, toxicity
+from postlane.llm import mixing, secret_scan, toxicity, url_filter
 from postlane.llm.quality import judge_quality
 from postlane.llm.secret_scan import scan_secrets
 from postlane.llm.url_filter import judge_urls
@@ -129,6 +129,22 @@ def test_secrets_in_words_of_several_runs(spark):
     assert {(r.doc_id, r.at, r.part, r.candidate, r.is_secret) for r in found} == expected and len(found) == 120
 
 
+def test_rare_labels_are_learnt(spark, monkeypatch):
+    monkeypatch.setattr(secret_scan, "TRAIN_FINDINGS", 50)
+    monkeypatch.setattr(url_filter, "TRAIN_URLS", 50)
+    rnd = random.Random(12)
+    # Made-up keys, numbers and URLs.
+    rows = [(i, f"token = \"{rnd.getrandbits(160):040x}7\"" if i < 8 else f"call {rnd.randrange(10 ** 17, 10 ** 18)} now", "src")
+            for i in range(4000)]
+    found = scan_secrets(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {r.doc_id for r in found.filter("is_secret").collect()} == set(range(8))
+    path = lambda bad: f"/{rnd.randrange(10 ** 12, 10 ** 13)}?a=1&b={rnd.randrange(10 ** 9)}" if bad else "/news/old"
+    urls = [(i, f"http://{'bad' if i < 8 else 'good'}.test{path(i < 8)}") for i in range(4000)]
+    urls += [(5000 + i, f"http://site{i}.test{path(i % 2)}") for i in range(20)]
+    found = judge_urls(spark.createDataFrame(urls, "page_id long, url string"), rules={"bad.test/": "block", "good.test/": "allow"})
+    assert {r.page_id for r in found.filter("page_id >= 5000 AND verdict = 'block'").collect()} == set(range(5001, 5020, 2))
+
+
 def test_toxicity_finds_unseen_spellings(spark, docs, no_docs):
     rnd = random.Random(6)
     word = lambda: "".join(rnd.choice("aeioulmnrst") for _ in range(rnd.randrange(2, 8)))
