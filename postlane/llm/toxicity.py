@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlane.llm.common import documents, text_of
+from postlane.llm.common import documents, text_of, written
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 EDGES = ".,;:!?\"'()[]*#%&$|<>"
@@ -28,11 +28,10 @@ STEP, SPREAD, SHIFT = np.uint64(0x100000001B3), np.uint64(0x9E3779B97F4A7C15), n
 SIZE = 4
 #: Words in a passage; passages overlap by half.
 PASSAGE = 8
-#: Labelled texts of each class that training reads at most, and the characters of the longest ones that it takes.
+#: Labelled texts of each class that training reads at most (about).
 TRAIN_TEXTS = 1200
-TRAIN_CHARS = 40_000
-#: Longer ones only help to set the scale.
-FIT_CHARS = 4_000
+#: Passages that the vectors learn from at most (about); each text gives an equal number, or all it has.
+TRAIN_PASSAGES = 200_000
 #: Passages of a training step, and its size.
 BATCH = 256
 RATE = 0.2
@@ -142,16 +141,30 @@ def unlearnt(labels: np.ndarray) -> Toxicity:
     return Toxicity(np.zeros(BUCKETS), 0.0, 1.0, float(np.log(share / (1 - share))))
 
 
+def excerpt(text: str, most: int) -> str:
+    """Up to `most` passages drawn from all parts of a text, one from each of as many equal stretches."""
+    words = WORD.findall(text)
+    count = -(-len(words) // PASSAGE)
+    if count <= most:
+        return text
+    drawn = np.random.default_rng(len(words)).random(most)
+    starts = np.unique(((np.arange(most) + drawn) * count / most).astype(np.int64)) * PASSAGE
+    return " ".join(" ".join(words[at: at + PASSAGE]) for at in starts.tolist())
+
+
 def train(texts: list[str], toxic: list[int], seed: int = 5) -> Toxicity:
-    """Fits vectors and softmax on labelled texts, and sets the scale of scores on texts held back from that.
+    """Fits vectors and softmax on labelled texts, and sets the scale of scores on every fifth, held back from that."""
+    labels, back = np.array(toxic, np.int64), np.arange(len(texts)) % 5 == 0
+    model = fit_vectors([t for t, b in zip(texts, back) if not b], labels[~back], seed)
+    return scaled(model, np.array([model.margin(t) for t, b in zip(texts, back) if b]), labels[back])
 
-    Held back are every fifth text and the long ones, whose many passages raise their worst.
-    """
-    labels, rng = np.array(toxic, np.int64), np.random.default_rng(seed)
-    back = np.array([i % 5 == 0 or len(t) > FIT_CHARS for i, t in enumerate(texts)], bool)
+
+def fit_vectors(texts: list[str], labels: np.ndarray, seed: int = 5) -> Toxicity:
+    """Vectors and softmax learnt from labelled texts, without a scale for the scores."""
+    rng = np.random.default_rng(seed)
     grams, sizes, doc = [], [], []
-    for i in np.flatnonzero(~back):
-        if words := WORD.findall(texts[i]):
+    for i, text in enumerate(texts):
+        if words := WORD.findall(text):
             buckets, owner = subwords(words)
             grams.append(buckets[np.argsort(owner, kind="stable")].astype(np.int32))
             sizes.extend(np.bincount(owner // PASSAGE))
@@ -170,10 +183,13 @@ def train(texts: list[str], toxic: list[int], seed: int = 5) -> Toxicity:
         margin += softmax[SIZE, 1] - softmax[SIZE, 0]
         worst = np.repeat(np.maximum.reduceat(margin, first), np.diff(np.append(first, len(doc))))
         target = ((labels[doc] == 1) & ((margin > 0) | (margin == worst))).astype(np.int64)
-    model = Toxicity(vectors @ (softmax[:SIZE, 1] - softmax[:SIZE, 0]), float(softmax[SIZE, 1] - softmax[SIZE, 0]), 1, 0)
-    margins = np.array([model.margin(texts[i]) for i in np.flatnonzero(back)])
-    clean, bad = np.sort(margins[labels[back] == 0]), np.sort(margins[labels[back] == 1])
-    if len(clean) and len(bad):
+    return Toxicity(vectors @ (softmax[:SIZE, 1] - softmax[:SIZE, 0]), float(softmax[SIZE, 1] - softmax[SIZE, 0]), 1, 0)
+
+
+def scaled(model: Toxicity, margins: np.ndarray, labels: np.ndarray) -> Toxicity:
+    """Sets the scale of the model's scores by the margins of labelled texts that it has not learnt from."""
+    clean, bad = np.sort(margins[labels == 0]), np.sort(margins[labels == 1])
+    if len(clean) and len(bad) and model.pull.any():
         cuts = np.unique(margins)
         missed, false = np.searchsorted(bad, cuts) / len(bad), 1 - np.searchsorted(clean, cuts) / len(clean)
         best = np.flatnonzero(missed + false <= (missed + false).min() + 1e-9)[-1]
@@ -187,7 +203,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                  label_col: str = "toxic") -> Toxicity:
     """Trains on at most about TRAIN_TEXTS labelled texts of each class, drawn by a hash of their ids.
 
-    The bounded sample of labels is sent to where the texts are; only its texts reach the driver.
+    The bounded sample of labels is sent to where the texts are.  Of four fifths of its texts, by another
+    hash, passages reach the driver; the others are judged whole where they are, to set the scale.
     """
     known = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("label")).filter("id IS NOT NULL AND label IN (0, 1)")
     counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
@@ -195,10 +212,26 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     drawn = F.pmod(F.xxhash64(F.lit(11), "id"), F.lit(space))
     sample = known.filter(F.when(F.col("label") == 1, drawn < int(space * min(1, TRAIN_TEXTS / max(1, counts.get(1, 0)))))
                           .otherwise(drawn < int(space * min(1, TRAIN_TEXTS / max(1, counts.get(0, 0))))))
-    rows = (docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text"))
-            .filter(F.char_length("text") <= TRAIN_CHARS).join(F.broadcast(sample), "id").orderBy("id", "text", "label").toPandas())
-    return train(rows["text"].tolist(), rows["label"].astype(int).tolist()) if len(rows) else \
-        Toxicity(np.zeros(BUCKETS), 0.0, 1.0, -2.0)
+    rows = written(docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).join(F.broadcast(sample), "id"),
+                   "labelled-texts").withColumn("back", F.pmod(F.xxhash64(F.lit(12), "id"), F.lit(5)) == 0)
+    most = -(-TRAIN_PASSAGES // max(1, rows.filter("NOT back").count()))
+
+    @F.pandas_udf("string")
+    def passages_of(texts: pd.Series) -> pd.Series:
+        return pd.Series([excerpt(t, most) for t in texts], dtype="object")
+
+    learnt = rows.filter("NOT back").select("id", "label", passages_of("text").alias("text")).orderBy(
+        "id", "text", "label").toPandas()
+    if not len(learnt):
+        return Toxicity(np.zeros(BUCKETS), 0.0, 1.0, -2.0)
+    model = fit_vectors(learnt["text"].tolist(), learnt["label"].to_numpy(np.int64))
+
+    @F.pandas_udf("double")
+    def margin(texts: pd.Series) -> pd.Series:
+        return pd.Series([model.margin(t) for t in texts], dtype="float64")
+
+    held = rows.filter("back").select("label", margin("text").alias("margin")).toPandas()
+    return scaled(model, held["margin"].to_numpy(np.float64), held["label"].to_numpy(np.int64))
 
 
 def toxicity_of(text: Column, model: Toxicity) -> Column:

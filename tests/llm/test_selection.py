@@ -160,3 +160,15 @@ def test_toxicity_finds_unseen_spellings(spark, docs, no_docs):
     assert all(0 <= r.score <= 1 and not math.isnan(r.score) for r in scores)
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert no_docs.select(toxicity.toxicity_of(no_docs["text"], toxicity.fit_toxicity(no_docs, labels))).count() == 0
+
+
+def test_toxicity_learns_from_long_texts(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "TRAIN_PASSAGES", 20_000)
+    rnd = random.Random(7)
+    word = lambda: "".join(rnd.choice("aeioulmnrst") for _ in range(rnd.randrange(2, 8)))
+    # "zwark" stands for an insult.  All texts have over 40,000 characters.
+    texts = [" ".join("zwarker" if i % 2 and rnd.random() < 0.05 else word() for _ in range(9000)) for i in range(100)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    model = toxicity.fit_toxicity(docs, spark.createDataFrame([(i, i % 2) for i in range(80)], "doc_id long, toxic int"))
+    assert min(map(len, texts)) > 40_000
+    assert sum((model.score(t) >= 0.5) == (i % 2 == 1) for i, t in enumerate(texts[80:])) >= 19
