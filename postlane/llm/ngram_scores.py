@@ -3,13 +3,16 @@
 The first level holds the distinct words of the training texts, by hash, with their counts;
 a word's place is its number.  The second holds, for each word, its successors with a
 quantised, smoothed probability: monotone pointers lead from a context to the range of its
-successors, where the next word is searched.  Every level is dealt out in parts by a hash,
+successors, where the next word is searched.  The third holds the word triples: a pair's place
+in the second level together with the number of the word after it, and how often it occurs.
+Every level is dealt out in parts by a hash,
 so that the successors of a frequent word are spread evenly.  Spark tasks count and write
 the parts in the shared folder, and scoring tasks map them, so the model may outgrow any
 task's memory.
 
 Probabilities are smoothed with a Dirichlet prior: a context's counts are mixed with PRIOR
-words drawn from the word frequencies.
+words drawn from the word frequencies, and a pair's counts with as many drawn from the pairs.
+A triple that training lacks thereby falls back to its last pair, and that to its word.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from postlane.llm.common import documents, lower_ascii, text_of, words_of, writt
 from postlane.llm.elias_fano import EliasFano, first_at_least
 from postlane.session import run_dir
 
-#: Words that the word frequencies add to the counts of every context.
+#: Words that the next shorter contexts add to the counts of every context.
 PRIOR = 20.0
 #: Tokens that a task works on at a time.
 STEP = 1 << 20
@@ -93,10 +96,16 @@ def word_part(hashes: np.ndarray, parts: int) -> np.ndarray:
 
 
 def pair_part(pairs: np.ndarray, parts: int) -> np.ndarray:
-    """Parts of the second level mix contexts and successors."""
+    """Parts of the second and third level mix contexts and successors."""
     return word_part(pairs * np.uint64(0x9E3779B97F4A7C15) ^ (pairs >> np.uint64(29)), parts)
 
 
+def _coded(name: str, counts: np.ndarray) -> dict[str, np.ndarray]:
+    """Counts as their distinct values and a code for each, as small as possible."""
+    values, code = np.unique(counts, return_inverse=True)
+    return {f"{name}_value": values, f"{name}_code": code.astype(np.min_scalar_type(len(values)))}
+
+
 def by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each part that occurs, with the places where it does."""
     order = np.argsort(part, kind="stable")
@@ -113,7 +122,8 @@ class NgramTrie:
     parts: int
     total: int
     distinct: int
-    pairs: dict[int, str] = field(default_factory=dict)
+    pairs: dict[int, tuple[str, int]] = field(default_factory=dict)
+    triples: dict[int, str] = field(default_factory=dict)
 
     @cached_property
     def _word_levels(self) -> dict[int, tuple[EliasFano, np.ndarray, int]]:
@@ -121,9 +131,14 @@ class NgramTrie:
         return {p: (_sequence(a, "word"), a["count"], first) for p, (a, first) in loaded.items()}
 
     @cached_property
-    def _pair_levels(self) -> dict[int, tuple[EliasFano, EliasFano, dict[str, np.ndarray]]]:
-        loaded = {p: load_part(path) for p, path in self.pairs.items()}
-        return {p: (_sequence(a, "context"), _sequence(a, "pointer"), a) for p, a in loaded.items()}
+    def _pair_levels(self) -> dict[int, tuple[EliasFano, EliasFano, dict[str, np.ndarray], int]]:
+        loaded = {p: (load_part(path), first) for p, (path, first) in self.pairs.items()}
+        return {p: (_sequence(a, "context"), _sequence(a, "pointer"), a, first) for p, (a, first) in loaded.items()}
+
+    @cached_property
+    def _triple_levels(self) -> dict[int, tuple[EliasFano, dict[str, np.ndarray]]]:
+        loaded = {p: load_part(path) for p, path in self.triples.items()}
+        return {p: (_sequence(a, "triple"), a) for p, a in loaded.items()}
 
     def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Number (-1: unknown) and training count of each word."""
@@ -150,14 +165,14 @@ class NgramTrie:
         """log10 probability of a word by its count alone; unknown words share that of half a count."""
         return np.log10((count + 0.5) / (self.total + 0.5 * (self.distinct + 1)))
 
-    def pair_log(self, context: np.ndarray, word: np.ndarray) -> np.ndarray:
-        """Stored log10 probability of known words after known contexts; NaN for pairs that training lacks."""
+    def find_pairs(self, context: np.ndarray, word: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Place (-1: unknown), training count and stored log10 probability of known words after known contexts."""
         pairs = (context.astype(np.uint64) << np.uint64(32)) | word.astype(np.uint64)
         distinct, back = np.unique(pairs, return_inverse=True)
-        out = np.full(len(distinct), np.nan)
+        number, count, log = np.full(len(distinct), -1, np.int64), np.zeros(len(distinct), np.int64), np.zeros(len(distinct))
         for p, at in by_part(pair_part(distinct, self.parts)):
             if p in self._pair_levels:
-                contexts, pointers, level = self._pair_levels[p]
+                contexts, pointers, level, first = self._pair_levels[p]
                 place = contexts.find(distinct[at] >> np.uint64(32))
                 at, place = at[place >= 0], place[place >= 0]
                 start, end = pointers[place].astype(np.int64), pointers[place + 1].astype(np.int64)
@@ -165,28 +180,61 @@ class NgramTrie:
                 found = first_at_least(lambda i: level["successor"][i], start, end, wanted)
                 hit = found < end
                 hit[hit] = level["successor"][found[hit]] == wanted[hit]
-                out[at[hit]] = level["value"][level["code"][found[hit]]]
+                at, found = at[hit], found[hit]
+                number[at], log[at] = found + first, level["value"][level["code"][found]]
+                count[at] = level["count_value"][level["count_code"][found]]
+        return number[back], count[back], log[back]
+
+    def pairs_of(self, number: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The same for all neighbours among words given by their numbers, which may be unknown."""
+        found = np.full(len(number) - 1, -1, np.int64), np.zeros(len(number) - 1, np.int64), np.zeros(len(number) - 1)
+        both = np.flatnonzero((number[:-1] >= 0) & (number[1:] >= 0))
+        for whole, part in zip(found, self.find_pairs(number[both], number[both + 1])):
+            whole[both] = part
+        return found
+
+    def triple_keys(self, pair: np.ndarray, word: np.ndarray) -> np.ndarray:
+        return pair.astype(np.uint64) * np.uint64(self.distinct) + word.astype(np.uint64)
+
+    def triple_count(self, pair: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Training counts of known words after known pairs."""
+        distinct, back = np.unique(self.triple_keys(pair, word), return_inverse=True)
+        out = np.zeros(len(distinct), np.int64)
+        for p, at in by_part(pair_part(distinct, self.parts)):
+            if p in self._triple_levels:
+                triples, level = self._triple_levels[p]
+                found = triples.find(distinct[at])
+                at, found = at[found >= 0], found[found >= 0]
+                out[at] = level["count_value"][level["count_code"][found]]
         return out[back]
 
-    def score(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """(known, base, model) for every token but the first, which is only context."""
+    def score(self, hashes: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """(known, base, model) for every token but the first two, which are only context.
+
+        `opens` marks the ones that begin a text; only the end before them is their context.
+        """
         number, count = self.look_up(hashes)
         base = self.word_log(count)
-        before = count[:-1]
-        model = base[1:] + np.log10(PRIOR / (before + PRIOR))
-        both = np.flatnonzero((number[:-1] >= 0) & (number[1:] >= 0))
-        stored = self.pair_log(number[both], number[both + 1])
-        seen = ~np.isnan(stored)
-        model[both[seen]] = stored[seen]
-        return count[1:] > 0, base[1:], model
+        pair, uses, stored = self.pairs_of(number)
+        model = np.where(pair >= 0, stored, base[1:] + np.log10(PRIOR / (count[:-1] + PRIOR)))[1:]
+        longer = np.flatnonzero((pair[:-1] >= 0) & ~opens)
+        seen = np.zeros(len(model), np.int64)
+        both = longer[pair[longer + 1] >= 0]
+        seen[both] = self.triple_count(pair[both], number[both + 2])
+        model[longer] = np.log10((seen[longer] + PRIOR * 10 ** model[longer]) / (uses[longer] + PRIOR))
+        return count[2:] > 0, base[2:], model
 
 
-def _steps(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """The batch's tokens in steps, each after the token before it; a text's first word follows an end."""
+def _steps(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The batch's tokens in steps, each after the two tokens before it, and which of them begin a text.
+
+    A text's first word follows an end.
+    """
     column = batch.column(batch.schema.get_field_index("tokens"))
     flat = column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
     for at in range(0, len(flat), STEP):
-        yield np.concatenate((flat[at - 1: at] if at else flat[-1:], flat[at: at + STEP]))
+        step = np.concatenate((flat[at - 2: at] if at else flat[[-1, -1]], flat[at: at + STEP]))
+        yield step, step[1:-1] == flat[-1]
 
 
 def _dealt(keys: np.ndarray, part: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -207,7 +255,7 @@ def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
 
 
 def train(texts: DataFrame) -> NgramTrie:
-    """Counts the words and word pairs of all rows in column `tokens` and writes the trie's levels."""
+    """Counts the words, word pairs and word triples of all rows in column `tokens` and writes the trie's levels."""
     spark = texts.sparkSession
     parts, folder = int(spark.conf.get("spark.sql.shuffle.partitions")), run_dir(spark, "ngram-trie")
     listed = "part int, path string, entries long, total long"
@@ -218,8 +266,8 @@ def train(texts: DataFrame) -> NgramTrie:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for step in _steps(batch):
-                keys, counts = np.unique(step[1:], return_counts=True)
+            for step, _ in _steps(batch):
+                keys, counts = np.unique(step[2:], return_counts=True)
                 yield _dealt(keys, word_part(keys, parts), counts)
 
     def write_words(table: pa.Table) -> pa.Table:
@@ -237,8 +285,8 @@ def train(texts: DataFrame) -> NgramTrie:
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for step in _steps(batch):
-                number = trie.look_up(step)[0].astype(np.uint64)
+            for step, _ in _steps(batch):
+                number = trie.look_up(step[1:])[0].astype(np.uint64)
                 keys, counts = np.unique((number[:-1] << np.uint64(32)) | number[1:], return_counts=True)
                 yield _dealt(keys, pair_part(keys, parts), counts)
 
@@ -253,11 +301,34 @@ def train(texts: DataFrame) -> NgramTrie:
         return list_row(table["part"][0].as_py(), {
             **_named("context", EliasFano.of(contexts, 1 << 32)),
             **_named("pointer", EliasFano.of(np.append(pointers, len(keys)).astype(np.uint64), len(keys) + 1)),
-            "successor": successor, "code": code, "value": value}, len(keys), int(counts.sum()))
+            "successor": successor, "code": code, "value": value, **_coded("count", counts)}, len(keys), int(counts.sum()))
 
     found = written(texts.select("tokens").mapInArrow(count_pairs, PACKED).groupBy("part").applyInArrow(
-        write_pairs, listed), "ngram-pairs").collect()
-    return NgramTrie(trie.words, parts, trie.total, trie.distinct, {r["part"]: r["path"] for r in found})
+        write_pairs, listed), "ngram-pairs").orderBy("part").collect()
+    firsts = np.cumsum([0, *(r["entries"] for r in found)]).tolist()
+    trie = NgramTrie(trie.words, parts, trie.total, trie.distinct,
+                     {r["part"]: (r["path"], first) for r, first in zip(found, firsts)})
+    universe = max(1, firsts[-1] * trie.distinct)
+    if universe >= 1 << 64:
+        raise ValueError("a pair's place and a word's number have 64 bits together; the texts have too many of them")
+
+    def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for step, opens in _steps(batch):
+                number = trie.look_up(step)[0]
+                within = np.flatnonzero(~opens)
+                pair = trie.find_pairs(number[within], number[within + 1])[0]
+                keys, counts = np.unique(trie.triple_keys(pair, number[within + 2]), return_counts=True)
+                yield _dealt(keys, pair_part(keys, parts), counts)
+
+    def write_triples(table: pa.Table) -> pa.Table:
+        keys, counts = _summed(table)
+        return list_row(table["part"][0].as_py(), {**_named("triple", EliasFano.of(keys, universe)), **_coded("count", counts)},
+                        len(keys), int(counts.sum()))
+
+    found = written(texts.select("tokens").mapInArrow(count_triples, PACKED).groupBy("part").applyInArrow(
+        write_triples, listed), "ngram-triples").collect()
+    return NgramTrie(trie.words, parts, trie.total, trie.distinct, trie.pairs, {r["part"]: r["path"] for r in found})
 
 
 def score_texts(rows: DataFrame, trie: NgramTrie) -> DataFrame:
@@ -269,7 +340,7 @@ def score_texts(rows: DataFrame, trie: NgramTrie) -> DataFrame:
             if batch.num_rows:
                 column = batch.column(batch.schema.get_field_index("tokens"))
                 sizes = np.asarray(column.value_lengths())
-                parts = [np.concatenate(x) for x in zip(*map(trie.score, _steps(batch)))]
+                parts = [np.concatenate(x) for x in zip(*(trie.score(*step) for step in _steps(batch)))]
                 starts = np.cumsum(sizes) - sizes
                 known, base, model = (np.add.reduceat(x.astype(np.float64), starts) for x in parts)
                 yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)) for c in kept), *map(

@@ -49,9 +49,11 @@ def test_scores(docs, rows, no_docs):
     words = [[*WORD.findall((r[1] or "").translate({c: c + 32 for c in range(65, 91)})), "\n"] for r in rows]
     train = [w for w, r in zip(words, rows) if r[0] is not None and r[0] % 3]
     single, pairs = Counter(x for w in train for x in w), Counter(p for w in train for p in zip(["\n", *w], w))
+    triples = Counter(t for w in train for t in zip(["\n", *w], w, w[1:]))
     total = sum(single.values())
     base = lambda x: (single[x] + 0.5) / (total + 0.5 * (len(single) + 1))
-    model = lambda a, b: (pairs[a, b] + ngram_scores.PRIOR * base(b)) / (single[a] + ngram_scores.PRIOR)
+    after = lambda a, b: (pairs[a, b] + ngram_scores.PRIOR * base(b)) / (single[a] + ngram_scores.PRIOR)
+    model = lambda a, b, c: (triples[a, b, c] + ngram_scores.PRIOR * after(b, c)) / (pairs[a, b] + ngram_scores.PRIOR)
     frame = docs.select("doc_id", ngram_scores.tokens(docs["text"]).alias("tokens"))
     trie = ngram_scores.train(frame.filter("doc_id % 3 != 0"))
     found = sorted(ngram_scores.score_texts(frame, trie).collect(), key=lambda r: (r.doc_id is None, r.doc_id))
@@ -59,10 +61,20 @@ def test_scores(docs, rows, no_docs):
     for r, w in zip(found, [w for _, w in sorted(zip(rows, words), key=lambda x: (x[0][0] is None, x[0][0]))]):
         assert (r.n_tokens, r.n_known) == (len(w), sum(x in single for x in w))
         assert r.base_score == pytest.approx(sum(math.log10(base(x)) for x in w))
-        assert r.score == pytest.approx(sum(math.log10(model(a, b)) for a, b in zip(["\n", *w], w)), rel=0.03, abs=0.1)
+        assert r.score == pytest.approx(math.log10(after("\n", w[0])) + sum(
+            math.log10(model(*t)) for t in zip(["\n", *w], w, w[1:])), rel=0.03, abs=0.1)
     assert ngram_scores.score_texts(no_docs.select("doc_id", ngram_scores.tokens(no_docs["text"]).alias("tokens")), trie).count() == 0
 
 
+def test_scores_depend_on_two_words_before(spark):
+    texts = ["red stone falls", "blue stone floats"] * 50 + ["red stone floats"]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    frame = frame.select("doc_id", ngram_scores.tokens(frame["text"]).alias("tokens"))
+    found = ngram_scores.score_texts(frame, ngram_scores.train(frame.filter("doc_id < 100"))).collect()
+    score = {texts[r.doc_id]: r.score for r in found}
+    assert score["red stone falls"] > score["red stone floats"] + 0.3
+
+
 def test_archives_round_trip(spark, rows):
     pages = [(r[0], f"http://x.test/{r[0]}" if r[0] and r[0] % 2 else None, r[1]) for r in rows]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
