@@ -13,7 +13,6 @@ from postlane.schemas import POST_FIELDS
 
 NUMERIC_FIELDS = ["tweetId", "createdAt", "userId", "friendsCount"]
 TEXT_FIELDS = ["tweetUserName", "countryName"]
-DECODED_COLUMNS = [f.lower() for f in POST_FIELDS] + ["reason"]
 
 # JSON white space, trimmed before looking at the first and last character.
 SHAPE_COLUMNS = ["_txt", "_tree", "_map", "_keys", "_wf"]
@@ -101,7 +100,8 @@ def _missing(v: Column, kind: Column) -> Column:
     return v.isNull() | (kind == "VOID")
 
 
-def decode_post_columns(df: DataFrame, value: str = "value", extra_fields: bool = False) -> DataFrame:
+def decode_post_columns(df: DataFrame, value: str = "value", extra_fields: bool = False,
+                        new_fields: tuple = ()) -> DataFrame:
     """Decode the payload column ``value`` against the master schema.
 
     Adds the six master columns and ``reason``.  A payload is valid when it is
@@ -113,24 +113,27 @@ def decode_post_columns(df: DataFrame, value: str = "value", extra_fields: bool
     payloads carry null columns and the first failing reason: null_payload,
     malformed, duplicate_field, unknown_field, missing_key or bad_value.  With
     ``extra_fields`` other fields are left out instead of making a payload invalid.
+    ``new_fields`` names further text fields that a payload may have, decoded into columns with
+    lower-case names; they are stored as carried.
 
     The work is staged over a few projections so that the parsed tree and each
     field's value are computed once per row and the generated code stays
     small.
     """
-    known = F.array(*[F.lit(f.lower()) for f in POST_FIELDS])
+    fields = [*POST_FIELDS, *new_fields]
+    known = F.array(*[F.lit(f.lower()) for f in fields])
     d = with_json_shape(df, value)
     d = d.withColumn("_lkeys", lower_names(F.col("_keys")))
     d = d.withColumns({f"_v{i}": _field_value(F.col("_map"), F.col("_keys"), F.col("_lkeys"), f.lower())
-                       for i, f in enumerate(POST_FIELDS)})
-    d = d.withColumns({f"_k{i}": F.schema_of_variant(f"_v{i}") for i in range(len(POST_FIELDS))})
-    v = {f: F.col(f"_v{i}") for i, f in enumerate(POST_FIELDS)}
-    k = {f: F.col(f"_k{i}") for i, f in enumerate(POST_FIELDS)}
+                       for i, f in enumerate(fields)})
+    d = d.withColumns({f"_k{i}": F.schema_of_variant(f"_v{i}") for i in range(len(fields))})
+    v = {f: F.col(f"_v{i}") for i, f in enumerate(fields)}
+    k = {f: F.col(f"_k{i}") for i, f in enumerate(fields)}
     missing = _missing(v["tweetId"], k["tweetId"]) | _missing(v["createdAt"], k["createdAt"])
     values_ok = F.lit(True)
     for f in NUMERIC_FIELDS:
         values_ok = values_ok & _numeric_ok(v[f], k[f])
-    for f in TEXT_FIELDS:
+    for f in [*TEXT_FIELDS, *new_fields]:
         values_ok = values_ok & _text_ok(v[f], k[f])
     txt = F.col("_txt")
     reason = (F.when(txt.isNull() | (txt == ""), F.lit("null_payload"))
@@ -151,14 +154,16 @@ def decode_post_columns(df: DataFrame, value: str = "value", extra_fields: bool
         "tweetusername": keep(unescape_apostrophes(F.try_variant_get(v["tweetUserName"], "$", "string"))),
         "countryname": keep(F.try_variant_get(v["countryName"], "$", "string")),
         "friendscount": keep(_numeric_value(v["friendsCount"], k["friendsCount"])),
+        **{f.lower(): keep(F.try_variant_get(v[f], "$", "string")) for f in new_fields},
     })
+    decoded_columns = [f.lower() for f in fields] + ["reason"]
     scratch = ["_txt", "_keys", "_tree", "_wf", "_lkeys", "_map"] + [
-        f"_{p}{i}" for p in "vk" for i in range(len(POST_FIELDS))]
-    kept = [c for c in d.columns if c not in scratch and c not in DECODED_COLUMNS]
+        f"_{p}{i}" for p in "vk" for i in range(len(fields))]
+    kept = [c for c in d.columns if c not in scratch and c not in decoded_columns]
     # The decoded columns leave through a one-row generator: the optimizer
     # pushes filters on them (reason IS NULL, thresholds) no further down, so
     # the decoding is not copied into every filter and runs once per row.
-    decoded = F.struct(*[F.col(c) for c in DECODED_COLUMNS])
+    decoded = F.struct(*[F.col(c) for c in decoded_columns])
     return d.select(*kept, F.inline(F.array(decoded)))
 
 

@@ -38,10 +38,10 @@ def master_to_posts(master: DataFrame) -> DataFrame:
     return master.select(*[F.col(c).alias(f) for c, f in zip(MASTER_COLUMNS, POST_FIELDS)])
 
 
-def decode_messages(messages: DataFrame, *keep) -> DataFrame:
+def decode_messages(messages: DataFrame, *keep, new_fields: tuple = ()) -> DataFrame:
     """Topic records with their payload decoded into master columns and a reason."""
     kept = messages.select(*keep, F.col("value").alias("_payload"))
-    return decode_post_columns(kept, "_payload").drop("_payload")
+    return decode_post_columns(kept, "_payload", new_fields=new_fields).drop("_payload")
 
 
 def valid_writes(messages: DataFrame) -> DataFrame:

@@ -1,12 +1,14 @@
 """Jobs that correct or trace the archived master: versions, withdrawn posts, recovered rejects."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from postlane.functions.payloads import decode_post_columns
 from postlane.operators.records import valid_writes
 from postlane.operators.upsert import ORDER, latest_with_order, write_order
-from postlane.plans.master import archive_topic, master_writes
+from postlane.plans.master import (MASTER_NAMESPACE, archive_topic, master_writes, provision_master, rejects_folder,
+                                   withdrawn_posts)
 from postlane.plans.views import master_view_rows, view_table
 from postlane.schemas import MASTER_COLUMNS, MASTER_KEY
 from postlane.session import run_dir
@@ -16,6 +18,7 @@ from postlane.sources.tables import read_table, table_path, topic_messages
 # Topic whose valid payloads withdraw the post that they name.
 NOTICES_TOPIC = "tweet_audit"
 REJECTS = "partition int, offset bigint, timestamp timestamp, payload string, reason string"
+RECOVERED = StructType([StructField("message", StringType())])
 
 
 def versions(writes: DataFrame) -> DataFrame:
@@ -36,46 +39,65 @@ def master_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return versions(master_writes(writes, read_table(spark, source_dir, "material")))
 
 
-def withdraw_posts(master: KeyedTable, view: KeyedTable, withdrawn: DataFrame) -> None:
-    """Removes the posts with these ids from the master, and rebuilds the friend-count view without them."""
-    master.replace(latest_with_order(master.writes(), MASTER_KEY).join(withdrawn, "tweetid", "left_anti"))
+def withdraw_posts(spark: SparkSession, work: str, ids: DataFrame, view: KeyedTable) -> None:
+    """Removes posts from the master under ``work`` for good, and rebuilds the friend-count view without them.
+
+    ``ids`` holds their ``tweetid``.  They are kept in a table beside the master, which every
+    archive load reads, so that no later delivery brings a post back.  Stop streams that write
+    the master first.  Withdrawing again changes nothing.
+    """
+    withdrawn = withdrawn_posts(spark, work)
+    withdrawn.write(ids.select("tweetid").where("tweetid IS NOT NULL").distinct().withColumn(ORDER, write_order(0)))
+    master = provision_master(spark, work)
+    master.replace(latest_with_order(master.writes(), MASTER_KEY).join(withdrawn.writes().select("tweetid"), "tweetid", "left_anti"))
     view.replace(master_view_rows(master.read()))
 
 
 def apply_deletion_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """The master without the posts that a notice on the audit topic withdraws.
 
-    The withdrawn ids are kept as a table; archive loads that are given it leave those posts
-    out, however late their messages arrive.
+    The topic is loaded once more afterwards, which doesn't bring them back.
     """
-    work = run_dir(spark, "deletions")
-    ids = valid_writes(topic_messages(spark, source_dir, NOTICES_TOPIC)).select("tweetid").distinct()
-    ids.write.parquet(f"{work}/withdrawn")
-    withdrawn = spark.read.schema(ids.schema).parquet(f"{work}/withdrawn")
-    master = archive_topic(spark, table_path(source_dir, "topic_messages"), work,
-                           read_table(spark, source_dir, "material"), withdrawn=withdrawn)
-    withdraw_posts(master, view_table(spark, f"{work}/batch_view/friendcountview"), withdrawn)
-    return master.read()
+    work, topic = run_dir(spark, "deletions"), table_path(source_dir, "topic_messages")
+    archive_topic(spark, topic, work, read_table(spark, source_dir, "material"))
+    ids = valid_writes(topic_messages(spark, source_dir, NOTICES_TOPIC)).select("tweetid")
+    withdraw_posts(spark, work, ids, view_table(spark, f"{work}/batch_view/friendcountview"))
+    return archive_topic(spark, topic, work).read()
+
+
+def _message() -> Column:
+    """What tells one message from another: its place on the topic and its content."""
+    return F.sha2(F.to_json(F.struct("partition", "offset", F.unix_micros("timestamp"), "payload")), 256)
+
+
+def _recovered(spark: SparkSession, work: str) -> KeyedTable:
+    return KeyedTable.create_if_absent(spark, f"{work}/{MASTER_NAMESPACE}/recovered_messages", RECOVERED, ["message"])
+
+
+def quarantine(spark: SparkSession, work: str) -> DataFrame:
+    """Messages that the archive under ``work`` rejected and no replay has recovered since."""
+    rejects = spark.read.schema(REJECTS).option("recursiveFileLookup", "true").parquet(rejects_folder(work))
+    recovered = _recovered(spark, work).writes().select("message")
+    return rejects.withColumn("message", _message()).join(recovered, "message", "left_anti").drop("message")
 
 
-def replay_rejects(rejects: DataFrame, master: KeyedTable, remaining_dir: str) -> None:
-    """Judges messages rejected for an unknown field again, without their unknown fields.
+def replay_rejects(spark: SparkSession, work: str) -> None:
+    """Judges messages that were rejected for an unknown field again, without their unknown fields.
 
-    Those that are valid now are written to the master at their own place in the write order;
-    all others are written to ``remaining_dir``, the quarantine from now on.
+    Those that are valid now are written to the master at their own place in the write order
+    and leave the quarantine; all others stay there.  Replaying again changes nothing.
     """
-    judged = decode_post_columns(rejects.withColumnRenamed("reason", "rejected_for"), "payload", extra_fields=True)
-    recovered = (F.col("rejected_for") == "unknown_field") & F.col("reason").isNull()
-    master.write(judged.where(recovered).withColumn(ORDER, write_order(1, "timestamp", "partition", "offset")), "recovered")
-    (judged.where(~recovered).select("partition", "offset", "timestamp", "payload", F.col("rejected_for").alias("reason"))
-     .write.mode("overwrite").parquet(remaining_dir))
+    rejects = quarantine(spark, work).where("reason = 'unknown_field'").drop("reason")
+    judged = decode_post_columns(rejects, "payload", extra_fields=True).where("reason IS NULL").withColumns(
+        {ORDER: write_order(1, "timestamp", "partition", "offset"), "message": _message()})
+    valid = judged.join(withdrawn_posts(spark, work).writes().select("tweetid"), "tweetid", "left_anti")
+    provision_master(spark, work).write(valid)
+    _recovered(spark, work).write(judged)
 
 
 def reprocess_rejects_to_master(spark: SparkSession, source_dir: str) -> DataFrame:
     """The master after an archive load whose quarantined messages with extra fields were replayed."""
     work = run_dir(spark, "replayed-rejects")
     master = archive_topic(spark, table_path(source_dir, "topic_messages"), work, read_table(spark, source_dir, "material"))
-    rejects = spark.read.schema(REJECTS).option("recursiveFileLookup", "true").parquet(
-        f"{work}/master_dataset/material_rejects")
-    replay_rejects(rejects, master, f"{work}/master_dataset/material_rejects_remaining")
+    replay_rejects(spark, work)
     return master.read()

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from postlane.functions.text import millis_to_date
 from postlane.operators.records import (decode_messages, friend_threshold_rows as _threshold,
                                         master_to_posts, post_messages)
-from postlane.operators.upsert import ORDER, latest_with_order, write_order
+from postlane.operators.upsert import ORDER, write_order
 from postlane.schemas import MASTER, MASTER_COLUMNS, MASTER_KEY, POSTS_TOPIC, TOPIC_RECORD
 from postlane.session import run_dir
 from postlane.sinks.keyed_table import KeyedTable
@@ -18,7 +19,7 @@ from postlane.streaming.runner import run_until_drained, start_foreach_batch
 
 MASTER_NAMESPACE = "master_dataset"
 MASTER_TABLE = "material"
-PRIOR_LOAD = "prior-load"
+WITHDRAWN = StructType([StructField("tweetid", LongType())])
 
 
 # Expected-result SQL (DuckDB dialect) over the landed tables registered as views
@@ -48,51 +49,56 @@ MASTER_BY_CREATED_DAY_SQL = """
 """
 
 
-def provision_master(spark: SparkSession, work: str, prior: DataFrame = None) -> KeyedTable:
-    """Create namespace folder and keyed master table if absent.
+def provision_master(spark: SparkSession, work: str, prior: DataFrame = None, schema: StructType = MASTER) -> KeyedTable:
+    """Create namespace and keyed master table if absent.
 
     ``prior`` (the master as it stood before this load) becomes the new
-    table's starting rows, older than any message; an existing table keeps
-    its data.
+    table's starting rows, older than any message.  An existing table keeps its data and gains
+    the columns of ``schema`` that it lacks.
     """
-    return KeyedTable.create_if_absent(spark, f"{work}/{MASTER_NAMESPACE}/{MASTER_TABLE}", MASTER,
-                                       MASTER_KEY, prior)
+    master = KeyedTable.create_if_absent(spark, f"{work}/{MASTER_NAMESPACE}/{MASTER_TABLE}", schema, MASTER_KEY, prior)
+    master.add_columns(schema)
+    return master
+
 
+def withdrawn_posts(spark: SparkSession, work: str) -> KeyedTable:
+    """Ids of the posts that no load may bring back into the master under ``work``."""
+    return KeyedTable.create_if_absent(spark, f"{work}/{MASTER_NAMESPACE}/withdrawn", WITHDRAWN, ["tweetid"])
 
-def load_prior_master(master: KeyedTable, material: DataFrame) -> None:
-    """Load the master as it stood before this run; it is older than any message."""
-    master.write(material.withColumn(ORDER, write_order(0)), PRIOR_LOAD)
+
+def rejects_folder(work: str) -> str:
+    return f"{work}/{MASTER_NAMESPACE}/{MASTER_TABLE}_rejects"
 
 
 def start_archive(spark: SparkSession, topic_path: str, work: str, material: DataFrame = None,
                   topic: str = POSTS_TOPIC, fmt: str = "parquet", options: dict = None,
-                  max_files_per_trigger: int = None, after_write=None, trigger: str = None,
-                  withdrawn: DataFrame = None):
+                  max_files_per_trigger: int = None, after_write=None, trigger: str = None, new_fields: tuple = ()):
     """Start (or resume) the archive stream into the master under ``work``.
 
-    Posts whose ``tweetid`` is among the ``withdrawn`` ones aren't loaded.
+    Posts withdrawn by ``corrections.withdraw_posts`` aren't loaded.  ``new_fields`` names text
+    fields that payloads may have besides the post's own; the master gains a column for each.
 
     Returns (master table, running query).  With a processing-time
     ``trigger`` the query keeps archiving until stopped; with none it stops by
     itself once the available input is consumed.
     """
-    master = provision_master(spark, work, material)
+    schema = StructType([*MASTER.fields, *(StructField(f.lower(), StringType()) for f in new_fields)])
+    master = provision_master(spark, work, material, schema)
     stream = topic_stream(spark, topic_path, topic, fmt, options, max_files_per_trigger)
-    handler = archive_handler(master, f"{work}/{MASTER_NAMESPACE}/{MASTER_TABLE}_rejects", "archive",
-                              after_write, withdrawn)
+    handler = archive_handler(master, rejects_folder(work), after_write, withdrawn_posts(spark, work), new_fields)
     return master, start_foreach_batch(stream, handler, f"{work}/checkpoints/archive", trigger)
 
 
 def archive_topic(spark: SparkSession, topic_path: str, work: str, material: DataFrame = None,
                   topic: str = POSTS_TOPIC, fmt: str = "parquet", options: dict = None,
-                  max_files_per_trigger: int = None, after_write=None, withdrawn: DataFrame = None) -> KeyedTable:
+                  max_files_per_trigger: int = None, after_write=None, new_fields: tuple = ()) -> KeyedTable:
     """Run (or resume) the archive stream from ``topic_path`` into the master under ``work``.
 
     The checkpoint, master and rejects all live under ``work``; running again
     with the same ``work`` resumes from committed progress.
     """
     master, query = start_archive(spark, topic_path, work, material, topic, fmt, options,
-                                  max_files_per_trigger, after_write, withdrawn=withdrawn)
+                                  max_files_per_trigger, after_write, new_fields=new_fields)
     run_until_drained(query)
     return master
 
@@ -168,19 +174,12 @@ def column_subset_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Write only (tweetid, createdat, friendscount) of the latest valid writes.
 
     Stored keys keep userid, tweetusername and countryname; new keys get null
-    there.  The result is written as a new generation of the master, next to
-    the one being read, and returned as read back.
+    there.  The rows written are completed from the master, which is bucketed by its key,
+    so only the updates are shuffled.
     """
-    work = run_dir(spark, "subset-upsert")
-    master = provision_master(spark, work, read_table(spark, source_dir, "material"))
-    current = latest_with_order(master.writes(), MASTER_KEY)
-    updates = latest_valid_writes(spark, source_dir).select(*MASTER_KEY, F.col("friendscount").alias("_new_fc"),
-                                                            F.lit(True).alias("_written"), F.col(ORDER).alias("_new_order"))
-    merged = current.join(updates, MASTER_KEY, "full_outer").select(
-        *MASTER_KEY, "userid", "tweetusername", "countryname",
-        F.when(F.col("_written").isNotNull(), F.col("_new_fc")).otherwise(F.col("friendscount"))
-        .alias("friendscount"), F.greatest(ORDER, "_new_order").alias(ORDER))
-    master.replace(merged)
+    master = provision_master(spark, run_dir(spark, "subset-upsert"), read_table(spark, source_dir, "material"))
+    updates = latest_valid_writes(spark, source_dir).select(*MASTER_KEY, "friendscount", ORDER)
+    master.write(updates.join(master.read().drop("friendscount"), MASTER_KEY, "left"))
     return master.read()
 
 
@@ -189,7 +188,7 @@ def create_master_if_absent(spark: SparkSession, source_dir: str) -> DataFrame:
     provision again (a no-op on existing data) and read the table back."""
     work = run_dir(spark, "provision")
     master = provision_master(spark, work)
-    load_prior_master(master, read_table(spark, source_dir, "material"))
+    master.write(read_table(spark, source_dir, "material").withColumn(ORDER, write_order(0)))
     again = provision_master(spark, work)
     return again.read()
 
@@ -215,22 +214,30 @@ def republish_master_to_topic(spark: SparkSession, source_dir: str) -> DataFrame
     topic_dir = f"{run_dir(spark, 'republish')}/topic"
     posts = master_to_posts(read_table(spark, source_dir, "material"))
     messages = post_messages(posts).withColumn("received_at", F.current_timestamp())
-    topic_records(messages, POSTS_TOPIC).write.mode("errorifexists").parquet(topic_dir)
+    topic_records(messages, F.lit(POSTS_TOPIC)).write.mode("errorifexists").parquet(topic_dir)
     return (spark.read.schema(TOPIC_RECORD).parquet(topic_dir)
             .select(F.col("key").cast("string").alias("key"), F.col("value").cast("string").alias("value")))
 
 
 def master_compaction(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Archive the posts topic into the master, then compact it.
+    """Archive the posts topic into the master, then keep only the latest write of each key.
 
-    Every micro-batch adds a write set that each read must resolve; compaction
-    folds the prior load and all write sets into one base of a new generation
-    (one row per key), written beside the current generation so its readers
-    are not disturbed.  Returns the compacted master, which equals the master
-    before compaction.
+    The master keeps every write until then.  Returns the compacted master, which equals the
+    master before.
     """
     work = run_dir(spark, "compaction")
     table = archive_topic(spark, table_path(source_dir, "topic_messages"), work,
                           read_table(spark, source_dir, "material"))
     table.compact()
     return table.read()
+
+
+def load_master_with_new_column(spark: SparkSession, source_dir: str, new_fields: tuple = ("lang",)) -> DataFrame:
+    """Load the topic into a master of six columns once the feed sends further text fields.
+
+    The master gains a column for each new field; stored rows have null there.
+    Payloads with any other unknown field are quarantined as before.
+    """
+    work = run_dir(spark, "new-column")
+    provision_master(spark, work, read_table(spark, source_dir, "material"))
+    return archive_topic(spark, table_path(source_dir, "topic_messages"), work, new_fields=new_fields).read()

@@ -5,19 +5,25 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
-from postlane.operators.records import friend_threshold_rows, valid_writes, view_rows_written
+from postlane.operators.records import decode_messages, friend_threshold_rows, valid_writes, view_rows_written
 from postlane.operators.upsert import ORDER, latest_per_key, write_order
 from postlane.plans.master import master_writes
 from postlane.schemas import FRIEND_THRESHOLD, MASTER_KEY, VIEW, VIEW_COLUMNS, VIEW_KEY
 from postlane.session import run_dir
 from postlane.sinks.keyed_table import KeyedTable
-from postlane.sources.streams import topic_stream
+from postlane.sources.streams import EARLIEST, topic_stream
 from postlane.sources.tables import read_table, table_path, topic_messages
-from postlane.streaming.realtime import realtime_view_handler
+from postlane.streaming.handlers import resolve_handler
+from postlane.streaming.realtime import PREVIEW_ROWS, realtime_view_handler
 from postlane.streaming.runner import REALTIME_TRIGGER, run_until_drained, start_foreach_batch
 
-PREVIEW_ROWS = 20
+# Handler that turns decoded messages into writes of the realtime view, unless the setting names another.
+VIEW_HANDLER = "postlane.streaming.handlers:friend_count_writes"
+VIEW_HANDLER_SETTING = "postlane.view.handler"
+# When the realtime view's stream first started on a topic that already held messages.
+VIEW_STARTED_AT = datetime(2026, 3, 16, tzinfo=timezone.utc)
 # When the batch view that the serving layer reads was last refreshed.
 REFRESHED_AT = datetime(2026, 3, 16, tzinfo=timezone.utc)
 
@@ -72,12 +78,9 @@ def refresh_batch_view(view: KeyedTable, master: DataFrame, threshold: int = FRI
     """Upsert the master's rows above the threshold into the view.
 
     Only (userid, createdat, friendscount) is written; view rows the master
-    does not write keep their values.  The refreshed view is written as a new
-    generation, so running the refresh again rewrites the same rows.
+    does not write keep their values.  Each refresh is newer than the one before.
     """
-    current = view.read().withColumn(ORDER, write_order(0))
-    fresh = master_view_rows(master, threshold).withColumn(ORDER, write_order(1))
-    view.replace(latest_per_key(current.unionByName(fresh), VIEW_KEY))
+    view.write(master_view_rows(master, threshold).withColumn(ORDER, write_order(1, F.current_timestamp())))
 
 
 def batch_friendcount_view(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -91,8 +94,7 @@ def batch_friendcount_view(spark: SparkSession, source_dir: str) -> DataFrame:
 def batch_view_rebuild(spark: SparkSession, source_dir: str) -> DataFrame:
     """Full rebuild of the batch view: exactly the master's rows above 500.
 
-    The new view is written as the next generation beside the current one and
-    becomes current only once complete.
+    The new view is written beside the current one and takes its name once complete.
     """
     view = view_table(spark, f"{run_dir(spark, 'view-rebuild')}/batch_view/friendcountview")
     view.replace(master_view_rows(read_table(spark, source_dir, "material")))
@@ -134,29 +136,58 @@ def stale_view_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def start_realtime_view(spark: SparkSession, topic_path: str, work: str, prior: DataFrame = None,
                         fmt: str = "parquet", options: dict = None, trigger: str = REALTIME_TRIGGER,
-                        max_files_per_trigger: int = None, after_write=None):
+                        max_files_per_trigger: int = None, after_write=None, starting: str | datetime = EARLIEST,
+                        preview_dir: str = None):
     """Start (or resume) the realtime view stream; returns (view, running query).
 
     For a long-running service: the query keeps consuming the topic every
     ``trigger`` until stopped.  State lives under ``work``.
+
+    ``starting`` (earliest, latest or a moment) holds for the first start only; a restart goes
+    on where the stream stopped.  The session setting ``postlane.view.handler`` may name another
+    handler for the decoded messages: a function that returns the view's columns and ``_order``.
+    With ``preview_dir`` up to 20 rows of every micro-batch are printed and kept there.
     """
     view = view_table(spark, f"{work}/realtime_view/friendcountview", prior)
-    stream = topic_stream(spark, topic_path, fmt=fmt, options=options,
-                          max_files_per_trigger=max_files_per_trigger)
-    handler = realtime_view_handler(view, "realtime", after_write=after_write)
-    return view, start_foreach_batch(stream, handler, f"{work}/checkpoints/realtime", trigger)
+    stream = topic_stream(spark, topic_path, fmt=fmt, options=options, max_files_per_trigger=max_files_per_trigger,
+                          starting=starting, start_dir=f"{work}/checkpoints/realtime-start")
+    writes = decode_messages(stream, "partition", "offset", "timestamp").transform(
+        resolve_handler(spark.conf.get(VIEW_HANDLER_SETTING, None) or VIEW_HANDLER))
+    handler = realtime_view_handler(view, after_write, preview_dir)
+    return view, start_foreach_batch(writes, handler, f"{work}/checkpoints/realtime", trigger)
 
 
 def realtime_view(spark: SparkSession, topic_path: str, work: str, prior: DataFrame = None,
                   fmt: str = "parquet", options: dict = None, trigger: str = REALTIME_TRIGGER,
-                  max_files_per_trigger: int = None, after_write=None) -> KeyedTable:
+                  max_files_per_trigger: int = None, after_write=None, starting: str | datetime = EARLIEST,
+                  preview_dir: str = None) -> KeyedTable:
     """Run (or resume) the realtime view stream until the topic is drained, then stop."""
     view, query = start_realtime_view(spark, topic_path, work, prior, fmt, options, trigger,
-                                      max_files_per_trigger, after_write)
+                                      max_files_per_trigger, after_write, starting, preview_dir)
     run_until_drained(query)
     return view
 
 
+def realtime_view_from_latest(spark: SparkSession, source_dir: str, started_at: datetime = VIEW_STARTED_AT) -> DataFrame:
+    """The realtime view of a stream that first started on a topic with history.
+
+    Only messages that arrived after ``started_at`` reach the view; its other rows stay as they were.
+    """
+    view = realtime_view(spark, table_path(source_dir, "topic_messages"), run_dir(spark, "view-from-latest"),
+                         read_table(spark, source_dir, "friendcount_view"), starting=started_at)
+    return view.read()
+
+
+def preview_micro_batches(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to 20 whole rows of every micro-batch that the realtime view writes, with its number.
+
+    They are also printed, with their schema, while the stream runs.
+    """
+    work = run_dir(spark, "batch-preview")
+    realtime_view(spark, table_path(source_dir, "topic_messages"), work, preview_dir=f"{work}/preview")
+    return spark.read.schema(StructType([*VIEW.fields, StructField("batch_id", LongType())])).parquet(f"{work}/preview")
+
+
 def realtime_friendcount_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the posts topic in 10-second micro-batches into the realtime view."""
     work = run_dir(spark, "realtime-view")

@@ -1,188 +1,129 @@
-"""A keyed table on plain parquet: whole-row upserts, latest write wins.
-
-Parquet has no MERGE or primary key, so a keyed table is kept as a set of
-write sets, each a parquet folder of rows carrying a write order, and a read
-resolves them to one row per key (operators.upsert).  This is the smallest
-layout that gives the semantics the jobs need:
-
-* ``_spec/``   one JSON row: the column schema and the key columns, written
-  only if absent, so provisioning twice leaves the table alone;
-* ``writes/label=<label>/`` write sets; writing a label again overwrites it, so
-  a replayed micro-batch or refresh never adds rows;
-* ``bases/gNNNNNN/`` the resolved rows that generation N starts from (one per
-  key, each with the write order that won);
-* ``_gens/gNNNNNN/`` a marker written after a base is complete, naming the write
-  sets that it takes the place of.
-
-A read resolves the newest marked base together with every write set that it
-doesn't name.  A write set that another handle adds while a rebuild or
-compaction runs is therefore kept, and readers of the old base aren't disturbed.
+"""Keyed tables in Spark's catalog: whole-row upserts, latest write wins.
+
+Parquet has no MERGE and no primary key.  A keyed table therefore keeps every write, each
+row with its write order, and a read takes the latest write of each key.  The table is
+bucketed by its key, so that reading needs no shuffle; only what is written is shuffled,
+once.  A micro-batch that is written again after a failure adds rows that it added before,
+which changes nothing.
+
+The catalog knows the columns, and the table's properties name the key.  Its files lie in a
+folder of the caller's, so that a session without a lasting catalog finds them again.
 """
 
-import json
+import hashlib
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from postlane.operators.upsert import ORDER, latest_per_key, latest_with_order, write_order
 from postlane.schemas import WRITE_ORDER
 
-LABEL = "label"
-NO_WRITES = "none"
-_SPEC = "columns string, key array<string>"
+KEY = "postlane.key"
+HAS_INITIAL = "postlane.has_initial_rows"
+
+
+def _ddl(fields: list) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in fields)
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 class KeyedTable:
-    """Handle on one keyed table folder; the handle is the table's writer."""
+    """Handle on one keyed table of the catalog, by its name."""
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: list):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.schema = schema
-        self.key = list(key)
+    def __init__(self, spark: SparkSession, name: str, root: str):
+        self.spark, self.name, self.root = spark, name, root
 
-    # -- provisioning -----------------------------------------------------
     @classmethod
     def create_if_absent(cls, spark: SparkSession, root: str, schema: StructType, key: list,
                          initial: DataFrame = None) -> "KeyedTable":
-        """Create the table unless it exists, starting from ``initial`` rows.
-
-        ``initial`` (the table as it stood before, e.g. an earlier load) is
-        resolved to one row per key once and becomes the first generation's
-        base, older than any later write; reads then only resolve what is
-        written afterwards.  An existing table keeps its spec and data and
-        ignores ``initial``; the returned handle follows the stored spec.  The
-        first generation counts as existing only once its marker is written,
-        so a creation that failed half way is redone.
+        """The table whose files lie in ``root``, created in a namespace for its parent folder unless it exists.
+
+        ``initial`` (the table as it stood before, e.g. an earlier load) is written into a new
+        table, older than any later write.  An existing table keeps its columns, key and data.
+        The number of buckets is that of the session's shuffle partitions.
         """
-        root = root.rstrip("/")
-        spec = spark.range(1).select(F.lit(schema.json()).alias("columns"),
-                                     F.array(*[F.lit(k) for k in key]).alias("key"))
-        spec.coalesce(1).write.mode("ignore").json(f"{root}/_spec")
-        stored = spark.read.schema(_SPEC).json(f"{root}/_spec").first()
-        table = cls(spark, root, StructType.fromJson(json.loads(stored["columns"])),
-                    stored["key"])
-        if not table._has_generation():
-            if initial is None:
-                base = table._empty()
-            else:
-                rows = initial.withColumn(ORDER, write_order(0)) if ORDER not in initial.columns else initial
-                base = latest_with_order(table._conform(rows), table.key)
-            table._conform(table._empty()).write.mode("overwrite").parquet(table._write_dir(NO_WRITES))
-            table._start_generation(0, base, [])
-        return table
+        folder, _, table = root.rstrip("/").rpartition("/")
+        space = re.sub(r"\W", "_", f"{folder.rpartition('/')[2]}_{hashlib.sha256(folder.encode()).hexdigest()[:10]}")
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{space}` LOCATION {_quoted(folder)}")
+        made = cls(spark, f"`{space}`.`{table}`", root.rstrip("/"))
+        made._create(made.name, made.root, schema, key)
+        if initial is not None and made._property(HAS_INITIAL) is None:
+            made.write(initial if ORDER in initial.columns else initial.withColumn(ORDER, write_order(0)))
+            spark.sql(f"ALTER TABLE {made.name} SET TBLPROPERTIES ('{HAS_INITIAL}' = 'true')")
+        return made
+
+    def _create(self, name: str, root: str, schema: StructType, key: list) -> None:
+        fields = [*(f for f in schema.fields if f.name != ORDER), StructField(ORDER, WRITE_ORDER)]
+        buckets = self.spark.conf.get("spark.sql.shuffle.partitions")
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(fields)}) USING parquet "
+                       f"CLUSTERED BY ({', '.join(f'`{k}`' for k in key)}) INTO {buckets} BUCKETS "
+                       f"LOCATION {_quoted(root)} TBLPROPERTIES ('{KEY}' = '{','.join(key)}')")
+
+    def _property(self, name: str) -> str:
+        rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").where(F.col("key") == name).collect()
+        return rows[0]["value"] if rows else None
+
+    @property
+    def key(self) -> list:
+        return self._property(KEY).split(",")
+
+    def add_columns(self, schema: StructType) -> None:
+        """Adds the columns of ``schema`` that the table lacks; stored rows have null there."""
+        present = {c.lower() for c in self.spark.table(self.name).columns}
+        if new := [f for f in schema.fields if f.name.lower() not in present]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({_ddl(new)})")
+
+    def _insert(self, rows: DataFrame, name: str) -> None:
+        key = self.key
 
-    @classmethod
-    def open(cls, spark: SparkSession, root: str) -> "KeyedTable":
-        """Handle on an existing table, following its stored spec."""
-        stored = spark.read.schema(_SPEC).json(f"{root.rstrip('/')}/_spec").first()
-        return cls(spark, root, StructType.fromJson(json.loads(stored["columns"])), stored["key"])
-
-    # -- layout -----------------------------------------------------------
-    def _write_schema(self) -> StructType:
-        return StructType(list(self.schema.fields) + [StructField(ORDER, WRITE_ORDER)])
-
-    def _empty(self) -> DataFrame:
-        """No rows, in the stored layout (built in the JVM, no Python rows)."""
-        return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name)
-                                            for f in self._write_schema().fields])
-
-    def _base_dir(self, gen: int) -> str:
-        return f"{self.root}/bases/g{gen:06d}"
-
-    def _write_dir(self, label: str) -> str:
-        if not re.fullmatch(r"[\w.-]+", label):
-            raise ValueError(f"a label has letters, digits, dots, dashes and underscores only: {label!r}")
-        return f"{self.root}/writes/{LABEL}={label}"
-
-    def _start_generation(self, gen: int, base: DataFrame, folded: list) -> None:
-        """Write a generation's base, then mark it complete."""
-        self._conform(base).write.mode("overwrite").parquet(self._base_dir(gen))
-        marker = self.spark.range(1).select(F.lit(gen).alias("gen"), F.array(*map(F.lit, folded)).cast("array<string>")
-                                            .alias("folded"))
-        marker.coalesce(1).write.mode("errorifexists" if gen else "overwrite").json(f"{self.root}/_gens/g{gen:06d}")
-
-    def _markers(self) -> DataFrame:
-        return (self.spark.read.schema("gen int, folded array<string>").option("recursiveFileLookup", "true")
-                .json(f"{self.root}/_gens"))
-
-    def _has_generation(self) -> bool:
-        try:
-            return self._markers().first() is not None
-        except Exception as err:
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return False
-            raise
-
-    def generation(self) -> int:
-        """The newest complete generation."""
-        return self._markers().agg(F.max("gen")).first()[0]
-
-    # -- writes -----------------------------------------------------------
-    def _conform(self, rows: DataFrame) -> DataFrame:
-        """Rows in the stored layout; a null key fails the write."""
         def column(f):
             value = F.col(f.name).cast(f.dataType) if f.name in rows.columns else F.lit(None).cast(f.dataType)
-            if f.name in self.key:
+            if f.name in key:
                 value = F.coalesce(value, F.raise_error(F.lit(f"{f.name} is a key and can't be null")).cast(f.dataType))
             return value.alias(f.name)
-        return rows.select(*map(column, self.schema.fields), F.col(ORDER).cast(WRITE_ORDER).alias(ORDER))
 
-    def write(self, rows: DataFrame, label: str) -> None:
-        """Upsert whole rows as write set ``label``.
+        buckets = int(self.spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Num Buckets'").first()["data_type"])
+        (rows.select(*map(column, self.spark.table(name).schema.fields)).repartition(buckets, *key)
+         .write.insertInto(name))
 
-        ``rows`` carries the table columns (absent ones are written as null)
-        and an ``_order`` column; writing the same label again replaces it.
-        """
-        self._conform(rows).write.mode("overwrite").parquet(self._write_dir(label))
+    def write(self, rows: DataFrame) -> None:
+        """Upserts whole rows: those of ``rows``, which carry an ``_order`` column; absent columns become null."""
+        self._insert(rows, self.name)
 
-    def _labels(self) -> list:
-        return [r[0] for r in self._read_sets().select(LABEL).distinct().collect()]
+    @property
+    def schema(self) -> StructType:
+        """The table's columns, without the write order."""
+        return StructType([f for f in self.spark.table(self.name).schema.fields if f.name != ORDER])
 
-    def replace(self, rows: DataFrame, tier: int = 0) -> int:
-        """Make ``rows`` (one per key) the whole table as a new generation.
+    def writes(self) -> DataFrame:
+        """Every stored write with its order."""
+        self.spark.catalog.refreshTable(self.name)
+        return self.spark.table(self.name)
 
-        Rows that carry an ``_order`` column keep it, so later writes are
-        still compared with the order that won; rows without one get the
-        load ``tier`` (older than any message).  Write sets present when this
-        starts are replaced, later ones stay.
-        """
-        gen, folded = self.generation() + 1, self._labels()
-        self._start_generation(gen, rows if ORDER in rows.columns else rows.withColumn(ORDER, write_order(tier)), folded)
-        return gen
-
-    def compact(self) -> int:
-        """Fold the present write sets into the base of a new generation, keeping
-        each key's winning write order."""
-        gen, folded = self.generation(), self._labels()
-        present = self.base(gen).unionByName(self.write_sets(gen, folded))
-        self._start_generation(gen + 1, latest_with_order(present, self.key), folded)
-        return gen + 1
-
-    # -- reads ------------------------------------------------------------
-    def _read_sets(self) -> DataFrame:
-        schema = StructType([*self._write_schema().fields, StructField(LABEL, StringType())])
-        return self.spark.read.schema(schema).parquet(f"{self.root}/writes")
-
-    def base(self, gen: int = None) -> DataFrame:
-        """The resolved rows a generation starts from, with their write order."""
-        gen = self.generation() if gen is None else gen
-        return self.spark.read.schema(self._write_schema()).parquet(self._base_dir(gen))
-
-    def write_sets(self, gen: int = None, labels: list = None) -> DataFrame:
-        """Rows of the write sets (or of those named) that a generation's base doesn't hold, unresolved."""
-        gen = self.generation() if gen is None else gen
-        folded = self._markers().where(F.col("gen") == gen).first()["folded"]
-        sets = self._read_sets().where(~F.col(LABEL).isin(folded))
-        return (sets if labels is None else sets.where(F.col(LABEL).isin(labels))).drop(LABEL)
-
-    def writes(self, gen: int = None) -> DataFrame:
-        """Every stored row of a generation (base and write sets) with its order."""
-        gen = self.generation() if gen is None else gen
-        return self.base(gen).unionByName(self.write_sets(gen))
-
-    def read(self, gen: int = None) -> DataFrame:
+    def read(self) -> DataFrame:
         """The table: one row per key, the latest write's whole row."""
-        return latest_per_key(self.writes(gen), self.key)
+        return latest_per_key(self.writes(), self.key)
+
+    def replace(self, rows: DataFrame) -> None:
+        """Makes ``rows`` the whole table.
+
+        They are written as a new table, which then takes over the name; the old one stays in
+        the catalog under another.  Rows without an ``_order`` column become older than any
+        message.  Writes that streams add meanwhile go to the old table, so stop them first.
+        """
+        mark = uuid.uuid4().hex[:12]
+        new, old = (f"{self.name[:-1]}_{word}_{mark}`" for word in ("new", "before"))
+        self._create(new, f"{self.root}-{mark}", self.spark.table(self.name).schema, self.key)
+        self._insert(rows if ORDER in rows.columns else rows.withColumn(ORDER, write_order(0)), new)
+        self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {old}")
+        self.spark.sql(f"ALTER TABLE {new} RENAME TO {self.name}")
+
+    def compact(self) -> None:
+        """Keeps only the latest write of each key, with its order; stop streams that write first."""
+        self.replace(latest_with_order(self.writes(), self.key))

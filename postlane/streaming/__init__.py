@@ -1,8 +1,6 @@
 """Structured Streaming jobs: ingest, archive and the realtime view.
 
-Every sink is a ``foreachBatch`` that writes the micro-batch's output to a
-folder named by the batch id with overwrite, so a batch that is replayed after
-a failure (it ran, but its commit was not recorded) replaces its own output
-instead of adding to it.  Together with the checkpoint this gives
-exactly-once results on files.
+A batch that ran but whose commit wasn't recorded runs again.  Nothing is then written
+twice: appended files are listed in Spark's commit log, a micro-batch's own folder is
+overwritten, and keyed tables absorb equal writes.
 """

@@ -12,6 +12,7 @@ from typing import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postlane.operators.records import view_rows_written
 from postlane.schemas import FRIEND_THRESHOLD, VIEW_COLUMNS
 
 
@@ -27,3 +28,8 @@ def friend_count_rows(decoded: DataFrame) -> DataFrame:
     """Default handler: friend-count view rows of valid decoded payloads."""
     return (decoded.where(F.col("reason").isNull() & (F.col("friendscount") > F.lit(FRIEND_THRESHOLD)))
             .select(*VIEW_COLUMNS))
+
+
+def friend_count_writes(decoded: DataFrame) -> DataFrame:
+    """Handler of the realtime view: its rows, each with its write order."""
+    return view_rows_written(decoded.where(F.col("reason").isNull()))

@@ -1,34 +1,46 @@
-"""Landed statuses -> message topic.
+"""Landed statuses -> message topic, in one pass over the feed.
 
-Per micro-batch (read once and cached): count every received status, keep
-those matching a tracked term or an active box, send the matching ones without
-a place to the rejects folder (reason ``missing_place``), and publish the rest
-as keyed JSON messages.  Counts, rejects and messages are written as the
-batch's own folders, so a replay after a failure overwrites instead of adding.
+Every status received becomes one topic record:
 
-On a topic folder a message is stored with Kafka's record columns: the key,
-the JSON value, the topic, the partition chosen by the key, and as timestamp
-the time the status was received (the producer's create time); a folder has no
-broker to assign offsets, so the offset is null.  With ``fmt="kafka"`` the key
-and value are sent to the broker instead (at least once: a replayed batch is
-sent again, which the keyed archive absorbs).
+* a status that matches a tracked term or an active box and has a place: the post as keyed
+  JSON on the posts topic;
+* one that matches but has no place: the whole status as JSON on a topic of its own, from
+  where it can be won back;
+* any other: a record without topic, key and value, which takes next to no room.  The
+  number of records is therefore the number of statuses received.
+
+A record has Kafka's columns: the partition is chosen by the key, and the timestamp is the
+time the status was received (the producer's create time); a folder has no
+broker to assign offsets, so the offset is null.
+
+Spark's file sink writes the records and logs the files of each committed micro-batch.  All
+who read the folder with Spark, a running stream too, follow that log and see each record
+once, also when a batch is written again after a failure.  With ``fmt="kafka"`` the records that
+have a topic are sent to the broker instead (at least once: the keyed archive absorbs repeats).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from postlane.operators import filters
 from postlane.operators.records import flatten_statuses, post_messages
-from postlane.schemas import POSTS_TOPIC
-from postlane.streaming.runner import BatchHook, write_batch_output
+from postlane.schemas import POSTS_TOPIC, STATUS
+from postlane.streaming.runner import start_append
 
+NO_PLACE_TOPIC = f"{POSTS_TOPIC}_{filters.MISSING_PLACE}"
+#: Keeps microseconds and the zone of a status's times in JSON.
+STATUS_JSON = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+#: Name under which the stream's progress reports the number of statuses received.
+RECEIVED = "received"
 
-def topic_records(messages: DataFrame, topic: str) -> DataFrame:
+
+def topic_records(messages: DataFrame, topic: Column) -> DataFrame:
     """Keyed messages (key, value, received_at) as topic records."""
     return messages.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
-        F.lit(topic).alias("topic"),
+        topic.alias("topic"),
         F.col("key").cast("int").alias("partition"),
         F.lit(None).cast("bigint").alias("offset"),
         F.col("received_at").alias("timestamp"),
@@ -36,41 +48,24 @@ def topic_records(messages: DataFrame, topic: str) -> DataFrame:
     )
 
 
-def publish(records: DataFrame, topic_dir: str, batch_id: int, fmt: str = "parquet",
-            options: dict = None) -> None:
-    """Write one batch of topic records to a topic folder or a Kafka topic.
-
-    A failed write raises, which fails the batch and so the stream.
-    """
-    if fmt == "kafka":
-        (records.select("key", "value", "topic").write.format("kafka")
-         .options(**dict(options or {})).save())
-    else:
-        write_batch_output(records, topic_dir, batch_id, fmt)
-
+def ingest_records(statuses: DataFrame, terms: list, boxes: list) -> DataFrame:
+    """One topic record for every status; see the module's description."""
+    whole = F.struct(*STATUS.fieldNames()).alias("status")
+    flagged = filters.term_or_box_flags(statuses, terms, boxes).withColumn("matched", F.col("by_term") | F.col("by_box"))
+    posts = flatten_statuses(flagged, "received_at", "matched", whole)
+    messages = post_messages(posts, "received_at", "matched", "status")
+    matched, has_place = F.col("matched"), F.col("status.place").isNotNull()
+    value = F.when(has_place, F.col("value")).otherwise(F.to_json("status", STATUS_JSON))
+    sent = messages.withColumns({"key": F.when(matched, F.col("key")), "value": F.when(matched, value)})
+    return topic_records(sent, F.when(matched & has_place, F.lit(POSTS_TOPIC)).when(matched, F.lit(NO_PLACE_TOPIC)))
 
-def ingest_batch(batch: DataFrame, batch_id: int, terms: list, boxes: list, topic_dir: str,
-                 rejects_dir: str, counts_dir: str, topic: str = POSTS_TOPIC, fmt: str = "parquet",
-                 options: dict = None) -> None:
-    batch = batch.persist()
-    try:
-        write_batch_output(batch.agg(F.count(F.lit(1)).alias("received")).coalesce(1), counts_dir, batch_id)
-        matched = filters.filter_terms_or_box(batch, terms, boxes)
-        rejects = (filters.place_decision(matched).where(~F.col("accepted"))
-                   .drop("accepted", "by_term", "by_box"))
-        write_batch_output(rejects, rejects_dir, batch_id)
-        posts = flatten_statuses(matched.where(F.col("place").isNotNull()), "received_at")
-        publish(topic_records(post_messages(posts, "received_at"), topic), topic_dir, batch_id, fmt, options)
-    finally:
-        batch.unpersist()
 
-
-def ingest_handler(terms: list, boxes: list, topic_dir: str, rejects_dir: str, counts_dir: str,
-                   topic: str = POSTS_TOPIC, fmt: str = "parquet", options: dict = None,
-                   after_write: BatchHook = None):
-    """foreachBatch handler publishing matching statuses to the topic."""
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        ingest_batch(batch, batch_id, terms, boxes, topic_dir, rejects_dir, counts_dir, topic, fmt, options)
-        if after_write is not None:
-            after_write(batch_id)
-    return handle
+def start_publishing(statuses: DataFrame, terms: list, boxes: list, topic_dir: str, checkpoint: str,
+                     trigger: str = None, fmt: str = "parquet", options: dict = None) -> StreamingQuery:
+    """Starts the stream that publishes the statuses to a topic folder or to Kafka."""
+    counted = statuses.observe(RECEIVED, F.count(F.lit(1)).alias(RECEIVED))
+    records = ingest_records(counted, terms, boxes)
+    if fmt == "kafka":
+        return start_append(records.where(F.col("topic").isNotNull()).select("key", "value", "topic"), None, checkpoint,
+                            trigger, fmt, options)
+    return start_append(records, topic_dir, checkpoint, trigger, fmt, options)

@@ -26,6 +26,19 @@ def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], N
     return writer.start()
 
 
+def start_append(stream: DataFrame, path: str, checkpoint: str, trigger: str = None, fmt: str = "parquet",
+                 options: dict = None) -> StreamingQuery:
+    """Start a stream that appends its rows through one of Spark's own sinks.
+
+    A file sink keeps a log of committed files beside them, which makes a batch that is
+    written again after a failure appear once.  ``trigger`` is as above.
+    """
+    writer = stream.writeStream.format(fmt).options(**dict(options or {})).option("checkpointLocation", checkpoint)
+    if path:
+        writer = writer.option("path", path)
+    return (writer.trigger(processingTime=trigger) if trigger else writer.trigger(availableNow=True)).start()
+
+
 def run_until_drained(query: StreamingQuery, timeout_s: float = 3600) -> None:
     """Wait until the query has consumed all available input, then stop it.
 

@@ -35,13 +35,17 @@ def test_withdrawn_posts_stay_away(spark, any_dir, tmp_path):
     expected = sorted((r for r in brute.master_after_archive(any_dir).values() if r[0] not in gone), key=repr)
     assert _rows(corrections.apply_deletion_notices(spark, any_dir)) == expected
 
-    topic, withdrawn = table_path(any_dir, "topic_messages"), spark.createDataFrame([(i,) for i in gone - {None}], "tweetid bigint")
-    table = master.archive_topic(spark, topic, f"{tmp_path}/first", read_table(spark, any_dir, "material"))
-    view = views.view_table(spark, f"{tmp_path}/view")
-    corrections.withdraw_posts(table, view, withdrawn)
-    handler = master.archive_handler(table, f"{tmp_path}/rejects", "later", withdrawn=withdrawn)
-    handler(messages.topic_messages(spark, any_dir), 0)
-    assert _rows(table.read()) == expected
+    landed, work = f"{tmp_path}/topic", str(tmp_path / "work")
+    records = spark.read.parquet(table_path(any_dir, "topic_messages"))
+    records.write.parquet(landed)
+    master.archive_topic(spark, landed, work, read_table(spark, any_dir, "material"))
+    view = views.view_table(spark, f"{work}/views/view")
+    withdrawn = spark.createDataFrame([(i,) for i in gone], "tweetid bigint")
+    for _ in range(2):
+        corrections.withdraw_posts(spark, work, withdrawn, view)
+    # All messages are delivered once more, a year later, and loaded with default arguments.
+    records.withColumn("timestamp", F.expr("timestamp + INTERVAL 365 DAYS")).write.mode("append").parquet(landed)
+    assert _rows(master.archive_topic(spark, landed, work).read()) == expected
     counts = defaultdict(set)
     for r in expected:
         if r[2] is not None and (r[5] or 0) > 500:
@@ -53,13 +57,17 @@ def test_replayed_rejects(spark, any_dir, tmp_path):
     expected = sorted(brute.latest(brute.master_writes(any_dir, extra_fields=True)).values(), key=repr)
     assert _rows(corrections.reprocess_rejects_to_master(spark, any_dir)) == expected
 
-    table = master.provision_master(spark, str(tmp_path))
-    rejects = (messages.archive_rejects(spark, any_dir).withColumn("timestamp", F.lit("2026-03-02").cast("timestamp")))
-    corrections.replay_rejects(rejects, table, f"{tmp_path}/remaining")
-    left = spark.read.parquet(f"{tmp_path}/remaining").collect()
-    still = [m for m in brute.topic_rows(any_dir) if (reason := brute.decode(m["value"])[-1]) and not (
-        reason == "unknown_field" and brute.decode(m["value"], True)[-1] is None)]
-    assert Counter((r["partition"], r["offset"]) for r in left) == Counter((m["partition"], m["offset"]) for m in still)
+    work = str(tmp_path)
+    table = master.archive_topic(spark, table_path(any_dir, "topic_messages"), work, read_table(spark, any_dir, "material"))
+    position = lambda rows: Counter((r["partition"], r["offset"]) for r in rows)
+    bad = [(m, brute.decode(m["value"])[-1]) for m in brute.topic_rows(any_dir)]
+    assert position(corrections.quarantine(spark, work).collect()) == position(m for m, reason in bad if reason)
+    still = position(m for m, reason in bad if reason and not (
+        reason == "unknown_field" and brute.decode(m["value"], True)[-1] is None))
+    for _ in range(3):
+        corrections.replay_rejects(spark, work)
+        assert position(corrections.quarantine(spark, work).collect()) == still
+        assert _rows(table.read()) == expected
 
 
 def test_served_view(spark, any_dir):

@@ -1,5 +1,8 @@
 """Master table and friend-count views, checked against brute force."""
 
+import json
+from datetime import timezone
+
 from pyspark.sql import functions as F
 
 from postlane.plans import master, messages, views
@@ -30,11 +33,27 @@ def test_compacted_table_has_one_write_per_key(spark, sf_dir):
                                  spark.read.parquet(f"{sf_dir}/material.parquet"))
     before = _rows(table.read(), COLS)
     assert table.writes().count() > len(before)
-    gen = table.compact()
-    assert gen == table.generation() == 1
+    table.compact()
     assert table.writes().count() == len(before)
     assert _rows(table.read(), COLS) == before
-    assert _rows(table.read(gen=0), COLS) == before
+
+
+def test_new_column(spark, any_dir):
+    """Payloads may carry lang; the master had six columns."""
+    writes = [((r["tweetid"], r["createdat"]), (0,), (*(r[c] for c in COLS), None)) for r in brute.rows(any_dir, "material")]
+    for m in brute.topic_rows(any_dir):
+        payload = None if m["value"] is None else bytes(m["value"]).decode("utf-8", "replace")
+        row, lang = brute.decode(m["value"]), None
+        if row[-1] == "unknown_field":
+            fields = json.loads(payload, object_pairs_hook=list)
+            if {k.lower() for k, _ in fields} - {f.lower() for f in brute.FIELDS} == {"lang"}:
+                lang = next(v for k, v in fields if k.lower() == "lang")
+                row = brute.decode(m["value"], True)
+        if row[-1] is None and isinstance(lang, str | None):
+            writes.append(((row[0], row[1]), (1, m["timestamp"], m["partition"], m["offset"]), (*row[:6], lang)))
+    got = master.load_master_with_new_column(spark, any_dir)
+    assert got.columns == [*COLS, "lang"]
+    assert _rows(got, [*COLS, "lang"]) == brute.multiset(brute.latest(writes).values())
 
 
 def test_archive_merge_actions(spark, any_dir):
@@ -168,11 +187,11 @@ def test_latest_friendcount_per_user(spark, any_dir):
     assert got == best
 
 
-def _realtime_expected(folder, prior=True):
+def _realtime_expected(folder, prior=True, since=None):
     writes = []
     if prior:
         writes += [((r["userid"], r["createdat"]), (0,), r["friendscount"]) for r in brute.rows(folder, "friendcount_view")]
-    for m in brute.topic_rows(folder):
+    for m in brute.topic_rows(folder) if since is None else _from(brute.topic_rows(folder), since):
         d = brute.decode(m["value"])
         if d[-1] is None and d[2] is not None and d[5] is not None and d[5] > 500:
             writes.append(((d[2], d[1]), (1, m["timestamp"], m["partition"], m["offset"]), d[5]))
@@ -185,6 +204,38 @@ def test_realtime_friendcount_view(spark, any_dir):
     assert got == _realtime_expected(any_dir)
 
 
+def _from(rows, moment):
+    return [m for m in rows if m["timestamp"].replace(tzinfo=timezone.utc) >= moment]
+
+
+def test_view_from_latest(spark, any_dir):
+    got = {(r["userid"], r["createdat"]): r["friendscount"] for r in views.realtime_view_from_latest(spark, any_dir).collect()}
+    assert got == _realtime_expected(any_dir, since=views.VIEW_STARTED_AT)
+
+
+def test_restart_skips_nothing_that_arrived_meanwhile(spark, sf_dir, tmp_path):
+    """The first start leaves history out; a restart goes on from there, not from its own moment."""
+    records, landed, start = spark.read.parquet(f"{sf_dir}/topic_messages.parquet"), f"{tmp_path}/topic", views.VIEW_STARTED_AT
+    halves = F.col("timestamp") < F.lit(start)
+    records.where(halves).write.parquet(landed)
+    run = lambda at: views.realtime_view(spark, landed, str(tmp_path / "work"), trigger=None, starting=at)
+    assert run(start).read().count() == 0
+    records.where(~halves).write.mode("append").parquet(landed)
+    got = {(r["userid"], r["createdat"]): r["friendscount"] for r in run("latest").read().collect()}
+    assert got == _realtime_expected(sf_dir, prior=False, since=start)
+
+
+def test_preview_shows_at_most_20_rows_of_each_batch(spark, sf_dir, tmp_path, capfd):
+    landed, work = f"{tmp_path}/topic", str(tmp_path / "work")
+    spark.read.parquet(f"{sf_dir}/topic_messages.parquet").repartition(3).write.parquet(landed)
+    view = views.realtime_view(spark, landed, work, trigger=None, max_files_per_trigger=1, preview_dir=f"{work}/preview")
+    shown = spark.read.parquet(f"{work}/preview")
+    assert {r["batch_id"]: r["count"] for r in shown.groupBy("batch_id").count().collect()} == {0: 20, 1: 20, 2: 20}
+    assert shown.drop("batch_id").join(view.writes(), ["userid", "createdat", "friendscount"], "left_anti").count() == 0
+    assert capfd.readouterr().out.count("friendscount: long") == 3
+    assert views.preview_micro_batches(spark, sf_dir).columns == ["userid", "createdat", "friendscount", "batch_id"]
+
+
 def test_stream_batch_view_diff(spark, any_dir):
     realtime = _realtime_expected(any_dir, prior=False)
     allowed = _view_rows(brute.master_after_archive(any_dir).values() and [

@@ -1,5 +1,6 @@
 """Streaming jobs: outputs read back after the streams drained their input."""
 
+import datetime
 import json
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from postlane import schemas
 from postlane.plans import master, messages, streams, views
 from postlane.session import run_dir
+from postlane.sources.streams import topic_stream
 from tests import brute
 
 COLS = ["tweetid", "createdat", "userid", "tweetusername", "countryname", "friendscount"]
@@ -42,14 +44,55 @@ def test_ingest_publishes_matching_statuses(spark, any_dir):
 
 def test_ingest_counts_and_rejects(spark, sf_dir):
     terms, boxes = streams.active_config(spark, sf_dir)
-    run = streams.run_ingest(spark, f"{sf_dir}/statuses.parquet", run_dir(spark, "t-ingest"), terms, boxes)
+    topic_dir, query = streams.start_ingest(spark, f"{sf_dir}/statuses.parquet", run_dir(spark, "t-ingest"), terms, boxes)
+    query.awaitTermination(600)
     sts = brute.rows(sf_dir, "statuses")
-    assert streams.received_count(spark, run.counts_dir).first()[0] == len(sts)
-    rejects = spark.read.parquet(run.rejects_dir).collect()
+    assert streams.received_count(spark, topic_dir).first()[0] == len(sts)
+    assert sum(p.observedMetrics["received"]["received"] for p in query.recentProgress if p.observedMetrics) == len(sts)
+    rejects = streams.missing_place_statuses(spark, topic_dir)
+    assert rejects.schema == schemas.STATUS
     bt, bb = brute.active_terms(sf_dir), brute.active_boxes(sf_dir)
     expected = brute.multiset(s["id"] for s in sts if brute.matched(s, bt, bb) and s["place"] is None)
-    assert brute.multiset(r["id"] for r in rejects) == expected
-    assert {r["reason"] for r in rejects} == {"missing_place"}
+    assert brute.multiset(r["id"] for r in rejects.collect()) == expected
+    landed = spark.read.schema(schemas.STATUS).parquet(f"{sf_dir}/statuses.parquet")
+    assert rejects.exceptAll(landed).count() == 0  # nothing of a status is lost on the way
+
+
+class Recorder:
+    """Stands in for a session and its stream reader, and keeps the options that they get."""
+
+    def __init__(self):
+        self.given = {}
+        self.readStream = self
+
+    def format(self, name):
+        self.given["format"] = name
+        return self
+
+    def option(self, name, value):
+        self.given[name] = value
+        return self
+
+    def options(self, **more):
+        self.given |= more
+        return self
+
+    def load(self):
+        return self.given
+
+
+def test_kafka_topics_are_read_with_a_cap_and_a_position():
+    servers = {"kafka.bootstrap.servers": "broker:9092"}
+    read = lambda **more: topic_stream(Recorder(), fmt="kafka", options=servers, **more)
+    assert read(max_offsets_per_trigger=100) == {"format": "kafka", "subscribe": schemas.POSTS_TOPIC, "startingOffsets": "earliest",
+                                                 "maxOffsetsPerTrigger": 100, **servers}
+    assert read(starting="latest")["startingOffsets"] == "latest"
+    assert read(starting=datetime.datetime(1970, 1, 2, tzinfo=datetime.timezone.utc))["startingTimestamp"] == "86400000"
+
+
+def test_topic_folders_record_their_first_start(spark, sf_dir):
+    with pytest.raises(ValueError, match="start_dir"):
+        topic_stream(spark, sf_dir, starting="latest")
 
 
 def test_count_received(spark, sf_dir):
