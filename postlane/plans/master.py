@@ -84,8 +84,9 @@ def start_archive(spark: SparkSession, topic_path: str, work: str, material: Dat
     """
     schema = StructType([*MASTER.fields, *(StructField(f.lower(), StringType()) for f in new_fields)])
     master = provision_master(spark, work, material, schema)
-    stream = topic_stream(spark, topic_path, topic, fmt, options, max_files_per_trigger)
-    handler = archive_handler(master, rejects_folder(work), after_write, withdrawn_posts(spark, work), new_fields)
+    stream = decode_messages(topic_stream(spark, topic_path, topic, fmt, options, max_files_per_trigger),
+                             "partition", "offset", "timestamp", "value", new_fields=new_fields)
+    handler = archive_handler(master, rejects_folder(work), after_write, withdrawn_posts(spark, work))
     return master, start_foreach_batch(stream, handler, f"{work}/checkpoints/archive", trigger)
 
 

@@ -13,6 +13,7 @@ folder of the caller's, so that a session without a lasting catalog finds them a
 import hashlib
 import re
 import uuid
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -52,15 +53,14 @@ class KeyedTable:
         space = re.sub(r"\W", "_", f"{folder.rpartition('/')[2]}_{hashlib.sha256(folder.encode()).hexdigest()[:10]}")
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{space}` LOCATION {_quoted(folder)}")
         made = cls(spark, f"`{space}`.`{table}`", root.rstrip("/"))
-        made._create(made.name, made.root, schema, key)
+        made._create(made.name, made.root, schema, key, int(spark.conf.get("spark.sql.shuffle.partitions")))
         if initial is not None and made._property(HAS_INITIAL) is None:
             made.write(initial if ORDER in initial.columns else initial.withColumn(ORDER, write_order(0)))
             spark.sql(f"ALTER TABLE {made.name} SET TBLPROPERTIES ('{HAS_INITIAL}' = 'true')")
         return made
 
-    def _create(self, name: str, root: str, schema: StructType, key: list) -> None:
+    def _create(self, name: str, root: str, schema: StructType, key: list, buckets: int) -> None:
         fields = [*(f for f in schema.fields if f.name != ORDER), StructField(ORDER, WRITE_ORDER)]
-        buckets = self.spark.conf.get("spark.sql.shuffle.partitions")
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_ddl(fields)}) USING parquet "
                        f"CLUSTERED BY ({', '.join(f'`{k}`' for k in key)}) INTO {buckets} BUCKETS "
                        f"LOCATION {_quoted(root)} TBLPROPERTIES ('{KEY}' = '{','.join(key)}')")
@@ -69,10 +69,14 @@ class KeyedTable:
         rows = self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").where(F.col("key") == name).collect()
         return rows[0]["value"] if rows else None
 
-    @property
+    @cached_property
     def key(self) -> list:
         return self._property(KEY).split(",")
 
+    @cached_property
+    def _buckets(self) -> int:
+        return int(self.spark.sql(f"DESCRIBE EXTENDED {self.name}").where("col_name = 'Num Buckets'").first()["data_type"])
+
     def add_columns(self, schema: StructType) -> None:
         """Adds the columns of ``schema`` that the table lacks; stored rows have null there."""
         present = {c.lower() for c in self.spark.table(self.name).columns}
@@ -88,8 +92,7 @@ class KeyedTable:
                 value = F.coalesce(value, F.raise_error(F.lit(f"{f.name} is a key and can't be null")).cast(f.dataType))
             return value.alias(f.name)
 
-        buckets = int(self.spark.sql(f"DESCRIBE EXTENDED {name}").where("col_name = 'Num Buckets'").first()["data_type"])
-        (rows.select(*map(column, self.spark.table(name).schema.fields)).repartition(buckets, *key)
+        (rows.select(*map(column, self.spark.table(name).schema.fields)).repartition(self._buckets, *key)
          .write.insertInto(name))
 
     def write(self, rows: DataFrame) -> None:
@@ -106,6 +109,10 @@ class KeyedTable:
         self.spark.catalog.refreshTable(self.name)
         return self.spark.table(self.name)
 
+    def is_untouched(self) -> bool:
+        """Whether nothing was ever written; looks at the list of files only."""
+        return not self.writes().inputFiles()
+
     def read(self) -> DataFrame:
         """The table: one row per key, the latest write's whole row."""
         return latest_per_key(self.writes(), self.key)
@@ -119,7 +126,7 @@ class KeyedTable:
         """
         mark = uuid.uuid4().hex[:12]
         new, old = (f"{self.name[:-1]}_{word}_{mark}`" for word in ("new", "before"))
-        self._create(new, f"{self.root}-{mark}", self.spark.table(self.name).schema, self.key)
+        self._create(new, f"{self.root}-{mark}", self.spark.table(self.name).schema, self.key, self._buckets)
         self._insert(rows if ORDER in rows.columns else rows.withColumn(ORDER, write_order(0)), new)
         self.spark.sql(f"ALTER TABLE {self.name} RENAME TO {old}")
         self.spark.sql(f"ALTER TABLE {new} RENAME TO {self.name}")
