@@ -1,8 +1,11 @@
 """Jobs over the captured message topic: payload decoding, quarantine and
 topic bookkeeping."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
 from postlane.functions.payloads import (payload_text, with_field_text, with_json_shape, with_parse_report,
                                          with_wire_user_name)
@@ -11,11 +14,6 @@ from postlane.operators.records import decode_messages, message_rejects, valid_w
 from postlane.session import run_dir
 from postlane.sources.tables import read_table, topic_messages
 
-# Variant types that map onto a plain column type when inferring a schema.
-_SCALAR_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT", "STRING", "BOOLEAN",
-                 "DATE", "TIMESTAMP")
-
-
 # Expected-result SQL (DuckDB dialect) over the landed tables registered as views
 # under their table names.  Each *_SQL text returns the rows of the job of the
 # same name; the tests run it and compare.
@@ -88,41 +86,47 @@ def unescape_user_names(spark: SparkSession, source_dir: str) -> DataFrame:
             .select("partition", "offset", "wire_name", F.col("tweetusername").alias("name")))
 
 
-def _path(key: str) -> str:
-    return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
+def _struct_ddl(kind: str) -> str:
+    """A variant's schema in the words of a column type; fields that are always null become text."""
+    words = {"OBJECT<": "STRUCT<", "VOID": "STRING"}
+    return re.sub(r"`(?:[^`]|``)*`|(?<![^ <])(?:OBJECT<|VOID(?=[,>]))", lambda m: words.get(m[0], m[0]), kind)
 
 
-def decode_json_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Infer one schema over all payloads of the batch and decode into columns.
+def _distinct_names(fields: list) -> list:
+    """Field names that differ in more than case; repeats get a suffix."""
+    names = []
+    for name in (f.name for f in fields):
+        while name.lower() in {n.lower() for n in names}:
+            name += "_2"
+        names.append(name)
+    return names
+
 
-    Field names and types are inferred from the parsed objects (two small
-    aggregations whose results are bounded by the number of distinct field
-    names), then each field becomes a column: scalars with their inferred type,
-    anything mixed or nested as JSON text.  Payloads that are not one JSON
-    object keep their text in ``_corrupt_record``.
+def decode_inferred(records: DataFrame) -> DataFrame:
+    """Position of every topic record, and its payload in columns of a schema inferred over all payloads.
+
+    One aggregation merges the schemas of all parsed objects, and one cast decodes them by
+    it.  Scalars keep their inferred type; anything mixed or nested becomes JSON text.
+    Payloads that are not one JSON object keep their text in ``_corrupt_record``.
     """
-    msgs = topic_messages(spark, source_dir)
     is_obj = F.col("_wf") & F.col("_keys").isNotNull()
-    parsed = with_json_shape(msgs, "value").select(
-        "partition", "offset", F.when(is_obj, F.col("_tree")).alias("tree"), F.when(is_obj, F.col("_keys")).alias("keys"),
-        F.when(~is_obj, F.col("_txt")).alias("_corrupt_record"))
-    keys = sorted(r[0] for r in parsed.select(F.explode("keys")).distinct().collect())
-    if not keys:
+    parsed = with_json_shape(records, "value").select(
+        "partition", "offset", F.when(is_obj, F.col("_tree")).alias("tree"), F.when(~is_obj, F.col("_txt")).alias("_corrupt_record"))
+    kind = parsed.agg(F.schema_of_variant_agg("tree")).first()[0]
+    if not kind.startswith("OBJECT<"):
         return parsed.select("partition", "offset", "_corrupt_record")
-    type_row = parsed.agg(*[F.schema_of_variant_agg(F.try_variant_get("tree", _path(k), "variant")).alias(f"t{i}")
-                            for i, k in enumerate(keys)]).first()
-    cols, seen = [], set()
-    for i, k in enumerate(keys):
-        kind = type_row[f"t{i}"] or "VOID"
-        name = k
-        while name.lower() in seen:
-            name = name + "_2"
-        seen.add(name.lower())
-        if kind in _SCALAR_TYPES or kind.startswith("DECIMAL"):
-            cols.append(F.try_variant_get("tree", _path(k), kind.lower()).alias(name))
-        else:
-            cols.append(F.to_json(F.try_variant_get("tree", _path(k), "variant")).alias(name))
-    return parsed.select("partition", "offset", *cols, "_corrupt_record")
+    decoded = parsed.withColumn("tree", F.try_variant_get("tree", "$", _struct_ddl(kind)))
+    fields = decoded.schema["tree"].dataType.fields
+    named = StructType([StructField(n, f.dataType) for n, f in zip(_distinct_names(fields), fields)])
+    columns = [F.to_json(f"tree.`{f.name.replace('`', '``')}`").alias(f.name)
+               if isinstance(f.dataType, (VariantType, StructType, ArrayType)) else F.col(f"tree.`{f.name.replace('`', '``')}`")
+               for f in named.fields]
+    return decoded.withColumn("tree", F.col("tree").cast(named)).select("partition", "offset", *columns, "_corrupt_record")
+
+
+def decode_json_inferred(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The posts topic decoded by one schema that its own payloads give."""
+    return decode_inferred(topic_messages(spark, source_dir))
 
 
 def archive_rejects_by_day(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -257,3 +257,17 @@ def test_inferred_decoding_agrees_with_typed_decoding(spark, sf_dir):
     assert checked > 0.9 * len(typed)
     truncated = [r for r in inferred.values() if r["_corrupt_record"] is not None]
     assert truncated and all(r["tweetId"] is None for r in truncated)
+
+
+def test_inferred_schema_of_odd_payloads(spark):
+    """Made-up payloads: names that differ by case, need quotes or look like types; mixed and nested values."""
+    payloads = ['{"a":1,"A":"x","b c":null,"n":{"VOID":1},"m":1,"`q`":2}', '{"a":2,"m":"s","e":[{"z":1}],"x: VOID,":3,"VOID":true}',
+                "[1]", "{", None]
+    records = spark.createDataFrame([(0, i, p) for i, p in enumerate(payloads)], "partition int, offset bigint, value string")
+    found = messages.decode_inferred(records.withColumn("value", F.col("value").cast("binary")))
+    rows = {r["offset"]: r.asDict() for r in found.collect()}
+    assert rows[0] == {"partition": 0, "offset": 0, "A": "x", "VOID": None, "`q`": 2, "a_2": 1, "b c": None, "e": None, "m": "1",
+                       "n": '{"VOID":1}', "x: VOID,": None, "_corrupt_record": None}
+    assert (rows[1]["a_2"], rows[1]["m"], rows[1]["e"], rows[1]["x: VOID,"], rows[1]["VOID"]) == (2, '"s"', '[{"z":1}]', 3, True)
+    assert [rows[i]["_corrupt_record"] for i in (2, 3, 4)] == ["[1]", "{", None]
+    assert messages.decode_inferred(records.where("offset > 1")).columns == ["partition", "offset", "_corrupt_record"]
