@@ -27,10 +27,13 @@ def first_at_least(value: Callable[[np.ndarray], np.ndarray], low: np.ndarray, h
     return low
 
 
-def _select(words: np.ndarray, before: np.ndarray, rank: np.ndarray) -> np.ndarray:
-    """Position of the one with this rank; before[i] counts the ones ahead of word i."""
+ALL = np.uint64(0xFFFFFFFFFFFFFFFF)
+
+
+def _select(words: np.ndarray, before: np.ndarray, rank: np.ndarray, flip: np.uint64 = np.uint64(0)) -> np.ndarray:
+    """Position of the one (with flip=ALL: the zero) with this rank; before[i] counts the ones ahead of word i."""
     at = np.searchsorted(before, rank, side="right") - 1
-    word, left, place = words[at], rank - before[at], np.zeros(len(rank), np.uint64)
+    word, left, place = words[at] ^ flip, rank - before[at], np.zeros(len(rank), np.uint64)
     for width in (32, 16, 8, 4, 2, 1):
         width = np.uint64(width)
         ones = np.bitwise_count((word >> place) & ((np.uint64(1) << width) - np.uint64(1))).astype(np.int64)
@@ -40,6 +43,15 @@ def _select(words: np.ndarray, before: np.ndarray, rank: np.ndarray) -> np.ndarr
     return at * 64 + place.astype(np.int64)
 
 
+def _next(words: np.ndarray, before: np.ndarray, start: np.ndarray, rank: np.ndarray, flip: np.uint64 = np.uint64(0)) -> np.ndarray:
+    """The same for ones that are the first from `start` on: most lie in the word where the search starts."""
+    word = (words[start >> 6] ^ flip) >> (start & 63).astype(np.uint64)
+    place = start + np.bitwise_count((word & (~word + np.uint64(1))) - np.uint64(1)).astype(np.int64)
+    far = np.flatnonzero(word == 0)
+    place[far] = _select(words, before, rank[far], flip)
+    return place
+
+
 class EliasFano:
     """arrays holds all that a sequence needs, ready to be stored and memory-mapped."""
 
@@ -82,6 +94,13 @@ class EliasFano:
         top = (_select(self.high, self.ones, index) - index).astype(np.uint64)
         return (top << np.uint64(self.low_bits)) | self.low_part(index)
 
+    def neighbours(self, index: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at each index and at the one after it."""
+        first = _select(self.high, self.ones, index)
+        second = _next(self.high, self.ones, first + 1, index + 1)
+        return tuple(((place - i).astype(np.uint64) << np.uint64(self.low_bits)) | self.low_part(i)
+                     for place, i in ((first, index), (second, index + 1)))
+
     def find(self, values: np.ndarray) -> np.ndarray:
         """Index of each value, or -1 where the sequence lacks it."""
         top = (values >> np.uint64(self.low_bits)).astype(np.int64)
@@ -90,8 +109,8 @@ class EliasFano:
         if not self.size or not len(inside):
             return found
         top, low = top[inside], values[inside] & np.uint64((1 << self.low_bits) - 1)
-        ends = _select(~self.high, self.zeros, top) - top
-        starts = np.where(top > 0, _select(~self.high, self.zeros, np.maximum(top - 1, 0)) - top + 1, 0)
+        after_zero = np.where(top > 0, _select(self.high, self.zeros, np.maximum(top - 1, 0), ALL) + 1, 0)
+        starts, ends = after_zero - top, _next(self.high, self.zeros, after_zero, top, ALL) - top
         at = first_at_least(self.low_part, starts, ends, low)
         hit = at < ends
         hit[hit] = self.low_part(at[hit]) == low[hit]

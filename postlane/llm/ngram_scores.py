@@ -26,6 +26,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,6 +39,8 @@ from postlane.session import run_dir
 PRIOR = 20.0
 #: Tokens that a task works on at a time.
 STEP = 1 << 20
+#: Number of words that training lacks.
+UNKNOWN = (1 << 32) - 1
 #: Distinct values that log-probabilities are rounded to in each part.
 LEVELS = 256
 
@@ -73,7 +76,7 @@ def load_part(path: str) -> dict[str, np.ndarray]:
     """Maps a part's file into memory; a store without files to map is read instead."""
     store, name = _store(path)
     if isinstance(store, fs.LocalFileSystem):
-        data = np.memmap(name, np.uint8, "r")
+        data = np.asarray(np.memmap(name, np.uint8, "r"))
     else:
         with store.open_input_file(name) as file:
             data = np.frombuffer(file.read(), np.uint8)
@@ -108,8 +111,9 @@ def _coded(name: str, counts: np.ndarray) -> dict[str, np.ndarray]:
 
 def by_part(part: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """Each part that occurs, with the places where it does."""
+    part = part.astype(np.min_scalar_type(part.max(initial=0)))  # few bits sort in linear time
     order = np.argsort(part, kind="stable")
-    starts = np.flatnonzero(np.diff(part[order], prepend=-1))
+    starts = np.flatnonzero(np.append(True, part[order][1:] != part[order][:-1])) if len(part) else []
     for a, b in zip(starts, [*starts[1:], len(order)]):
         yield int(part[order[a]]), order[a:b]
 
@@ -140,17 +144,16 @@ class NgramTrie:
         loaded = {p: load_part(path) for p, path in self.triples.items()}
         return {p: (_sequence(a, "triple"), a) for p, a in loaded.items()}
 
-    def look_up(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Number (-1: unknown) and training count of each word."""
+    def look_up(self, hashes: np.ndarray) -> np.ndarray:
+        """Number of each word, UNKNOWN where training lacks it."""
         distinct, back = np.unique(hashes, return_inverse=True)
-        number, count = np.full(len(distinct), -1, np.int64), np.zeros(len(distinct), np.int64)
+        number = np.full(len(distinct), UNKNOWN, np.uint32)
         for p, at in by_part(word_part(distinct, self.parts)):
             if p in self._word_levels:
-                words, counts, first = self._word_levels[p]
+                words, _, first = self._word_levels[p]
                 found = words.find(distinct[at])
-                hit = found >= 0
-                number[at[hit]], count[at[hit]] = found[hit] + first, counts[found[hit]]
-        return number[back], count[back]
+                number[at[found >= 0]] = found[found >= 0] + first
+        return number[back]
 
     def count_of(self, numbers: np.ndarray) -> np.ndarray:
         """Training counts of words by their numbers."""
@@ -175,7 +178,7 @@ class NgramTrie:
                 contexts, pointers, level, first = self._pair_levels[p]
                 place = contexts.find(distinct[at] >> np.uint64(32))
                 at, place = at[place >= 0], place[place >= 0]
-                start, end = pointers[place].astype(np.int64), pointers[place + 1].astype(np.int64)
+                start, end = (x.astype(np.int64) for x in pointers.neighbours(place))
                 wanted = (distinct[at] & np.uint64(0xFFFFFFFF)).astype(np.uint32)
                 found = first_at_least(lambda i: level["successor"][i], start, end, wanted)
                 hit = found < end
@@ -208,12 +211,13 @@ class NgramTrie:
                 out[at] = level["count_value"][level["count_code"][found]]
         return out[back]
 
-    def score(self, hashes: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def score(self, number: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(known, base, model) for every token but the first two, which are only context.
 
         `opens` marks the ones that begin a text; only the end before them is their context.
         """
-        number, count = self.look_up(hashes)
+        count = np.zeros(len(number), np.int64)
+        count[number >= 0] = self.count_of(number[number >= 0])
         base = self.word_log(count)
         pair, uses, stored = self.pairs_of(number)
         model = np.where(pair >= 0, stored, base[1:] + np.log10(PRIOR / (count[:-1] + PRIOR)))[1:]
@@ -225,16 +229,37 @@ class NgramTrie:
         return count[2:] > 0, base[2:], model
 
 
+def _hashes(batch: pa.RecordBatch) -> np.ndarray:
+    column = batch.column(batch.schema.get_field_index("tokens"))
+    return column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
+
+
 def _steps(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The batch's tokens in steps, each after the two tokens before it, and which of them begin a text.
+    """The batch's words by their numbers (-1: unknown) in steps, and which of them begin a text.
 
-    A text's first word follows an end.
+    Each step stands after the two words before it.  A text's first word follows an end.
     """
-    column = batch.column(batch.schema.get_field_index("tokens"))
-    flat = column.flatten().to_numpy(zero_copy_only=False).view(np.uint64)
-    for at in range(0, len(flat), STEP):
-        step = np.concatenate((flat[at - 2: at] if at else flat[[-1, -1]], flat[at: at + STEP]))
-        yield step, step[1:-1] == flat[-1]
+    packed = np.frombuffer(b"".join(batch.column(batch.schema.get_field_index("words")).to_pylist()), np.uint32)
+    for at in range(0, len(packed), STEP):
+        step = np.concatenate((packed[at - 2: at] if at else packed[[-1, -1]], packed[at: at + STEP]))
+        yield np.where(step == UNKNOWN, -1, step.astype(np.int64)), step[1:-1] == packed[-1]
+
+
+def number_words(rows: DataFrame, trie: NgramTrie) -> DataFrame:
+    """Replaces column `tokens` by `words`: the number of each, packed in four bytes."""
+    kept = [c for c in rows.columns if c != "tokens"]
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            flat, sizes = _hashes(batch), np.asarray(batch.column(batch.schema.get_field_index("tokens")).value_lengths())
+            packed = b"".join(trie.look_up(flat[at: at + STEP]).tobytes() for at in range(0, len(flat), STEP))
+            ends = 4 * np.cumsum(sizes, dtype=np.int64)
+            words = [packed[a:b] for a, b in zip((ends - 4 * sizes).tolist(), ends.tolist())]
+            yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)) for c in kept),
+                                              pa.array(words, pa.binary())], [*kept, "words"])
+
+    schema = "".join(f"`{c}` {t}, " for c, t in rows.dtypes if c != "tokens")
+    return rows.mapInArrow(number, f"{schema}words binary")
 
 
 def _dealt(keys: np.ndarray, part: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
@@ -254,9 +279,13 @@ def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return keys, np.bincount(back, joined("counts", np.uint32), len(keys)).astype(np.int64)
 
 
-def train(texts: DataFrame) -> NgramTrie:
-    """Counts the words, word pairs and word triples of all rows in column `tokens` and writes the trie's levels."""
-    spark = texts.sparkSession
+def train(rows: DataFrame, training: Column) -> tuple[NgramTrie, DataFrame]:
+    """Counts words, word pairs and word triples of the rows that `training` holds for, and writes the trie's levels.
+
+    Returns the trie, and all rows with column `words` instead of `tokens`: texts are split and
+    their words looked up once, and later passes and the scoring read the numbers.
+    """
+    spark = rows.sparkSession
     parts, folder = int(spark.conf.get("spark.sql.shuffle.partitions")), run_dir(spark, "ngram-trie")
     listed = "part int, path string, entries long, total long"
 
@@ -266,8 +295,9 @@ def train(texts: DataFrame) -> NgramTrie:
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for step, _ in _steps(batch):
-                keys, counts = np.unique(step[2:], return_counts=True)
+            flat = _hashes(batch)
+            for at in range(0, len(flat), STEP):
+                keys, counts = np.unique(flat[at: at + STEP], return_counts=True)
                 yield _dealt(keys, word_part(keys, parts), counts)
 
     def write_words(table: pa.Table) -> pa.Table:
@@ -275,18 +305,21 @@ def train(texts: DataFrame) -> NgramTrie:
         return list_row(table["part"][0].as_py(), {**_named("word", EliasFano.of(keys, 1 << 64)), "count": counts},
                         len(keys), int(counts.sum()))
 
-    found = written(texts.select("tokens").mapInArrow(count_words, PACKED).groupBy("part").applyInArrow(
+    found = written(rows.filter(training).select("tokens").mapInArrow(count_words, PACKED).groupBy("part").applyInArrow(
         write_words, listed), "ngram-words").orderBy("part").collect()
     firsts = np.cumsum([0, *(r["entries"] for r in found)]).tolist()
     trie = NgramTrie({r["part"]: (r["path"], first) for r, first in zip(found, firsts)}, parts,
                      sum(r["total"] for r in found), firsts[-1])
-    if trie.distinct >= 1 << 32:
+    if trie.distinct >= UNKNOWN:
         raise ValueError("word numbers have 32 bits; the texts have more distinct words")
 
+    numbered = written(number_words(rows.withColumn("trains", training), trie), "numbered-words")
+    texts = numbered.filter("trains").select("words")
+
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for step, _ in _steps(batch):
-                number = trie.look_up(step[1:])[0].astype(np.uint64)
+                number = step[1:].astype(np.uint64)
                 keys, counts = np.unique((number[:-1] << np.uint64(32)) | number[1:], return_counts=True)
                 yield _dealt(keys, pair_part(keys, parts), counts)
 
@@ -303,7 +336,7 @@ def train(texts: DataFrame) -> NgramTrie:
             **_named("pointer", EliasFano.of(np.append(pointers, len(keys)).astype(np.uint64), len(keys) + 1)),
             "successor": successor, "code": code, "value": value, **_coded("count", counts)}, len(keys), int(counts.sum()))
 
-    found = written(texts.select("tokens").mapInArrow(count_pairs, PACKED).groupBy("part").applyInArrow(
+    found = written(texts.mapInArrow(count_pairs, PACKED).groupBy("part").applyInArrow(
         write_pairs, listed), "ngram-pairs").orderBy("part").collect()
     firsts = np.cumsum([0, *(r["entries"] for r in found)]).tolist()
     trie = NgramTrie(trie.words, parts, trie.total, trie.distinct,
@@ -314,8 +347,7 @@ def train(texts: DataFrame) -> NgramTrie:
 
     def count_triples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for step, opens in _steps(batch):
-                number = trie.look_up(step)[0]
+            for number, opens in _steps(batch):
                 within = np.flatnonzero(~opens)
                 pair = trie.find_pairs(number[within], number[within + 1])[0]
                 keys, counts = np.unique(trie.triple_keys(pair, number[within + 2]), return_counts=True)
@@ -326,20 +358,20 @@ def train(texts: DataFrame) -> NgramTrie:
         return list_row(table["part"][0].as_py(), {**_named("triple", EliasFano.of(keys, universe)), **_coded("count", counts)},
                         len(keys), int(counts.sum()))
 
-    found = written(texts.select("tokens").mapInArrow(count_triples, PACKED).groupBy("part").applyInArrow(
+    found = written(texts.mapInArrow(count_triples, PACKED).groupBy("part").applyInArrow(
         write_triples, listed), "ngram-triples").collect()
-    return NgramTrie(trie.words, parts, trie.total, trie.distinct, trie.pairs, {r["part"]: r["path"] for r in found})
+    trie = NgramTrie(trie.words, parts, trie.total, trie.distinct, trie.pairs, {r["part"]: r["path"] for r in found})
+    return trie, numbered.drop("trains")
 
 
 def score_texts(rows: DataFrame, trie: NgramTrie) -> DataFrame:
-    """Replaces column `tokens` by n_tokens, n_known, base_score and score."""
-    kept = [c for c in rows.columns if c != "tokens"]
+    """Replaces column `words` by n_tokens, n_known, base_score and score."""
+    kept = [c for c in rows.columns if c != "words"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if batch.num_rows:
-                column = batch.column(batch.schema.get_field_index("tokens"))
-                sizes = np.asarray(column.value_lengths())
+                sizes = np.asarray(pc.binary_length(batch.column(batch.schema.get_field_index("words")))) // 4
                 parts = [np.concatenate(x) for x in zip(*(trie.score(*step) for step in _steps(batch)))]
                 starts = np.cumsum(sizes) - sizes
                 known, base, model = (np.add.reduceat(x.astype(np.float64), starts) for x in parts)
@@ -347,7 +379,7 @@ def score_texts(rows: DataFrame, trie: NgramTrie) -> DataFrame:
                     pa.array, (sizes.astype(np.int64), known.astype(np.int64), base, model))],
                     [*kept, "n_tokens", "n_known", "base_score", "score"])
 
-    schema = ", ".join(f"`{c}` {t}" for c, t in rows.dtypes if c != "tokens")
+    schema = ", ".join(f"`{c}` {t}" for c, t in rows.dtypes if c != "words")
     return rows.mapInArrow(score, f"{schema}, n_tokens long, n_known long, base_score double, score double")
 
 
@@ -359,6 +391,6 @@ def document_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     rows = documents(spark, source_dir).select(
         "doc_id", (F.crc32(F.col("doc_id").cast("string")) % 5 == 1).alias("held_out"), tokens(F.col("text")).alias("tokens"))
-    trie = train(rows.filter(~F.coalesce("held_out", F.lit(False))))
-    return score_texts(rows, trie).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(trie.total).cast("long").alias(
+    trie, numbered = train(rows, ~F.coalesce("held_out", F.lit(False)))
+    return score_texts(numbered, trie).select("doc_id", "held_out", "n_tokens", "n_known", F.lit(trie.total).cast("long").alias(
         "train_tokens"), "base_score", "score")

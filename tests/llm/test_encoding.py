@@ -10,6 +10,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from postlane.llm import ngram_scores, warc
@@ -39,6 +40,7 @@ def test_elias_fano(universe):
     values = np.sort(rng.integers(0, universe, 700, dtype=np.uint64, endpoint=False))
     sequence = EliasFano.of(values, universe)
     assert (sequence[np.arange(700)] == values).all()
+    assert all((a == b).all() for a, b in zip(sequence.neighbours(np.arange(699)), (values[:-1], values[1:])))
     wanted = np.concatenate((values, rng.integers(0, universe, 500, dtype=np.uint64)))
     found = sequence.find(wanted)
     assert ((found >= 0) == np.isin(wanted, values)).all() and (values[found[found >= 0]] == wanted[found >= 0]).all()
@@ -55,22 +57,24 @@ def test_scores(docs, rows, no_docs):
     after = lambda a, b: (pairs[a, b] + ngram_scores.PRIOR * base(b)) / (single[a] + ngram_scores.PRIOR)
     model = lambda a, b, c: (triples[a, b, c] + ngram_scores.PRIOR * after(b, c)) / (pairs[a, b] + ngram_scores.PRIOR)
     frame = docs.select("doc_id", ngram_scores.tokens(docs["text"]).alias("tokens"))
-    trie = ngram_scores.train(frame.filter("doc_id % 3 != 0"))
-    found = sorted(ngram_scores.score_texts(frame, trie).collect(), key=lambda r: (r.doc_id is None, r.doc_id))
+    trie, numbered = ngram_scores.train(frame, F.coalesce(F.expr("doc_id % 3 != 0"), F.lit(False)))
+    found = sorted(ngram_scores.score_texts(numbered, trie).collect(), key=lambda r: (r.doc_id is None, r.doc_id))
     assert trie.total == total and len(found) == len(rows)
     for r, w in zip(found, [w for _, w in sorted(zip(rows, words), key=lambda x: (x[0][0] is None, x[0][0]))]):
         assert (r.n_tokens, r.n_known) == (len(w), sum(x in single for x in w))
         assert r.base_score == pytest.approx(sum(math.log10(base(x)) for x in w))
         assert r.score == pytest.approx(math.log10(after("\n", w[0])) + sum(
             math.log10(model(*t)) for t in zip(["\n", *w], w, w[1:])), rel=0.03, abs=0.1)
-    assert ngram_scores.score_texts(no_docs.select("doc_id", ngram_scores.tokens(no_docs["text"]).alias("tokens")), trie).count() == 0
+    none = no_docs.select("doc_id", ngram_scores.tokens(no_docs["text"]).alias("tokens"))
+    assert ngram_scores.score_texts(ngram_scores.number_words(none, trie), trie).count() == 0
 
 
 def test_scores_depend_on_two_words_before(spark):
     texts = ["red stone falls", "blue stone floats"] * 50 + ["red stone floats"]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     frame = frame.select("doc_id", ngram_scores.tokens(frame["text"]).alias("tokens"))
-    found = ngram_scores.score_texts(frame, ngram_scores.train(frame.filter("doc_id < 100"))).collect()
+    trie, numbered = ngram_scores.train(frame, F.expr("doc_id < 100"))
+    found = ngram_scores.score_texts(numbered, trie).collect()
     score = {texts[r.doc_id]: r.score for r in found}
     assert score["red stone falls"] > score["red stone floats"] + 0.3
 
