@@ -262,9 +262,20 @@ def number_words(rows: DataFrame, trie: NgramTrie) -> DataFrame:
     return rows.mapInArrow(number, f"{schema}words binary")
 
 
+def pack_keys(keys: np.ndarray) -> bytes:
+    """Rising keys as their differences, byte by byte of all keys, so that the shuffle compresses them well."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    return np.ascontiguousarray(steps.view(np.uint8).reshape(-1, 8).T).tobytes()
+
+
+def unpack_keys(packed: bytes) -> np.ndarray:
+    steps = np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).ravel()
+    return np.cumsum(steps, dtype=np.uint64)
+
+
 def _dealt(keys: np.ndarray, part: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-    """A row for each part: its keys and their counts, packed."""
-    rows = [(p, keys[at].tobytes(), counts[at].astype(np.uint32).tobytes()) for p, at in by_part(part)]
+    """A row for each part: its keys, which rise, and their counts, packed."""
+    rows = [(p, pack_keys(keys[at]), counts[at].astype(np.uint32).tobytes()) for p, at in by_part(part)]
     return pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(
         zip(*rows) if rows else ([], [], []), (pa.int32(), pa.binary(), pa.binary()))], ["part", "keys", "counts"])
 
@@ -274,9 +285,9 @@ PACKED = "part int, keys binary, counts binary"
 
 def _summed(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys of a part in order, and their counts over all rows."""
-    joined = lambda name, kind: np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table[name]])
-    keys, back = np.unique(joined("keys", np.uint64), return_inverse=True)
-    return keys, np.bincount(back, joined("counts", np.uint32), len(keys)).astype(np.int64)
+    keys, back = np.unique(np.concatenate([unpack_keys(x.as_buffer()) for x in table["keys"]]), return_inverse=True)
+    counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table["counts"]])
+    return keys, np.bincount(back, counts, len(keys)).astype(np.int64)
 
 
 def train(rows: DataFrame, training: Column) -> tuple[NgramTrie, DataFrame]:

@@ -46,6 +46,12 @@ def test_elias_fano(universe):
     assert ((found >= 0) == np.isin(wanted, values)).all() and (values[found[found >= 0]] == wanted[found >= 0]).all()
 
 
+def test_packed_keys():
+    for keys in ([], [0], [5, 6, 1 << 40, (1 << 64) - 1]):
+        keys = np.array(keys, np.uint64)
+        assert (ngram_scores.unpack_keys(ngram_scores.pack_keys(keys)) == keys).all()
+
+
 def test_scores(docs, rows, no_docs):
     """Base scores exactly; the model within the rounding of its probabilities."""
     words = [[*WORD.findall((r[1] or "").translate({c: c + 32 for c in range(65, 91)})), "\n"] for r in rows]
