@@ -7,8 +7,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from postlane.functions.payloads import decode_post_columns
 from postlane.operators.records import valid_writes
 from postlane.operators.upsert import ORDER, latest_with_order, write_order
-from postlane.plans.master import (MASTER_NAMESPACE, archive_topic, master_writes, provision_master, rejects_folder,
-                                   withdrawn_posts)
+from postlane.plans.master import (MASTER_NAMESPACE, archive_topic, master_writes, notices, provision_master,
+                                   rejects_folder)
 from postlane.plans.views import master_view_rows, view_table
 from postlane.schemas import MASTER_COLUMNS, MASTER_KEY
 from postlane.session import run_dir
@@ -46,10 +46,10 @@ def withdraw_posts(spark: SparkSession, work: str, ids: DataFrame, view: KeyedTa
     archive load reads, so that no later delivery brings a post back.  Stop streams that write
     the master first.  Withdrawing again changes nothing.
     """
-    withdrawn = withdrawn_posts(spark, work)
-    withdrawn.write(ids.select("tweetid").where("tweetid IS NOT NULL").distinct().withColumn(ORDER, write_order(0)))
+    honoured = notices(spark, work)
+    honoured.withdrawn.write(ids.select("tweetid").where("tweetid IS NOT NULL").distinct().withColumn(ORDER, write_order(0)))
     master = provision_master(spark, work)
-    master.replace(latest_with_order(master.writes(), MASTER_KEY).join(withdrawn.writes().select("tweetid"), "tweetid", "left_anti"))
+    master.replace(honoured.applied_to(latest_with_order(master.writes(), MASTER_KEY)))
     view.replace(master_view_rows(master.read()))
 
 
@@ -65,6 +65,40 @@ def apply_deletion_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     return archive_topic(spark, topic, work).read()
 
 
+def scrub_locations(spark: SparkSession, work: str, asked: DataFrame) -> None:
+    """Takes the country from an author's posts up to a given one, in the master under ``work``.
+
+    ``asked`` holds ``userid`` and ``tweetid`` of each notice.  The furthest notice of each author is kept in a
+    table beside the master, which every archive load reads.  Stop streams that write the
+    master first.  Asking again changes nothing.
+    """
+    honoured, master = notices(spark, work), provision_master(spark, work)
+    honoured.scrubbed.write(asked.select("userid", "tweetid", write_order(0, off="tweetid").alias(ORDER)).where("userid IS NOT NULL"))
+    master.replace(honoured.applied_to(latest_with_order(master.writes(), MASTER_KEY)))
+
+
+def statuses_without_scrubbed_locations(statuses: DataFrame, asked: DataFrame) -> DataFrame:
+    """The status feed, in which posts covered by a location notice have neither place nor point."""
+    upto = asked.groupBy(F.col("userid").alias("_author")).agg(F.max("tweetid").alias("_upto"))
+    covered = F.coalesce(F.col("id") <= F.col("_upto"), F.lit(False))
+    return statuses.join(upto, F.col("user.id") == F.col("_author"), "left").withColumns(
+        {c: F.when(~covered, F.col(c)) for c in ("place", "geo")}).drop("_author", "_upto")
+
+
+def apply_location_scrub_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The master in which posts named by notices on the audit topic have lost their country.
+
+    The landed feed is written anew without their places and points, and the topic is loaded
+    once more afterwards, which doesn't bring the countries back.
+    """
+    work, topic = run_dir(spark, "locations"), table_path(source_dir, "topic_messages")
+    archive_topic(spark, topic, work, read_table(spark, source_dir, "material"))
+    asked = valid_writes(topic_messages(spark, source_dir, NOTICES_TOPIC)).select("userid", "tweetid")
+    scrub_locations(spark, work, asked)
+    statuses_without_scrubbed_locations(read_table(spark, source_dir, "statuses"), asked).write.parquet(f"{work}/landed/statuses")
+    return archive_topic(spark, topic, work).read()
+
+
 def _message() -> Column:
     """What tells one message from another: its place on the topic and its content."""
     return F.sha2(F.to_json(F.struct("partition", "offset", F.unix_micros("timestamp"), "payload")), 256)
@@ -90,8 +124,7 @@ def replay_rejects(spark: SparkSession, work: str) -> None:
     rejects = quarantine(spark, work).where("reason = 'unknown_field'").drop("reason")
     judged = decode_post_columns(rejects, "payload", extra_fields=True).where("reason IS NULL").withColumns(
         {ORDER: write_order(1, "timestamp", "partition", "offset"), "message": _message()})
-    valid = judged.join(withdrawn_posts(spark, work).writes().select("tweetid"), "tweetid", "left_anti")
-    provision_master(spark, work).write(valid)
+    provision_master(spark, work).write(notices(spark, work).applied_to(judged))
     _recovered(spark, work).write(judged)
 
 

@@ -13,13 +13,14 @@ from postlane.session import run_dir
 from postlane.sinks.keyed_table import KeyedTable
 from postlane.sources.streams import topic_stream
 from postlane.sources.tables import read_table, table_path, topic_messages
-from postlane.streaming.archive import archive_handler
+from postlane.streaming.archive import Notices, archive_handler
 from postlane.streaming.ingest import topic_records
 from postlane.streaming.runner import run_until_drained, start_foreach_batch
 
 MASTER_NAMESPACE = "master_dataset"
 MASTER_TABLE = "material"
 WITHDRAWN = StructType([StructField("tweetid", LongType())])
+SCRUBBED = StructType([StructField("userid", LongType()), StructField("tweetid", LongType())])
 
 
 # Expected-result SQL (DuckDB dialect) over the landed tables registered as views
@@ -61,9 +62,10 @@ def provision_master(spark: SparkSession, work: str, prior: DataFrame = None, sc
     return master
 
 
-def withdrawn_posts(spark: SparkSession, work: str) -> KeyedTable:
-    """Ids of the posts that no load may bring back into the master under ``work``."""
-    return KeyedTable.create_if_absent(spark, f"{work}/{MASTER_NAMESPACE}/withdrawn", WITHDRAWN, ["tweetid"])
+def notices(spark: SparkSession, work: str) -> Notices:
+    """The deletion and location notices that every load into the master under ``work`` honours."""
+    table = lambda name, schema, key: KeyedTable.create_if_absent(spark, f"{work}/{MASTER_NAMESPACE}/{name}", schema, [key])
+    return Notices(table("withdrawn", WITHDRAWN, "tweetid"), table("scrubbed", SCRUBBED, "userid"))
 
 
 def rejects_folder(work: str) -> str:
@@ -72,10 +74,11 @@ def rejects_folder(work: str) -> str:
 
 def start_archive(spark: SparkSession, topic_path: str, work: str, material: DataFrame = None,
                   topic: str = POSTS_TOPIC, fmt: str = "parquet", options: dict = None,
-                  max_files_per_trigger: int = None, after_write=None, trigger: str = None, new_fields: tuple = ()):
+                  max_files_per_trigger: int = None, after_write=None, trigger: str = None, new_fields: tuple = (),
+                  follow_up=None):
     """Start (or resume) the archive stream into the master under ``work``.
 
-    Posts withdrawn by ``corrections.withdraw_posts`` aren't loaded.  ``new_fields`` names text
+    Deletion and location notices (see ``plans.corrections``) hold for all that is loaded.  ``new_fields`` names text
     fields that payloads may have besides the post's own; the master gains a column for each.
 
     Returns (master table, running query).  With a processing-time
@@ -86,7 +89,7 @@ def start_archive(spark: SparkSession, topic_path: str, work: str, material: Dat
     master = provision_master(spark, work, material, schema)
     stream = decode_messages(topic_stream(spark, topic_path, topic, fmt, options, max_files_per_trigger),
                              "partition", "offset", "timestamp", "value", new_fields=new_fields)
-    handler = archive_handler(master, rejects_folder(work), after_write, withdrawn_posts(spark, work))
+    handler = archive_handler(master, rejects_folder(work), notices(spark, work), after_write, follow_up)
     return master, start_foreach_batch(stream, handler, f"{work}/checkpoints/archive", trigger)
 
 

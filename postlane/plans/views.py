@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
+from postlane.functions.text import millis_to_date
 from postlane.operators.records import decode_messages, friend_threshold_rows, valid_writes, view_rows_written
 from postlane.operators.upsert import ORDER, latest_per_key, write_order
-from postlane.plans.master import master_writes
+from postlane.plans.master import master_writes, provision_master, start_archive
 from postlane.schemas import FRIEND_THRESHOLD, MASTER_KEY, VIEW, VIEW_COLUMNS, VIEW_KEY
 from postlane.session import run_dir
 from postlane.sinks.keyed_table import KeyedTable
@@ -40,6 +41,8 @@ BATCH_VIEW_REBUILD_SQL = """
     GROUP BY userid, createdat
 """
 
+ACTIVITY = "countryname string, posts bigint, authors bigint, posts_above_500 bigint, created_day date"
+
 PREVIEW_VIEW_ROWS_SQL = BATCH_VIEW_REBUILD_SQL + " ORDER BY userid, createdat LIMIT 20"
 
 BATCH_FRIENDCOUNT_VIEW_SQL = f"""
@@ -188,6 +191,39 @@ def preview_micro_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.schema(StructType([*VIEW.fields, StructField("batch_id", LongType())])).parquet(f"{work}/preview")
 
 
+def country_activity(master: DataFrame) -> DataFrame:
+    """Posts, authors and posts above the friend threshold per UTC day of creation and country."""
+    above = F.count_if(F.col("friendscount") > FRIEND_THRESHOLD)
+    return (master.groupBy(millis_to_date(F.col("createdat")).alias("created_day"), "countryname")
+            .agg(F.count(F.lit(1)).alias("posts"), F.count_distinct("userid").alias("authors"), above.alias("posts_above_500")))
+
+
+def refresh_activity(master: KeyedTable, folder: str, days: DataFrame = None) -> None:
+    """Writes the activity view of the given days (``created_day``), or of all, in place of what it held for them.
+
+    A post keeps its day whatever a correction changes, so no other day needs a look.
+    """
+    rows = master.read()
+    if days is not None:
+        rows = rows.join(days, millis_to_date(F.col("createdat")) == F.col("created_day"), "left_semi")
+    (country_activity(rows).repartition("created_day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("created_day").parquet(folder))
+
+
+def country_activity_view(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Activity per day and country, kept up to date with the master after every micro-batch of the topic."""
+    work = run_dir(spark, "country-activity")
+    folder, master = f"{work}/activity", provision_master(spark, work, read_table(spark, source_dir, "material"))
+    refresh_activity(master, folder)
+
+    def follow_up(batch: DataFrame) -> None:
+        written = batch.where("reason IS NULL").select(millis_to_date(F.col("createdat")).alias("created_day")).distinct()
+        refresh_activity(master, folder, written)
+
+    run_until_drained(start_archive(spark, table_path(source_dir, "topic_messages"), work, follow_up=follow_up)[1])
+    return spark.read.schema(ACTIVITY).parquet(folder).select("created_day", "countryname", "posts", "authors", "posts_above_500")
+
+
 def realtime_friendcount_view(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the posts topic in 10-second micro-batches into the realtime view."""
     work = run_dir(spark, "realtime-view")

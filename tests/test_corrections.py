@@ -100,3 +100,24 @@ def test_many_terms_and_boxes(spark):
     row = df.select(matched_terms(F.col("text"), terms), matches_any_term(F.col("text"), terms),
                     matched_boxes(F.col("geo"), F.col("place"), boxes), in_any_box(F.col("geo"), F.col("place"), boxes)).first()
     assert list(row) == [["term11999", "term3"], True, [11999], True]
+
+
+def test_scrubbed_locations_stay_away(spark, any_dir, tmp_path):
+    upto = {}
+    for m in brute.rows(any_dir, "topic_messages"):
+        row = brute.decode(m["value"])
+        if m["topic"] == "tweet_audit" and row[-1] is None and row[2] is not None:
+            upto[row[2]] = max(upto.get(row[2], row[0]), row[0])
+    covered = lambda author, post: author in upto and post <= upto[author]
+    expected = sorted(((*r[:4], None if covered(r[2], r[0]) else r[4], r[5]) for r in brute.master_after_archive(any_dir).values()),
+                      key=repr)
+    assert _rows(corrections.apply_location_scrub_notices(spark, any_dir)) == expected
+
+    asked = spark.createDataFrame(list(upto.items()), "userid bigint, tweetid bigint")
+    statuses = read_table(spark, any_dir, "statuses")
+    left = corrections.statuses_without_scrubbed_locations(statuses, asked)
+    assert left.columns == statuses.columns
+    located = lambda rows: Counter(r["id"] for r in rows if r["place"] is not None or r["geo"] is not None)
+    rows = brute.rows(any_dir, "statuses")
+    assert left.count() == len(rows)
+    assert located(left.collect()) == located(r for r in rows if not covered(r["user"]["id"], r["id"]))

@@ -1,10 +1,11 @@
 """Master table and friend-count views, checked against brute force."""
 
 import json
-from datetime import timezone
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import functions as F
 
+from postlane.operators.upsert import write_order
 from postlane.plans import master, messages, views
 from tests import brute
 
@@ -250,3 +251,26 @@ def test_stream_batch_view_diff(spark, any_dir):
             assert k in got and got[k][0] == rt
             assert (got[k][1] is None) == (k not in allowed)
     assert set(got) <= set(realtime) | set(allowed)
+
+
+def test_country_activity(spark, any_dir):
+    groups = {}
+    for r in (dict(zip(COLS, v)) for v in brute.master_after_archive(any_dir).values()):
+        day = (datetime(1970, 1, 1) + timedelta(milliseconds=r["createdat"])).date()
+        groups.setdefault((day, r["countryname"]), []).append(r)
+    expected = {(*k, len(g), len({r["userid"] for r in g} - {None}), sum((r["friendscount"] or 0) > 500 for r in g))
+                for k, g in groups.items()}
+    got = [tuple(r) for r in views.country_activity_view(spark, any_dir).collect()]
+    assert len(got) == len(expected) and set(got) == expected
+
+
+def test_activity_follows_corrections(spark, tmp_path):
+    """A post that moves to another country leaves its old group, which then disappears."""
+    master_table = master.provision_master(spark, str(tmp_path / "work"))
+    write = lambda country, ts: master_table.write(spark.createDataFrame([(1, 0, 7, "a", country, 900)], master.MASTER).withColumn(
+        "_order", write_order(1, F.timestamp_seconds(F.lit(ts)))))
+    day = spark.sql("SELECT DATE '1970-01-01' AS created_day")
+    for n, country in enumerate(["Peru", None, "Chile"]):
+        write(country, n)
+        views.refresh_activity(master_table, str(tmp_path / "view"), day)
+        assert [r["countryname"] for r in spark.read.parquet(str(tmp_path / "view")).collect()] == [country]

@@ -277,3 +277,18 @@ def test_results_do_not_depend_on_batch_boundaries(spark, any_dir):
                                     max_files_per_trigger=1)
     assert brute.multiset(tuple(r[c] for c in COLS) for r in archived.read().collect()) == \
         brute.multiset(brute.master_after_archive(any_dir).values())
+
+
+def test_term_spikes(spark, any_dir):
+    terms, uses = brute.active_terms(any_dir), {}
+    for s in brute.rows(any_dir, "statuses"):
+        for term in brute.term_hits(s["text"], terms):
+            uses.setdefault((term, brute.epoch_ms(s["created_at"]) // 3_600_000), set()).add(s["id"])
+    expected = set()
+    for (term, hour), ids in uses.items():
+        before = [len(uses.get((term, hour - i), ())) for i in range(1, 25)]
+        above, spread = 24 * len(ids) - sum(before), 24 * sum(x * x for x in before) - sum(before) ** 2
+        expected.add((term, hour, len(ids), sum(before), above > 0 and above ** 2 > 9 * spread))
+    got = streams.tracked_term_spikes(spark, any_dir).withColumn("hour", F.unix_seconds("hour") / 3600).collect()
+    assert len(got) == len(expected) and {tuple(r) for r in got} == expected
+    assert {r["spike"] for r in got} == {True, False}
