@@ -13,6 +13,7 @@ Only sizes, blocks and sources are aggregated; texts move once, to their shard.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,18 +27,22 @@ WEIGHTS = (5.0, 2.0, 1.0)
 VOLUME = 1.5
 #: Most times that a document may be taken.
 MOST_PASSES = 2
-#: Output shards (a power of two), and the blocks that each gets on average.
-SHARDS = 16
+#: Words that an output shard gets at most on average (about 50 MB of text), and the blocks that hold them.
+SHARD_WORDS = 1 << 23
 SHARD_BLOCKS = 64
 
 
 @dataclass
 class Mix:
-    """sizes: a row per document; sources: size and target of each; draws: where each block's documents go."""
+    """sizes: a row per document; sources: size and target of each; draws: where each block's documents go.
+
+    shards: number of output shards, a power of two.
+    """
 
     sizes: DataFrame
     sources: DataFrame
     draws: DataFrame
+    shards: int
 
 
 def _targets(totals: DataFrame) -> DataFrame:
@@ -62,9 +67,9 @@ def _targets(totals: DataFrame) -> DataFrame:
         F.coalesce(F.least("limit", F.col("weight") * F.col("settled")), "limit").alias("target"))
 
 
-def _deal(quotas: DataFrame, seed: int) -> DataFrame:
+def _deal(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     """(source_no, blocks) -> (shard, source_no, blocks): the splitting tree, level by level."""
-    nodes, width = quotas.withColumn("shard", F.lit(0)), SHARDS
+    nodes, width = quotas.withColumn("shard", F.lit(0)), shards
     while width > 1:
         width //= 2
         order = Window.partitionBy("shard").orderBy(F.xxhash64(F.lit(seed + width), "shard", "source_no", "block"))
@@ -85,8 +90,10 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     """Sizes every document in words and settles which blocks of each source go to which shard."""
     sizes = written(docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.size(words_of(
         text_of(text_col))).cast("long").alias("size"), _key(id_col, seed).alias("place")), "document-sizes")
+    words = sizes.agg(F.sum("size")).first()[0] or 0
+    shards = 1 << (max(math.ceil(words * VOLUME / SHARD_WORDS), 1) - 1).bit_length()
     sources = _targets(sizes.groupBy("source").agg(F.sum("size").alias("source_size")))
-    block_words = F.greatest(F.sum("source_size").over(Window.partitionBy()) / (SHARDS * SHARD_BLOCKS), F.lit(1.0))
+    block_words = F.lit(max(words / (shards * SHARD_BLOCKS), 1.0))
     sources = written(sources.withColumn(
         "source_blocks", F.greatest(F.ceil(F.col("source_size") / block_words), F.lit(1)).cast("int")), "mix-sources")
     placed = _placed(sizes, sources)
@@ -112,13 +119,13 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
         F.xxhash64(F.lit(seed + 2), "pass", "block"), "pass", "block"))
     taken = written(whole.union(last).union(nearest).withColumn("slot", slot), "mix-quotas")
 
-    leaves = _deal(taken.groupBy("source_no").agg(F.count("*").cast("int").alias("blocks")), seed)
+    leaves = _deal(taken.groupBy("source_no").agg(F.count("*").cast("int").alias("blocks")), shards, seed)
     upper = F.sum("blocks").over(Window.partitionBy("source_no").orderBy("shard")).cast("int")
     slots = leaves.withColumn("upper", upper).select("source_no", "shard", F.explode(F.sequence(
         F.col("upper") - F.col("blocks") + 1, F.col("upper"))).alias("slot"))
     draws = taken.join(slots, ["source_no", "slot"]).groupBy("source_no", "block").agg(
         F.sort_array(F.collect_list(F.struct("pass", "shard", "upto"))).alias("draws"))
-    return Mix(sizes, sources, written(draws, "mix-draws"))
+    return Mix(sizes, sources, written(draws, "mix-draws"), shards)
 
 
 def _placed(rows: DataFrame, sources: DataFrame) -> DataFrame:
@@ -147,7 +154,7 @@ def mixed_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"),
                        F.col(source_col).alias("source"), _key(id_col, seed).alias("place"))
     copies = _shards(rows, mix).select("doc", "place", F.posexplode("shards").alias("copy", "shard"))
-    return (copies.repartitionById(SHARDS, F.col("shard"))
+    return (copies.repartitionById(mix.shards, F.col("shard"))
             .sortWithinPartitions(F.xxhash64(F.lit(seed + 3), "place", "copy")).select("doc.*"))
 
 

@@ -5,6 +5,8 @@ import random
 import re
 from collections import Counter
 
+import pytest
+
 from postlane.llm import mixing, secret_scan, toxicity, url_filter
 from postlane.llm.quality import judge_quality
 from postlane.llm.secret_scan import scan_secrets
@@ -28,13 +30,17 @@ def brute_targets(sizes):
     return target
 
 
-def test_mix_reaches_its_targets(spark):
+@pytest.mark.parametrize("shard_words, shards", [(1 << 23, 1), (1000, 64)])
+def test_mix_reaches_its_targets(spark, monkeypatch, shard_words, shards):
+    """More text goes into more shards, and the targets hold for any number of them."""
+    monkeypatch.setattr(mixing, "SHARD_WORDS", shard_words)
     rnd = random.Random(1)
     rows = [(i, "word " * rnd.randrange(1, 40), rnd.choice(["big"] * 6 + ["é", "small", None])) for i in range(1500)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     sizes = Counter()
     for _, text, source in rows:
         sizes[source] += text.count("word")
+    assert mixing.plan_mix(docs).shards == shards
     mixed = Counter((r.doc_id, r.source) for r in mixing.mixed_documents(docs).collect())
     taken = Counter()
     for (i, source), copies in mixed.items():
