@@ -45,6 +45,24 @@ def drawn_by_label(rows: DataFrame, label: str, most: int, *keys: str) -> DataFr
         F.col(label) == 1, limit(1)).otherwise(limit(0)))
 
 
+def with_group_value(rows: DataFrame, groups: DataFrame, key: str, value: str, spread: Column) -> DataFrame:
+    """Adds to each row the `value` of its group, or null if `groups` doesn't hold its key.
+
+    `groups` is a written table with one row per key, whose column `rows` says how many rows
+    share the key.  Those with over a thousandth of these rows, fewer than a thousand groups
+    at any size, are broadcast.  The other groups are joined by key; rows that have their
+    value already are dealt out by `spread` there, so that no task takes in a large group.
+    """
+    total = groups.agg(F.sum("rows")).first()[0] or 0
+    large = F.col("rows") * 1000 > total
+    first = groups.filter(large).select(key, F.struct(value).alias("of_large"))
+    rest = groups.filter(~large).select(key, F.struct(value).alias("of_small"), F.lit(0).cast("long").alias("dealt"))
+    return (rows.join(F.broadcast(first), key, "left")
+            .withColumn("dealt", F.when(F.col("of_large").isNull(), F.lit(0)).otherwise(spread))
+            .join(rest, [key, "dealt"], "left")
+            .withColumn(value, F.coalesce("of_large", "of_small")[value]).drop("of_large", "of_small", "dealt"))
+
+
 def written(df: DataFrame, job: str) -> DataFrame:
     """Writes the rows to a new folder in the shared state folder and reads them back.
 

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlane.llm.common import documents, written
+from postlane.llm.common import documents, with_group_value, written
 from postlane.llm.components import components
 from postlane.llm.simhash_bits import fingerprint
 
@@ -97,12 +97,12 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = written(docs.select(F.col(id_col).alias("id"), *carry, prints_of(text_col).alias("print"))
                    .withColumn("row", F.monotonically_increasing_id()), "fingerprints")
     first = F.min(F.struct(F.col("id").isNull().alias("no_id"), "id", "row")).alias("first")
-    prints = written(rows.groupBy("print").agg(first), "distinct-fingerprints")
+    prints = written(rows.groupBy("print").agg(first, F.count("*").alias("rows")), "distinct-fingerprints")
     members = components(near_links(prints, max_bits)).withColumnRenamed("node", "print")
     roots = members.join(prints, "print").groupBy("root").agg(F.min("first").alias("group_first"))
-    groups = prints.join(members.join(roots, "root").drop("root"), "print", "left").select(
-        "print", F.coalesce("group_first", "first").alias("first"))
-    return rows.join(groups, "print").select(
+    groups = written(prints.join(members.join(roots, "root").drop("root"), "print", "left").select(
+        "print", "rows", F.coalesce("group_first", "first").alias("first")), "fingerprint-groups")
+    return with_group_value(rows, groups, "print", "first", F.xxhash64("row")).select(
         F.col("id").alias(id_col), *carry, F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         F.col("first.id").alias("component_id"), (F.col("row") == F.col("first.row")).alias("kept"))
 

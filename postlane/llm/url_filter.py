@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postlane.llm.common import drawn_by_label
+from postlane.llm.common import drawn_by_label, with_group_value, written
 
 #: Host and start of the path, with the verdict; a rule covers subdomains too.
 RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow",
@@ -79,6 +79,7 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     A null URL, or one without `://`, has an empty host and path; no rule covers it and the trees
     judge it as an empty one.  Repeated rows are judged alike.  Where the rules settle no URL
     or settle all alike, that verdict (or allow) holds for the rest.  Other columns are not read.
+    An empty table gives an empty result.
     """
     rules = RULES if rules is None else rules
     url = F.coalesce(F.col(url_col), F.lit(""))
@@ -89,12 +90,14 @@ def judge_urls(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
     rows = (rows.withColumn("rule", rule_for(F.col("host"), F.col("path"), rules)).withColumn("ruled", verdict)
             .withColumns(shape(F.col("url"), F.col("host"), F.col("path")))
             .withColumn("blocked", (F.col("ruled") == "block").cast("double")))
-    labelled = rows.filter("blocked IS NOT NULL")
-    average = F.lit(labelled.agg(F.avg("blocked")).first()[0] or 0.0)
-    suffixes = labelled.groupBy("suffix").agg(F.sum("blocked").alias("bad"), F.count("*").alias("suffix_urls"))
-    rows = rows.join(suffixes, "suffix", "left").withColumns({
-        "suffix_urls": F.log1p(F.coalesce("suffix_urls", F.lit(0))), "suffix_blocked": (
-            F.coalesce("bad", F.lit(0.0)) + average * PRIOR_URLS) / (F.coalesce("suffix_urls", F.lit(0)) + PRIOR_URLS)})
+    rows = written(rows, "url-features")
+    average = F.lit(rows.agg(F.avg("blocked")).first()[0] or 0.0)
+    suffixes = written(rows.groupBy("suffix").agg(F.struct(
+        F.coalesce(F.sum("blocked"), F.lit(0.0)).alias("blocked"), F.count("blocked").alias("urls")).alias("seen"),
+        F.count("*").alias("rows")), "url-suffixes")
+    rows = with_group_value(rows, suffixes, "suffix", "seen", F.xxhash64("url", "id")).withColumns({
+        "suffix_urls": F.log1p("seen.urls"),
+        "suffix_blocked": (F.col("seen.blocked") + average * PRIOR_URLS) / (F.col("seen.urls") + PRIOR_URLS)})
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(rows)
     trees = fit_trees(rows.filter("blocked IS NOT NULL"))
     judged = trees.transform(rows) if trees else rows.withColumn("prediction", average)
