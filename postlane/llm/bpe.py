@@ -13,6 +13,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,10 @@ WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_S
 #: New words after which those that weren't met since the last time are forgotten, and the characters of texts that it takes in between two verifications.
 REMEMBERED = 150_000
 CHARS = 1 << 20
+#: Pairs of tokens after which those outside the words at hand are forgotten.
+REMEMBERED_PAIRS = 4_000_000
+#: Bytes from which a word's merges are kept in a heap; for shorter words a plain list is faster.
+LONG_WORD = 200
 ID_BITS = 32
 ID_MASK = (1 << ID_BITS) - 1
 NO_RULE = 1 << 62
@@ -71,6 +76,8 @@ class BytePairs:
 
     def merged(self, word: bytes) -> list[int]:
         """The exact encoding: merges the neighbours of the lowest rank, leftmost first, until no rule fits."""
+        if len(word) >= LONG_WORD:
+            return self.merged_by_heap(word)
         tokens, rules = list(map(self.single.__getitem__, word)), self.rules
         due = [rules.get(p, NO_RULE) for p in zip(tokens, tokens[1:])]
         while due and (rule := min(due)) != NO_RULE:
@@ -83,6 +90,31 @@ class BytePairs:
                 due[at] = rules.get((tokens[at], tokens[at + 1]), NO_RULE)
         return tokens
 
+    def merged_by_heap(self, word: bytes) -> list[int]:
+        """The same encoding for words of any length: each merge looks at its two neighbours only.
+
+        Merged tokens stay at the place of their first byte; the places that they swallow become -1.
+        """
+        tokens, rules, size = list(map(self.single.__getitem__, word)), self.rules, len(word)
+        before, after = list(range(-1, size - 1)), list(range(1, size + 1))
+        due = [*(rules.get(p, NO_RULE) for p in zip(tokens, tokens[1:])), NO_RULE]
+        heap = [(rule, at) for at, rule in enumerate(due) if rule != NO_RULE]
+        heapify(heap)
+        while heap:
+            rule, at = heappop(heap)
+            if due[at] != rule:
+                continue
+            gone, end = after[at], after[after[at]]
+            tokens[at], tokens[gone], due[gone], after[at] = rule & ID_MASK, -1, NO_RULE, end
+            if end < size:
+                before[end] = at
+            for left, right in ((before[at], at), (at, end)):
+                if left >= 0:
+                    due[left] = rules.get((tokens[left], tokens[right]), NO_RULE) if right < size else NO_RULE
+                    if due[left] != NO_RULE:
+                        heappush(heap, (due[left], left))
+        return [t for t in tokens if t >= 0]
+
     def guess(self, word: bytes) -> list[int]:
         """Longest vocabulary entry first."""
         tokens, at, find, reach = [], 0, self.ids.get, self.reach.get
@@ -103,9 +135,11 @@ class BytePairs:
             for left, right in zip((new // (self.size + 1)).tolist(), (new % (self.size + 1)).tolist()):
                 pair = [left] if right == self.size else [left, right]
                 found.append(self.merged(b"".join(self.pieces[i] for i in pair)) == pair)
-            order = np.argsort(np.concatenate((self.codes, new)), kind="stable")
-            self.codes = np.concatenate((self.codes, new))[order]
-            self.stands = np.concatenate((self.stands, np.array(found, bool)))[order]
+            if len(self.codes) > REMEMBERED_PAIRS:
+                needed = np.isin(self.codes, distinct, assume_unique=True)
+                self.codes, self.stands = self.codes[needed], self.stands[needed]
+            places = np.searchsorted(self.codes, new)
+            self.codes, self.stands = np.insert(self.codes, places, new), np.insert(self.stands, places, found)
         return self.stands[np.searchsorted(self.codes, distinct)][back]
 
     def learn(self, words: list[str]) -> None:
@@ -173,7 +207,7 @@ def tokenize(docs: DataFrame, vocabulary: str, text_col: str = "text") -> DataFr
     """Adds token_ids (little-endian unsigned 32-bit integers) and the decoded_text that they stand for.
 
     Keeps every row; columns of these two names are replaced.  Null texts count as empty and
-    have no tokens.
+    have no tokens; repeated rows are encoded alike.  An empty table gives an empty result.
     """
     kept = [f for f in docs.schema.fields if f.name not in ("token_ids", "decoded_text")]
     schema = T.StructType([*kept, T.StructField("token_ids", T.BinaryType()), T.StructField("decoded_text", T.StringType())])

@@ -10,11 +10,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from postlane.llm import ngram_scores, warc
-from postlane.llm.bpe import read_vocabulary, tokenize
+from postlane.llm import bpe, ngram_scores, warc
+from postlane.llm.bpe import BytePairs, read_vocabulary, tokenize
 from postlane.llm.elias_fano import EliasFano
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -34,6 +35,30 @@ def test_tokens_equal_the_library(spark, docs, no_docs, rows):
     assert tokenize(no_docs, vocabulary).count() == 0
 
 
+def test_words_of_any_length():
+    """Long words equal the library's, also one that a merge of all its neighbours in turn would take hours for."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, pairs = Tokenizer.from_file(path), BytePairs(read_vocabulary(path))
+    rng = np.random.default_rng(3)
+    words = ["".join(rng.choice(list(letters), size)) for letters, size in (
+        ("ab", 250), ("etaoinshr", 5000), ("aé\u4e2d", 3000), ("-=", 999), ("etaoinshrdlucmf", 1_000_000))]
+    for word in [*words, "a" * 4097]:
+        ids = np.frombuffer(pairs.encode([word])[0], "<u4").tolist()
+        assert ids == library.encode(word, add_special_tokens=False).ids
+    for size in range(1, 60):
+        word = words[1][size * 7: size * 8].encode()
+        assert pairs.merged_by_heap(word) == pairs.merged(word)
+
+
+def test_forgotten_pairs_are_verified_again(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_PAIRS", 10)
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    library, pairs = Tokenizer.from_file(path), BytePairs(read_vocabulary(path))
+    for text in ["unhappily misremembered", "zxqj counterrevolutionaries", "unhappily zxqjv misremembered"] * 2:
+        pairs.known = {t: pairs.known[t] for t in pairs.specials}
+        assert np.frombuffer(pairs.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 @pytest.mark.parametrize("universe", [1 << 64, 1 << 32, 5000, 800])
 def test_elias_fano(universe):
     rng = np.random.default_rng(1)
@@ -88,7 +113,10 @@ def test_scores_depend_on_two_words_before(spark):
 def test_archives_round_trip(spark, rows):
     pages = [(r[0], f"http://x.test/{r[0]}" if r[0] and r[0] % 2 else None, r[1]) for r in rows]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
-    found = warc.read_archives(warc.write_archives(frame)).collect()
+    archives = warc.write_archives(frame)
+    with open(archives.first().path.removeprefix("file:"), "rb") as file:
+        assert next(warc.read_archive(file)).startswith(b"WARC/1.1\r\n")
+    found = warc.read_archives(archives).collect()
     last = {}
     for i, _, html in pages:
         if i is not None:
@@ -116,3 +144,37 @@ def test_damaged_archives_are_refused():
         warc.parse_record(records[0].replace(b"page 0", b"page X", 1))
     with pytest.raises(ValueError):
         warc.parse_record(records[0][:-6])
+
+
+def by_hand(kind: str, block: bytes, *fields: str) -> bytes:
+    """A made-up record as another program might write it."""
+    lines = ["WARC/1.0", f"WARC-Type: {kind}", "warc-record-id:<urn:uuid:1>", "WARC-Date: 2024-01-01T00:00:00Z",
+             *fields, f"Content-length: {len(block)}"]
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def test_archives_of_other_programs(spark, tmp_path):
+    page, http = b"<p>hello</p>", "Content-Type: application/http; msgtype=response"
+    records = [
+        by_hand("warcinfo", b"software: crawler\r\n", "Content-Type: application/warc-fields"),
+        by_hand("request", b"GET / HTTP/1.1\r\nHost: x.test\r\n\r\n", "Content-Type: application/http; msgtype=request"),
+        by_hand("response", b"HTTP/1.1 200 OK\r\nserver:x\r\n\r\n" + page, http, "WARC-Target-URI: http://x.test/"),
+        by_hand("response", b"HTTP/1.1 200 OK\r\nCONTENT-LENGTH: 99\r\n\r\n" + page, http, "WARC-Truncated: length"),
+        by_hand("response", b"HTTP/1.1 200 OK\r\n\r\n" + page, http, "WARC-Payload-Digest: md5:abc"),
+        by_hand("revisit", b"HTTP/1.1 304 Not Modified\r\n\r\n", http),
+        by_hand("metadata", b"fetchTimeMs: 12\r\n", "Content-Type: application/warc-fields"),
+    ]
+    words = zstandard.train_dictionary(2000, [b"%d: WARC-Type: response %d" % (i, i * i) for i in range(2000)])
+    packed, packer = zstandard.compress(words.as_bytes()), zstandard.ZstdCompressor(dict_data=words)
+    skipped = (0x184D2A50).to_bytes(4, "little") + (3).to_bytes(4, "little") + b"abc"
+    path = tmp_path / "other.warc.zst"
+    path.write_bytes(warc.DICTIONARY_FRAME.to_bytes(4, "little") + len(packed).to_bytes(4, "little") + packed
+                     + skipped.join(map(packer.compress, records)))
+    found = warc.read_archives(spark.createDataFrame([(str(path),)], "path string")).collect()
+    assert [r.record_type for r in found] == ["warcinfo", "request", "response", "response", "response", "revisit", "metadata"]
+    assert [r.payload for r in found] == [b"software: crawler\r\n", b"", page, page, page, None, b"fetchTimeMs: 12\r\n"]
+    assert [r.payload_bytes for r in found] == [19, 0, 12, 12, 12, None, 17]
+    assert found[2].payload_digest == base64.b32encode(hashlib.sha1(page).digest()).decode()
+    assert (found[2].url, found[4].payload_digest, found[5].payload_digest) == ("http://x.test/", "md5:abc", None)
+    with pytest.raises(ValueError):
+        warc.parse_record(records[3].replace(b"WARC-Truncated", b"WARC-Other"))
