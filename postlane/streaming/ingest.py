@@ -17,6 +17,9 @@ Spark's file sink writes the records and logs the files of each committed micro-
 who read the folder with Spark, a running stream too, follow that log and see each record
 once, also when a batch is written again after a failure.  With ``fmt="kafka"`` the records that
 have a topic are sent to the broker instead (at least once: the keyed archive absorbs repeats).
+
+Statuses that were won back after a place was found for them come in through a second, internal
+feed.  The same stream publishes their posts, so that a topic folder has one writer and one log.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -60,11 +63,16 @@ def ingest_records(statuses: DataFrame, terms: list, boxes: list) -> DataFrame:
     return topic_records(sent, F.when(matched & has_place, F.lit(POSTS_TOPIC)).when(matched, F.lit(NO_PLACE_TOPIC)))
 
 
-def start_publishing(statuses: DataFrame, terms: list, boxes: list, topic_dir: str, checkpoint: str,
+def won_back_records(statuses: DataFrame) -> DataFrame:
+    """Topic records of statuses that matched when they were received, and have a place by now."""
+    return topic_records(post_messages(flatten_statuses(statuses, "received_at"), "received_at"), F.lit(POSTS_TOPIC))
+
+
+def start_publishing(statuses: DataFrame, won_back: DataFrame, terms: list, boxes: list, topic_dir: str, checkpoint: str,
                      trigger: str = None, fmt: str = "parquet", options: dict = None) -> StreamingQuery:
-    """Starts the stream that publishes the statuses to a topic folder or to Kafka."""
+    """Starts the stream that publishes new and won-back statuses to a topic folder or to Kafka."""
     counted = statuses.observe(RECEIVED, F.count(F.lit(1)).alias(RECEIVED))
-    records = ingest_records(counted, terms, boxes)
+    records = ingest_records(counted, terms, boxes).union(won_back_records(won_back))
     if fmt == "kafka":
         return start_append(records.where(F.col("topic").isNotNull()).select("key", "value", "topic"), None, checkpoint,
                             trigger, fmt, options)
