@@ -3,11 +3,15 @@
 Toxic documents go, then exact copies, then near copies; the sources are mixed to their
 target weights, and the mix is encoded into tokens.  Each stage takes (spark, docs, folder of
 the source tables) and returns a DataFrame; it is written as Parquet before the next reads it.
+
+Null texts count as empty.  Of repeated rows one stays once copies are dropped.  Columns
+that a stage doesn't need pass through, whatever their names, and empty tables give empty results.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,10 +23,6 @@ from postlane.llm.mixing import mixed_documents
 from postlane.llm.simhash_dedup import near_copies
 from postlane.llm.toxicity import fit_toxicity, toxicity_of
 
-#: Number that tells rows apart while a stage works, also those that share an id.
-ROW = "pipeline_row"
-
-
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leaves out documents that are probably toxic, as learnt from the labelled ones."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -31,18 +31,22 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of equal texts."""
-    rows = written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
-    return _kept(rows, exact_copies(rows, carry=(ROW,)))
+    return _kept(docs, exact_copies)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps the document with the smallest id of each group of near copies."""
-    rows = written(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
-    return _kept(rows, near_copies(rows, carry=(ROW,)))
+    return _kept(docs, near_copies)
 
 
-def _kept(rows: DataFrame, decisions: DataFrame) -> DataFrame:
-    return rows.join(decisions.filter(~F.col("kept")).select(ROW), ROW, "left_anti").drop(ROW)
+def _kept(docs: DataFrame, find: Callable[..., DataFrame]) -> DataFrame:
+    """The rows that `find` keeps; a number tells rows apart that share an id."""
+    number, taken = "pipeline_row", {c.lower() for c in docs.columns}
+    while number in taken:
+        number += "_"
+    rows = written(docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    dropped = find(rows, carry=(number,)).filter(~F.col("kept")).select(number)
+    return rows.join(dropped, number, "left_anti").drop(number)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
