@@ -65,10 +65,10 @@ class BytePairs:
         self.pieces = [b""] * size
         for piece, i in [*self.ids.items(), *((t.encode(), i) for t, i in self.specials.items())]:
             self.pieces[i] = piece
-        # Length of the longest token that starts with the same two bytes.
+        # Length of the longest token that starts with the same four bytes.
         self.reach: dict[bytes, int] = {}
         for token in self.ids:
-            self.reach[token[:2]] = max(len(token), self.reach.get(token[:2], 1))
+            self.reach[token[:4]] = max(len(token), self.reach.get(token[:4], 3))
         self.known = {t: np.uint32(i).astype("<u4").tobytes() for t, i in self.specials.items()}
         self.older: dict[str, bytes] = {}
         # Sorted codes of pairs (and single tokens, paired with `size`) seen so far, and whether they stand.
@@ -119,7 +119,7 @@ class BytePairs:
         """Longest vocabulary entry first."""
         tokens, at, find, reach = [], 0, self.ids.get, self.reach.get
         while at < len(word):
-            end = at + reach(word[at: at + 2], 1)
+            end = at + reach(word[at: at + 4], 3)
             while (i := find(word[at:end])) is None:
                 end -= 1
             tokens.append(i)
