@@ -15,6 +15,7 @@ import struct
 import uuid
 from collections.abc import Iterable, Iterator
 from datetime import datetime, timezone
+from itertools import chain
 from typing import BinaryIO
 
 import pandas as pd
@@ -110,18 +111,19 @@ def parse_record(data: bytes) -> dict:
             "payload": payload if kind != "revisit" else None}
 
 
-def write_archive(records: Iterable[bytes], out: BinaryIO) -> int:
-    """Writes records until ARCHIVE_BYTES are reached; gives their number.
+def write_archive(records: Iterable[bytes], out: BinaryIO, archive_bytes: int = ARCHIVE_BYTES) -> int:
+    """Writes records until `archive_bytes` are reached; gives their number.
 
-    The dictionary is made from the first records.  Too few or too uniform ones give none,
-    and the archive then starts with its first record.
+    An iterator of records can be read on from there, for the next archive.  The dictionary is
+    made from the first records.  Too few or too uniform ones give none, and the archive then
+    starts with its first record.
     """
     first, size, count = [], 0, 0
     records = iter(records)
     for data in records:
         first.append(data)
         size += len(data)
-        if size >= SAMPLE_BYTES:
+        if size >= min(SAMPLE_BYTES, archive_bytes):
             break
     try:
         words = zstandard.train_dictionary(DICTIONARY_BYTES, [x[:SAMPLE_BYTES] for x in first])
@@ -133,7 +135,7 @@ def write_archive(records: Iterable[bytes], out: BinaryIO) -> int:
         for data in first:
             out.write(packer.compress(data))
         count += len(first)
-        if size >= ARCHIVE_BYTES or not (first := [x for x in [next(records, None)] if x is not None]):
+        if size >= archive_bytes or not (first := [x for x in [next(records, None)] if x is not None]):
             return count
         size += len(first[0])
 
@@ -179,9 +181,10 @@ def with_revisits(pages: DataFrame, id_col: str, payload_col: str) -> DataFrame:
 
 
 def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "url",
-                   html_col: str = "html") -> DataFrame:
+                   html_col: str = "html", archive_bytes: int = ARCHIVE_BYTES) -> DataFrame:
     """Writes a record per row into new archives in the shared folder; gives their paths and numbers of records.
 
+    A task starts another archive whenever one has reached `archive_bytes` of records.
     Null pages have empty payloads.  A row whose id is null is always a response, as is every
     row that carries the largest id of its group.  Other columns of `pages` are not read.
     """
@@ -200,17 +203,12 @@ def write_archives(pages: DataFrame, id_col: str = "page_id", url_col: str = "ur
         for first in records:
             name = f"{uuid.uuid4().hex}.warc.zst"
             with store.open_output_stream(posixpath.join(top, name), compression=None) as out:
-                count = write_archive(_chain(first, records), out)
+                count = write_archive(chain([first], records), out, archive_bytes)
             yield pd.DataFrame({"path": [f"{folder}/{name}"], "records": [count]})
 
     return written(with_revisits(rows, "page_id", "payload").mapInPandas(write, "path string, records long"), "archive-list")
 
 
-def _chain(first: bytes, rest: Iterator[bytes]) -> Iterator[bytes]:
-    yield first
-    yield from rest
-
-
 def read_archives(archives: DataFrame, payloads: bool = True) -> DataFrame:
     """The records of the archives in column `path`; without `payloads` that column stays null."""
 

@@ -132,6 +132,13 @@ def test_archives_round_trip(spark, rows):
     assert warc.read_archives(warc.write_archives(frame.limit(0))).count() == 0
 
 
+def test_a_task_fills_several_archives(spark):
+    pages = spark.range(60).coalesce(1).selectExpr("id page_id", "'http://x.test/' url", "repeat(id, 50) html")
+    archives = warc.write_archives(pages, archive_bytes=5000)
+    assert archives.count() > 3 and archives.agg(F.sum("records")).first()[0] == 60
+    assert sorted(r.page_id for r in warc.read_archives(archives).collect()) == list(range(60))
+
+
 def test_damaged_archives_are_refused():
     records = [warc.record(i, None, b"<p>page %d</p>" % i * 50, None, "2024-01-01T00:00:00Z") for i in range(60)]
     out = io.BytesIO()
