@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postlane import schemas
 from postlane.plans import master, messages, streams, views
+from postlane.operators.upsert import ORDER, write_order
 from postlane.session import run_dir
 from postlane.sources.streams import topic_stream
 from tests import brute
@@ -209,6 +210,24 @@ def test_replay_cap_holds_for_many_partitions_without_offsets(spark):
     table = streams.archive_replay(spark, records.coalesce(1), work, cap=60, after_write=batches.append)
     assert batches == [0, 1, 2]
     assert sorted(r["tweetid"] for r in table.read().collect()) == list(range(150))
+    assert len(table.writes().inputFiles()) == 3
+
+
+def test_replay_leaves_out_withdrawn_posts(spark):
+    # Made-up messages: 40 posts, of which the first 25 were withdrawn, and 5 broken payloads.
+    payload = ('{"tweetId":%d,"createdAt":1,"userId":2,"tweetUserName":"a","countryName":"b","friendsCount":3}', "id")
+    records = spark.range(45).select(
+        F.lit(None).cast("binary").alias("key"),
+        F.when(F.col("id") < 40, F.format_string(*payload)).otherwise("{").cast("binary").alias("value"),
+        F.lit(schemas.POSTS_TOPIC).alias("topic"), F.lit(0).alias("partition"), F.col("id").alias("offset"),
+        F.current_timestamp().alias("timestamp"), F.lit(0).alias("timestampType"))
+    work, batches = run_dir(spark, "t-replay-withdrawn"), []
+    master.notices(spark, work).withdrawn.write(spark.range(25).select(F.col("id").alias("tweetid"), write_order(1).alias(ORDER)))
+    table = streams.archive_replay(spark, records.coalesce(1), work, cap=10, after_write=batches.append)
+    assert batches == list(range(5))
+    assert sorted(r["tweetid"] for r in table.read().collect()) == list(range(25, 40))
+    rejects = spark.read.parquet(master.rejects_folder(work))
+    assert sorted(r["offset"] for r in rejects.collect()) == list(range(40, 45))
 
 
 def test_statuses_to_master(spark, sf_dir):
