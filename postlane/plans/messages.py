duplicate_delivery_report: shuffle each payload once, not twice

Symptom: The report wrote and read 56 MB of shuffle data for a 0.02 GB topic table (421,618 messages).
Evidence: The plan had two exchanges that each carried nearly every payload, 28 and 27 MB; the second one served only the distinct count of partitions.
Fix: Where a topic's partition numbers lie within 64 of each other, count them by one flag bit each in the aggregation that counts the copies. Wider topics keep the distinct count and its second shuffle. The range of partition numbers is read first, in a small scan of its own.
Effect: at 1 GB of input CPU 111 -> 118 s, shuffle 0.58 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 3 -> 3 s, peak JVM execution memory of a task 235 -> 117 MB; at 6 GB of input CPU 267 -> 218 s, shuffle 3.49 -> 1.69 GB, spill 0.00 -> 0.00 GB, read 0.89 -> 0.92 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 470 -> 302 MB; with hot keys, at 1 GB of input CPU 132 -> 102 s, shuffle 0.58 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 5 -> 2 s, peak JVM execution memory of a task 235 -> 117 MB.

@@ -3,7 +3,7 @@ topic bookkeeping."""
 
 import re
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructField, StructType, VariantType
 
@@ -147,12 +147,26 @@ def topic_partition_progress(spark: SparkSession, source_dir: str) -> DataFrame:
                     (F.col("last_offset") + 1).alias("next_offset"), "last_timestamp"))
 
 
+def _partition_count(msgs: DataFrame) -> Column:
+    """Aggregate: in how many distinct partitions a group of ``msgs`` sits.
+
+    A distinct count shuffles every group once more.  Where the partition numbers lie
+    within 64 of each other, one flag bit for each gives the same count in the shuffle
+    and the memory that plain counts need.
+    """
+    first, last = msgs.agg(F.min("partition"), F.max("partition")).first()
+    if first is None or last - first >= 64:
+        return F.count_distinct("partition")
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("partition") - F.lit(first))
+    return F.coalesce(F.bit_count(F.bit_or(flag)), F.lit(0)).cast("bigint")
+
+
 def duplicate_delivery_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payloads (byte for byte) delivered more than once, with copies and partitions."""
-    return (topic_messages(spark, source_dir)
-            .where(F.col("value").isNotNull() & (F.length("value") > 0))
+    msgs = topic_messages(spark, source_dir)
+    return (msgs.where(F.col("value").isNotNull() & (F.length("value") > 0))
             .groupBy("value")
-            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct("partition").alias("partitions"))
+            .agg(F.count(F.lit(1)).alias("copies"), _partition_count(msgs).alias("partitions"))
             .where(F.col("copies") >= 2)
             .select(payload_text(F.col("value")).alias("payload"), "copies", "partitions"))
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from postlane.functions.payloads import (decode_post_columns, encode_post, with_field_text,
                                          with_parse_report)
 from postlane.plans import messages, statuses
+from postlane.schemas import TOPIC_RECORD
 from tests import brute
 
 # Hand-made payloads covering each rule; every one is invented for the test.
@@ -271,3 +272,38 @@ def test_inferred_schema_of_odd_payloads(spark):
     assert (rows[1]["a_2"], rows[1]["m"], rows[1]["e"], rows[1]["x: VOID,"], rows[1]["VOID"]) == (2, '"s"', '[{"z":1}]', 3, True)
     assert [rows[i]["_corrupt_record"] for i in (2, 3, 4)] == ["[1]", "{", None]
     assert messages.decode_inferred(records.where("offset > 1")).columns == ["partition", "offset", "_corrupt_record"]
+
+
+def _repeated(spark, folder, records):
+    """The duplicate report over (value, topic, partition) records, by payload bytes."""
+    rows = [(None, value, topic, partition, i, None, 0) for i, (value, topic, partition) in enumerate(records)]
+    spark.createDataFrame(rows, TOPIC_RECORD).write.parquet(f"{folder}/topic_messages.parquet")
+    found = messages.duplicate_delivery_report(spark, str(folder))
+    assert [(f.name, f.dataType.simpleString()) for f in found.schema] == [
+        ("payload", "string"), ("copies", "bigint"), ("partitions", "bigint")]
+    rows = found.select(F.col("payload").cast("binary"), "copies", "partitions").collect()
+    assert len(rows) == len({bytes(r[0]) for r in rows})
+    return {bytes(r[0]): (r[1], r[2]) for r in rows}
+
+
+@pytest.mark.parametrize("first", [0, -2**31, 2**31 - 64])
+@pytest.mark.parametrize("width", [64, 65, 150])
+def test_repeated_payloads_over_many_partitions(spark, tmp_path, first, width):
+    """Made-up messages on topics with few and with many partitions, numbered from anywhere."""
+    numbers = range(min(first, 2**31 - width), min(first, 2**31 - width) + width)
+    everywhere = [(b"everywhere", "tweet_spark", p) for p in numbers] * 2
+    ends = [(b"ends", "tweet_spark", p) for p in (numbers[0], numbers[-1], numbers[-1], None)]
+    assert _repeated(spark, tmp_path, everywhere + ends) == {b"everywhere": (2 * width, width), b"ends": (4, 2)}
+
+
+def test_repeated_payloads_of_odd_messages(spark, tmp_path):
+    """Made-up messages: empty, missing, not UTF-8, of another topic, without a partition, or alike but for a blank."""
+    topic = "tweet_spark"
+    records = [(None, topic, 0), (None, topic, 1), (b"", topic, 0), (b"", topic, 1), (b"\xff", topic, 0), (b"\xff", topic, 0),
+               (b"\xfe", topic, 1), (b"\xfe", topic, 2), (b"lost", topic, None), (b"lost", topic, None), (b"{}", topic, 0),
+               (b"{ }", topic, 0), (b"other", "tweet_audit", 5), (b"other", "tweet_audit", 6), (b"other", topic, 5)]
+    assert _repeated(spark, tmp_path, records) == {b"\xff": (2, 1), b"\xfe": (2, 2), b"lost": (2, 0)}
+
+
+def test_no_repeated_payloads_on_an_empty_topic(spark, tmp_path):
+    assert _repeated(spark, tmp_path, []) == {}

@@ -48,3 +48,9 @@ def test_payload_parsed_once_per_row(spark, sf_dir, job):
     plan = _plan(job(spark, sf_dir))
     assert plan.count("parseJson(") == 1
     assert plan.count("jsonObjectKeys(") == 1
+
+
+def test_repeated_payloads_are_shuffled_once(spark, sf_dir):
+    plan = _plan(messages.duplicate_delivery_report(spark, sf_dir))
+    assert plan.count("Exchange hashpartitioning(") == 1
+    assert "ObjectHashAggregate" not in plan and "SortAggregate" not in plan
